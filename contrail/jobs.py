@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.catalog import Tables
 from contrail.plans import dashboard, marts, metrics
+from contrail.sources import snapshots
 
 # Moments used when a job is run without an explicit clock: the replay moment of
 # ``flights_as_of`` and the "now" of the age and health checks (epoch seconds).
@@ -152,3 +153,27 @@ def quality_gate(spark: SparkSession, folder: str, now: int = DEFAULT_NOW) -> Da
 
 def hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.hourly_activity(Tables(spark, folder).history())
+
+
+def snapshot_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.snapshot_scan(Tables(spark, folder).snapshot_docs())
+
+
+def state_decode(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.state_decode(Tables(spark, folder).snapshot_docs())
+
+
+def position_filter(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.position_filter(snapshots.state_decode(Tables(spark, folder).snapshot_docs()))
+
+
+def first_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.first_per_key(Tables(spark, folder).snapshot_docs())
+
+
+def decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.decode_quarantine(Tables(spark, folder).snapshot_docs())
+
+
+def landing_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.landing_inventory(Tables(spark, folder).snapshot_docs())
