@@ -7,8 +7,12 @@ as ``<name>.parquet``. Each job returns a lazy DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.catalog import Tables
+from contrail.plans.warehouse import LATE_COLUMNS, Warehouse
+from contrail.schemas import ELT_REPORT, HISTORY_NAMES, POSITION_NAMES
+from contrail.session import scratch_path
 from contrail.plans import dashboard, marts, metrics
 from contrail.sources import snapshots
 
@@ -177,3 +181,91 @@ def decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.landing_inventory(Tables(spark, folder).snapshot_docs())
+
+
+# -- warehouse jobs ----------------------------------------------------------------
+# Each run works in a new warehouse folder below the session's checkpoint folder,
+# with the folder's ``state_vectors`` attached read-only as the existing history.
+
+def open_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> tuple[Tables, Warehouse]:
+    t = Tables(spark, folder)
+    wh = Warehouse(spark, root or scratch_path(spark, "warehouse"), [t.path("state_vectors")])
+    wh.init(t.airports(), t.airlines())
+    return t, wh
+
+
+def _without_stamp(df: DataFrame) -> DataFrame:
+    return df.select(*POSITION_NAMES)
+
+
+def warehouse_init(spark: SparkSession, folder: str) -> DataFrame:
+    t, wh = open_warehouse(spark, folder)
+    wh.init(t.airports(), t.airlines())
+    counts = [wh.history().select(F.lit("state_vectors").alias("table_name"))]
+    counts += [wh.read(name).select(F.lit(name).alias("table_name"))
+               for name in ("airports", "airlines", "flights_current", "activity_metrics")]
+    names = spark.createDataFrame([(n,) for n in ("state_vectors", "airports", "airlines",
+                                                  "flights_current", "activity_metrics")],
+                                  "table_name string")
+    rows = counts[0]
+    for c in counts[1:]:
+        rows = rows.unionByName(c)
+    tally = rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+    return names.join(tally, "table_name", "left").select(
+        "table_name", F.coalesce("row_count", F.lit(0).cast("long")).alias("row_count"))
+
+
+def seed_load(spark: SparkSession, folder: str) -> DataFrame:
+    t, wh = open_warehouse(spark, folder)
+    wh.load_seed("airports", t.airports())
+    wh.load_seed("airlines", t.airlines())
+    airports = wh.read("airports").select(
+        F.lit("airports").alias("dim"), F.col("iata").alias("code"), "name", "country", "latitude",
+        "longitude")
+    airlines = wh.read("airlines").select(
+        F.lit("airlines").alias("dim"), F.col("icao").alias("code"), "name",
+        F.lit(None).cast("string").alias("country"), F.lit(None).cast("double").alias("latitude"),
+        F.lit(None).cast("double").alias("longitude"))
+    return airports.unionByName(airlines)
+
+
+def schema_evolve(spark: SparkSession, folder: str) -> DataFrame:
+    _, wh = open_warehouse(spark, folder)
+    for table, fields in LATE_COLUMNS.items():
+        wh.add_columns(table, fields)
+    return wh.history().select(*HISTORY_NAMES)
+
+
+def history_append(spark: SparkSession, folder: str) -> DataFrame:
+    t, wh = open_warehouse(spark, folder)
+    wh.load_snapshots(t.snapshot_docs())
+    return _without_stamp(wh.history())
+
+
+def snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
+    t, wh = open_warehouse(spark, folder)
+    return _without_stamp(wh.load_snapshots(t.snapshot_docs()))
+
+
+def mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    _, wh = open_warehouse(spark, folder)
+    return wh.refresh_current()
+
+
+def metrics_append(spark: SparkSession, folder: str) -> DataFrame:
+    _, wh = open_warehouse(spark, folder)
+    wh.append_metrics(wh.history().select("batch_time"))
+    return wh.read("activity_metrics")
+
+
+def marts_transform(spark: SparkSession, folder: str) -> DataFrame:
+    _, wh = open_warehouse(spark, folder)
+    current = wh.refresh_current()
+    wh.append_metrics()
+    return current
+
+
+def elt_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    t, wh = open_warehouse(spark, folder)
+    report = wh.cycle(t.snapshot_docs())
+    return spark.createDataFrame([report], ELT_REPORT)

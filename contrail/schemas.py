@@ -75,3 +75,10 @@ LATEST_STATE = StructType([
 ])
 
 STRING_ARRAY = ArrayType(StringType())
+
+ELT_REPORT = StructType([
+    StructField("docs_read", LongType()), StructField("docs_rejected", LongType()),
+    StructField("states_seen", LongType()), StructField("rows_offered", LongType()),
+    StructField("rows_inserted", LongType()), StructField("newest_batch_time", LongType()),
+    StructField("current_aircraft", LongType()),
+])
