@@ -13,7 +13,7 @@ from contrail.catalog import Tables
 from contrail.plans.warehouse import LATE_COLUMNS, Warehouse
 from contrail.schemas import ELT_REPORT, HISTORY_NAMES, POSITION_NAMES
 from contrail.session import scratch_path
-from contrail.plans import dashboard, marts, metrics
+from contrail.plans import dashboard, history, marts, metrics
 from contrail.sources import snapshots
 
 # Moments used when a job is run without an explicit clock: the replay moment of
@@ -269,3 +269,61 @@ def elt_cycle(spark: SparkSession, folder: str) -> DataFrame:
     t, wh = open_warehouse(spark, folder)
     report = wh.cycle(t.snapshot_docs())
     return spark.createDataFrame([report], ELT_REPORT)
+
+
+# -- history analytics -------------------------------------------------------------
+
+def aircraft_last_seen(spark: SparkSession, folder: str) -> DataFrame:
+    return history.aircraft_last_seen(Tables(spark, folder).history())
+
+
+def flight_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return history.flight_segments(Tables(spark, folder).history())
+
+
+def position_jumps(spark: SparkSession, folder: str) -> DataFrame:
+    return history.position_jumps(Tables(spark, folder).history())
+
+
+def emergency_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return history.emergency_episodes(Tables(spark, folder).history())
+
+
+def altitude_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
+    return history.altitude_gap_fill(Tables(spark, folder).history())
+
+
+def snapshot_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return history.snapshot_gaps(Tables(spark, folder).history())
+
+
+def snapshot_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return history.snapshot_arrivals(Tables(spark, folder).history())
+
+
+def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return history.snapshot_changes(Tables(spark, folder).history())
+
+
+def hub_traffic_by_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return history.hub_traffic_by_snapshot(t.history(), t.airports())
+
+
+def airline_activity_by_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return history.airline_activity_by_snapshot(t.history(), t.airlines())
+
+
+def country_activity_by_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return history.country_activity_by_snapshot(Tables(spark, folder).history())
+
+
+def unmatched_callsign_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return history.unmatched_callsign_prefixes(t.history(), t.airlines())
+
+
+def hub_radius_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return history.hub_radius_traffic(t.history(), t.airports())

@@ -161,3 +161,45 @@ def nearest_join(points: DataFrame, candidates: DataFrame, *, lat: str = "latitu
         df = df.where(F.col("_best").isNotNull())
     return df.select(*cols, F.col("_best.label").alias(label_out), F.col("_best.km").alias(km_out))
 
+
+
+def pairs_within(points: DataFrame, candidates: DataFrame, radius_km: float, *,
+                 lat: str = "latitude", lon: str = "longitude", cand_label: str = "iata",
+                 broadcast_limit: int = 2_000_000) -> DataFrame:
+    """Every (point, candidate) pair within ``radius_km`` (distance rounded to whole km).
+
+    Cells are at least twice the radius in chord length and each point looks up
+    the 2 x 2 x 2 block of cells nearest to it, whose boundary is at least one
+    radius away, so a pair can only be missed if it is farther than the radius.
+    Candidates are copied into the eight blocks containing their cell and joined
+    on the block key; only nearby pairs are ever formed.
+    """
+    reach = radius_km + 0.5 + _EPS_KM
+    c = min(2.0, 2.0 * 2.0 * math.sin(min(reach / EARTH_RADIUS_KM, math.pi) / 2.0) * 1.001)
+    cands = candidates.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        F.col(cand_label).alias(cand_label), F.col("latitude").alias("_clat"),
+        F.col("longitude").alias("_clon"))
+    cp, lp = F.radians("_clat"), F.radians("_clon")
+    cands = cands.select("*", (F.cos(cp) * F.cos(lp)).alias("_x"), (F.cos(cp) * F.sin(lp)).alias("_y"),
+                         F.sin(cp).alias("_z"))
+    shifts = F.array(F.lit(0), F.lit(-1))
+    cands = (cands.withColumn("_dx", F.explode(shifts)).withColumn("_dy", F.explode(shifts))
+             .withColumn("_dz", F.explode(shifts)))
+    ckey = _cell_key(F.floor(F.col("_x") / c) + F.col("_dx"), F.floor(F.col("_y") / c) + F.col("_dy"),
+                     F.floor(F.col("_z") / c) + F.col("_dz"), c)
+    cands = cands.select(cand_label, "_clat", "_clon", ckey.alias("_bkey"))
+    pp, pl = F.radians(F.col(lat)), F.radians(F.col(lon))
+    coords = [F.cos(pp) * F.cos(pl), F.cos(pp) * F.sin(pl), F.sin(pp)]
+    blocks = []
+    for a in coords:
+        q = a / F.lit(c)
+        cell = F.floor(q)
+        blocks.append(F.when(q - cell >= 0.5, cell).otherwise(cell - 1))
+    pts = points.withColumn("_pkey", _cell_key(*blocks, c))
+    n = cands.count()
+    right = F.broadcast(cands) if n <= broadcast_limit else cands
+    from contrail.functions.geo import great_circle_km
+    joined = pts.join(right, pts["_pkey"] == right["_bkey"])
+    km = F.round(great_circle_km(F.col(lat), F.col(lon), F.col("_clat"), F.col("_clon")), 0).cast("long")
+    return joined.withColumn("km", km).where(F.col("km") <= F.lit(radius_km)).drop(
+        "_pkey", "_bkey", "_clat", "_clon")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions import codes, text, units
 from contrail.operators.nearest import nearest_join
+from contrail.operators.sizing import broadcast_if_small
 from contrail.schemas import FLIGHTS_CURRENT_NAMES
 
 
@@ -57,14 +58,13 @@ def airline_names(airlines: DataFrame) -> DataFrame:
 def with_airline(df: DataFrame, airlines: DataFrame, out: str = "airline") -> DataFrame:
     """Left join on the upper-cased first three callsign characters.
 
-    The dimension is at most one row per prefix (a few thousand airlines), so it
-    is broadcast; the position side is never shuffled. Rows are never added or
-    dropped.
+    The dimension is at most one row per prefix; it is broadcast after a size
+    check, so the position side is not shuffled. Rows are never added or dropped.
     """
     dim = airline_names(airlines)
     key = text.callsign_prefix(text.empty_to_null(F.col("callsign")))
     joined = df.withColumn("_prefix", key).join(
-        F.broadcast(dim), F.col("_prefix") == F.col("icao"), "left")
+        broadcast_if_small(dim), F.col("_prefix") == F.col("icao"), "left")
     return joined.select(*df.columns, F.col("airline_name").alias(out))
 
 
