@@ -13,7 +13,7 @@ from contrail.catalog import Tables
 from contrail.plans.warehouse import LATE_COLUMNS, Warehouse
 from contrail.schemas import ELT_REPORT, HISTORY_NAMES, POSITION_NAMES
 from contrail.session import scratch_path
-from contrail.plans import dashboard, history, marts, metrics
+from contrail.plans import dashboard, dimensions, history, marts, metrics
 from contrail.sources import snapshots
 
 # Moments used when a job is run without an explicit clock: the replay moment of
@@ -327,3 +327,8 @@ def unmatched_callsign_prefixes(spark: SparkSession, folder: str) -> DataFrame:
 def hub_radius_traffic(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return history.hub_radius_traffic(t.history(), t.airports())
+
+
+def seed_validation(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return dimensions.seed_validation(t.airports(), t.airlines())
