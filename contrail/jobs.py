@@ -13,7 +13,7 @@ from contrail.catalog import Tables
 from contrail.plans.warehouse import LATE_COLUMNS, Warehouse
 from contrail.schemas import ELT_REPORT, HISTORY_NAMES, POSITION_NAMES
 from contrail.session import scratch_path
-from contrail.plans import dashboard, dimensions, history, marts, metrics
+from contrail.plans import approx, dashboard, dimensions, history, marts, metrics, models
 from contrail.sources import snapshots
 
 # Moments used when a job is run without an explicit clock: the replay moment of
@@ -332,3 +332,35 @@ def hub_radius_traffic(spark: SparkSession, folder: str) -> DataFrame:
 def seed_validation(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return dimensions.seed_validation(t.airports(), t.airlines())
+
+
+# -- approximate and learned -------------------------------------------------------
+
+def approx_distinct_aircraft(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_aircraft(Tables(spark, folder).history())
+
+
+def approx_p95_altitude(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_p95_altitude(Tables(spark, folder).history())
+
+
+def approx_top_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_prefixes(Tables(spark, folder).history())
+
+
+def anomaly_scoring_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.anomaly_scores(Tables(spark, folder).history())
+
+
+def position_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return models.position_clusters(t.history(), t.airports())
+
+
+def ops_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """The overview panels, from the current mart materialized once."""
+    from contrail.session import checkpoint_dir
+    t = Tables(spark, folder)
+    checkpoint_dir(spark)
+    current = _current(t).checkpoint()
+    return dashboard.ops_overview(current, t.history())

@@ -6,7 +6,7 @@ collected. Rankings are top-k over one row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import codes
@@ -101,3 +101,47 @@ def map_points_sample(history: DataFrame, fraction: float = 0.1, seed: int | Non
     rows = latest_snapshot(history).select("icao24", F.col("latitude").alias("lat"),
                                            F.col("longitude").alias("lon"))
     return rows.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def ops_overview(current: DataFrame, history: DataFrame) -> DataFrame:
+    """Every figure of the operations overview as long-form rows.
+
+    Columns: panel, rank (order within the panel, null where order is not
+    meaningful), item, value and detail. Panels: kpi, alerts, top_airlines,
+    busiest_hubs, top_countries, anomalies, map (points per layer), flights
+    (aircraft listed) and activity_trend (airborne per snapshot). ``current`` is
+    the stored mart, read once per panel.
+    """
+    from contrail.plans.metrics import activity_trend, latest_kpis
+
+    def rows(df, panel, item, value, detail=None, rank=None):
+        return df.select(F.lit(panel).alias("panel"),
+                         (rank if rank is not None else F.lit(None)).cast("int").alias("rank"),
+                         item.cast("string").alias("item"), value.cast("double").alias("value"),
+                         (detail if detail is not None else F.lit(None)).cast("string").alias("detail"))
+
+    kpis = latest_kpis(history)
+    kpi_items = F.inline(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("double").alias("v"))
+                                   for c in kpis.columns]))
+    parts = [rows(kpis.select(kpi_items), "kpi", F.col("k"), F.col("v"))]
+    alerts = active_alerts(current)
+    parts.append(rows(alerts, "alerts", F.col("ident"), F.col("nearest_airport_km"),
+                      F.concat_ws(" | ", "alert", "operator", "nearest_airport")))
+    for panel, df, key in (("top_airlines", top_airlines(current), "airline"),
+                           ("busiest_hubs", busiest_hubs(current), "nearest_airport"),
+                           ("top_countries", top_countries(current), "origin_country")):
+        ranked = df.withColumn("_rank", F.row_number().over(
+            Window.orderBy(F.col("aircraft").desc(), F.col(key))))
+        parts.append(rows(ranked, panel, F.col(key), F.col("aircraft"), rank=F.col("_rank")))
+    counts = anomaly_counts(current)
+    parts.append(rows(counts, "anomalies", F.col("rule"), F.col("aircraft")))
+    layers = map_points(current).groupBy("layer").count()
+    parts.append(rows(layers, "map", F.col("layer"), F.col("count")))
+    parts.append(rows(current.agg(F.count(F.lit(1)).alias("n")), "flights", F.lit("listed"), F.col("n")))
+    trend = activity_trend(history)
+    parts.append(rows(trend, "activity_trend", F.date_format("snapshot_ts", "yyyy-MM-dd HH:mm:ss"),
+                      F.col("airborne"), F.col("avg_altitude_ft")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
