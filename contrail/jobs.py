@@ -15,6 +15,7 @@ from contrail.schemas import ELT_REPORT, HISTORY_NAMES, POSITION_NAMES
 from contrail.session import scratch_path
 from contrail.plans import approx, dashboard, dimensions, history, marts, metrics, models
 from contrail.sources import snapshots
+from contrail.streaming import jobs as streams
 
 # Moments used when a job is run without an explicit clock: the replay moment of
 # ``flights_as_of`` and the "now" of the age and health checks (epoch seconds).
@@ -364,3 +365,45 @@ def ops_overview(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_dir(spark)
     current = _current(t).checkpoint()
     return dashboard.ops_overview(current, t.history())
+
+
+# -- streaming ---------------------------------------------------------------------
+# Each job streams the folder's table file to completion (available-now trigger)
+# into a new warehouse and returns the table the stream maintains.
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    t, wh = open_warehouse(spark, folder)
+    _run(streams.start_ingest(spark, t.path("snapshot_docs"), wh, scratch_path(spark, "stream-ckpt")))
+    return _without_stamp(wh.history())
+
+
+def stream_activity_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    t, wh = open_warehouse(spark, folder)
+    _run(streams.start_ingest(spark, t.path("snapshot_docs"), wh, scratch_path(spark, "stream-ckpt"),
+                              backfill=True))
+    return wh.read("activity_metrics")
+
+
+def latest_state_merge(spark: SparkSession, folder: str) -> DataFrame:
+    t, wh = open_warehouse(spark, folder)
+    _run(streams.start_latest_state(spark, t.path("state_vectors"), wh, scratch_path(spark, "stream-ckpt")))
+    return wh.read_extra("latest_state", streams.schemas.LATEST_STATE)
+
+
+def emergency_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
+    t, wh = open_warehouse(spark, folder)
+    _run(streams.start_emergency_alerts(spark, t.path("state_vectors"), wh,
+                                        scratch_path(spark, "stream-ckpt")))
+    return wh.read_extra("emergency_alerts", streams.ALERTS)
+
+
+def stream_quality_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    t, wh = open_warehouse(spark, folder)
+    _run(streams.start_quality_watch(spark, t.path("state_vectors"), wh, scratch_path(spark, "stream-ckpt")))
+    return streams.low_coverage(wh)

@@ -404,3 +404,20 @@ SELECT 'airlines', icao, name, CAST(NULL AS VARCHAR), CAST(NULL AS DOUBLE), CAST
 """
 
 SCHEMA_EVOLVE = "SELECT * FROM state_vectors"
+
+LATEST_STATE_MERGE = """
+SELECT icao24, batch_time, callsign, origin_country, longitude, latitude, baro_altitude, on_ground, velocity, squawk
+FROM state_vectors QUALIFY row_number() OVER (PARTITION BY icao24 ORDER BY batch_time DESC) = 1
+"""
+
+EMERGENCY_ALERT_STREAM = f"""
+SELECT icao24, squawk,
+       CASE squawk WHEN '7500' THEN 'Hijack (7500)' WHEN '7600' THEN 'Radio failure (7600)'
+                   WHEN '7700' THEN 'General emergency (7700)' END AS alert,
+       min(ingested_at) AS first_ingested_at, min(batch_time) AS first_batch_time
+FROM state_vectors WHERE {_EMERGENCY} GROUP BY icao24, squawk
+"""
+
+STREAM_QUALITY_ALERTS = f"""
+SELECT batch_time, rows, altitude_cov FROM ({QUALITY_REPORT}) WHERE altitude_cov < 90
+"""

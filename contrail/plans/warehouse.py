@@ -223,6 +223,29 @@ class Warehouse:
             self.write_version("activity_metrics", kept.unionByName(fresh))
         return n
 
+    # -- tables kept by stream watchers ---------------------------------------
+    def read_extra(self, table: str, schema: StructType) -> DataFrame:
+        """A versioned table outside the core set (e.g. a stream's merged state)."""
+        location = self._current_version(table)
+        if location is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(location)
+
+    def write_extra(self, table: str, df: DataFrame) -> str:
+        stamp = f"{int(time.time() * 1000):015d}"
+        target = f"{self.path(table)}/version-{stamp}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(target)
+        return target
+
+    def read_log(self, table: str, schema: StructType) -> DataFrame:
+        """An append-only log table (a plain folder of files); empty if never written."""
+        if not storage.exists(self.spark, self.path(table)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(table))
+
+    def append_log(self, table: str, df: DataFrame) -> None:
+        df.write.mode("append").parquet(self.path(table))
+
     def load_snapshots(self, docs: DataFrame) -> DataFrame:
         """Extract and load: quarantine rejects, append new positions; returns inserted rows."""
         self.quarantine(docs)

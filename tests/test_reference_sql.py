@@ -60,6 +60,9 @@ CASES = {
     "mart_refresh": (jobs.mart_refresh, sql.MART_REFRESH),
     "marts_transform": (jobs.marts_transform, sql.MARTS_TRANSFORM),
     "metrics_append": (jobs.metrics_append, sql.METRICS_APPEND),
+    "latest_state_merge": (jobs.latest_state_merge, sql.LATEST_STATE_MERGE),
+    "emergency_alert_stream": (jobs.emergency_alert_stream, sql.EMERGENCY_ALERT_STREAM),
+    "stream_quality_alerts": (jobs.stream_quality_alerts, sql.STREAM_QUALITY_ALERTS),
 }
 ORDERED = {"top_airlines", "busiest_hubs", "top_countries", "recent_batches"}
 FOLDERS = os.environ.get("CONTRAIL_TEST_FOLDERS", "sf0.001,odd").split(",")
