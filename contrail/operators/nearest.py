@@ -5,46 +5,54 @@ distance rounded half away from zero to whole km; ties go to the smallest label,
 a null label last.
 
 Plan. Points and candidates are placed on a 3-D grid over their unit vectors. At
-one grid level a point looks up a block of 2 x 2 x 2 cells around it (the cells
-nearest to the point in each axis), so each candidate is copied into the eight
-blocks that contain its cell and stored per block as one array. A point is
-*resolved* when the best rounded distance found so far is provably smaller than
-that of any candidate outside the block: every such candidate is at least the
-chord from the point to the block's boundary away. Unresolved points go on to a
-coarser level (cells four times larger) and finally to a level holding every
-candidate. Each level is a left join of the point rows on one long key, so no
-point row is duplicated, grouped or sorted, and the result does not depend on
-partitioning.
+one grid level a point looks up the block of 2 x 2 x 2 cells nearest to it, so
+each candidate is copied into the eight blocks that contain its cell. The join
+on the block key yields (point, candidate) rows whose distance is a plain,
+code-generated column expression; the best candidate per point is a ``min`` over
+one long that encodes (rounded km, label rank), aggregated partially before the
+shuffle, so one row per point crosses the network. A point is *resolved* when
+that best distance is provably smaller than the distance of any candidate
+outside the block: each of those is at least the chord from the point to the
+block's boundary away. Unresolved points go on to a coarser level (cells four times
+as large) and finally to a level holding every candidate. Levels feed each other
+through the same shuffled aggregates, which Spark reuses, so no level is
+computed twice.
 
 The candidate side is counted first. Up to ``broadcast_limit`` candidates the
-per-level block tables are broadcast (the point side is never shuffled); above
-it they are joined by shuffle, with resolved rows given non-matching keys spread
-over partitions so that no partition collects them.
+block tables are broadcast and the point side is joined without a shuffle;
+above it the joins shuffle on the block key. Identical point rows are grouped
+together (and restored afterwards), so a point repeated by a third of the rows
+costs no more than any other.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.geo import EARTH_RADIUS_KM
+from contrail.session import checkpoint_dir
 
 # Candidates expected per 2x2x2 block at the finest level.
 _TARGET_PER_BLOCK = 16
+# Growth of the cell size from one level to the next.
+_GROWTH = 4.0
 # Slack, in km, for floating-point error when comparing a distance with a bound.
 _EPS_KM = 1e-3
+# Score = rounded km * _RANK_SPAN + label rank, so that min(score) orders by km, then label.
+_RANK_SPAN = 1 << 32
 
 
-def _grid_sizes(n: int) -> list[float]:
-    first = math.sqrt(_TARGET_PER_BLOCK * math.pi / max(n, 1))
+def _grid_sizes(n: int, per_block: float = _TARGET_PER_BLOCK, growth: float = _GROWTH) -> list[float]:
+    first = math.sqrt(per_block * math.pi / max(n, 1))
     first = min(max(first, 0.002), 1.0)
     sizes = []
     c = first
     while c < 1.0:
         sizes.append(c)
-        c *= 4.0
+        c *= growth
     return sizes
 
 
@@ -54,114 +62,149 @@ def _cell_key(bx: Column, by: Column, bz: Column, c: float) -> Column:
     return ((bx + off) * width + (by + off)) * width + (bz + off)
 
 
-def _block_tables(cands: DataFrame, c: float) -> DataFrame:
-    """Candidates copied into the eight blocks containing their cell, one array per block."""
-    cell = [F.floor(F.col(a) / F.lit(c)) for a in ("_x", "_y", "_z")]
+def _unit(lat: Column, lon: Column) -> list[Column]:
+    p, l = F.radians(lat), F.radians(lon)
+    return [F.cos(p) * F.cos(l), F.cos(p) * F.sin(l), F.sin(p)]
+
+
+def _blocks_of_candidates(cands: DataFrame, c: float) -> DataFrame:
+    """Each candidate copied into the eight blocks containing its cell."""
     shifts = F.array(F.lit(0), F.lit(-1))
-    expanded = (cands
-                .select(cell[0].alias("_cx"), cell[1].alias("_cy"), cell[2].alias("_cz"), "_cand")
-                .withColumn("_dx", F.explode(shifts))
-                .withColumn("_dy", F.explode(shifts))
+    cells = [F.floor(F.col(a) / F.lit(c)) for a in ("_x", "_y", "_z")]
+    expanded = (cands.select(cells[0].alias("_cx"), cells[1].alias("_cy"), cells[2].alias("_cz"),
+                             "_rank", "_ccos", "_csin", "_crad")
+                .withColumn("_dx", F.explode(shifts)).withColumn("_dy", F.explode(shifts))
                 .withColumn("_dz", F.explode(shifts)))
     key = _cell_key(F.col("_cx") + F.col("_dx"), F.col("_cy") + F.col("_dy"),
                     F.col("_cz") + F.col("_dz"), c)
-    return (expanded.groupBy(key.alias("_bkey"))
-            .agg(F.collect_list("_cand").alias("_bcands")))
+    return expanded.select(key.alias("_bkey"), "_rank", "_ccos", "_csin", "_crad")
+
+
+def _block_of_point(c: float) -> tuple[Column, Column]:
+    """Block key of a point and the chord from the point to the block's boundary."""
+    coords, bounds = [], []
+    for a in ("_px", "_py", "_pz"):
+        q = F.col(a) / F.lit(c)
+        cell = F.floor(q)
+        b = F.when(q - cell >= 0.5, cell).otherwise(cell - 1)
+        coords.append(b)
+        bounds.append(F.least(F.col(a) - b * F.lit(c), (b + 2) * F.lit(c) - F.col(a)))
+    return _cell_key(*coords, c), F.least(*bounds)
 
 
-def _best_of(cands: Column) -> Column:
-    """Smallest (rounded km, null-label flag, label) over an array of candidates."""
-    def score(a):
-        km = F.lit(EARTH_RADIUS_KM) * F.acos(F.least(F.lit(1.0), F.greatest(
-            F.lit(-1.0),
-            F.col("_pcos") * a["cos_lat"] * F.cos(a["rad_lon"] - F.col("_prad_lon"))
-            + F.col("_psin") * a["sin_lat"])))
-        return F.struct(F.round(km, 0).cast("long").alias("km"), a["null_label"].alias("null_label"),
-                        a["label"].alias("label"))
-    return F.array_min(F.transform(cands, score))
+def _score() -> Column:
+    """Rounded km of a (point, candidate) row, combined with the candidate's label rank."""
+    km = F.lit(EARTH_RADIUS_KM) * F.acos(F.least(F.lit(1.0), F.greatest(
+        F.lit(-1.0),
+        F.col("_pcos") * F.col("_ccos") * F.cos(F.col("_crad") - F.col("_prad"))
+        + F.col("_psin") * F.col("_csin"))))
+    return F.round(km, 0).cast("long") * F.lit(_RANK_SPAN) + F.col("_rank")
 
 
-def _least(a: Column, b: Column) -> Column:
-    return F.when(a.isNull(), b).when(b.isNull(), a).when(b < a, b).otherwise(a)
+def _located(df: DataFrame, lat: str, lon: str) -> DataFrame:
+    """Add the point's cosine, sine, radian longitude and unit vector."""
+    pp, pl = F.radians(F.col(lat)), F.radians(F.col(lon))
+    d = df.select("*", F.cos(pp).alias("_pcos"), F.sin(pp).alias("_psin"), pl.alias("_prad"))
+    return d.select("*", (F.col("_pcos") * F.cos("_prad")).alias("_px"),
+                    (F.col("_pcos") * F.sin("_prad")).alias("_py"), F.col("_psin").alias("_pz"))
 
 
 def nearest_join(points: DataFrame, candidates: DataFrame, *, lat: str = "latitude",
                  lon: str = "longitude", cand_lat: str = "latitude", cand_lon: str = "longitude",
                  cand_label: str = "iata", label_out: str = "nearest_airport",
                  km_out: str = "nearest_airport_km", how: str = "inner",
-                 broadcast_limit: int = 200_000) -> DataFrame:
+                 broadcast_limit: int = 200_000, per_block: float = _TARGET_PER_BLOCK,
+                 growth: float = _GROWTH) -> DataFrame:
     """Add ``label_out`` and ``km_out`` (bigint) to every point row.
 
     Candidates without coordinates are ignored; duplicates are harmless. With no
     candidate at all an inner join returns no rows and a left join null columns.
+    Points without coordinates get nulls (left) or are dropped (inner).
     """
     cols = points.columns
     cands = (candidates.where(F.col(cand_lat).isNotNull() & F.col(cand_lon).isNotNull())
-             .select(F.col(cand_label).alias("label"), F.col(cand_lat).alias("clat"),
-                     F.col(cand_lon).alias("clon")))
+             .select(F.col(cand_label).alias("_label"), F.col(cand_lat).alias("_clat"),
+                     F.col(cand_lon).alias("_clon")))
+    # The candidate side is a dimension: rank its labels (ascending, null last) and
+    # materialize it once, so every level reads the same small table.
+    checkpoint_dir(points.sparkSession)
+    rank = F.dense_rank().over(Window.orderBy(F.col("_label").asc_nulls_last())).cast("long")
+    cp, lp = F.radians("_clat"), F.radians("_clon")
+    cands = cands.select(*[u.alias(a) for u, a in zip(_unit(F.col("_clat"), F.col("_clon")),
+                                                      ("_x", "_y", "_z"))],
+                         "_label", rank.alias("_rank"), F.cos(cp).alias("_ccos"), F.sin(cp).alias("_csin"),
+                         lp.alias("_crad")).checkpoint()
     n = cands.count()
     if n == 0:
         out = points.withColumn(label_out, F.lit(None).cast("string")) \
                     .withColumn(km_out, F.lit(None).cast("long"))
         return out.limit(0) if how == "inner" else out
-
-    cp, lp = F.radians("clat"), F.radians("clon")
-    cands = cands.select(
-        (F.cos(cp) * F.cos(lp)).alias("_x"), (F.cos(cp) * F.sin(lp)).alias("_y"), F.sin(cp).alias("_z"),
-        F.struct(F.col("label"), F.cos(cp).alias("cos_lat"), F.sin(cp).alias("sin_lat"),
-                 lp.alias("rad_lon"), F.col("label").isNull().alias("null_label")).alias("_cand"))
     use_broadcast = n <= broadcast_limit
 
-    pp, pl = F.radians(F.col(lat)), F.radians(F.col(lon))
-    df = points.select(*cols, F.cos(pp).alias("_pcos"), F.sin(pp).alias("_psin"),
-                       pl.alias("_prad_lon"))
-    df = df.select("*", (F.col("_pcos") * F.cos("_prad_lon")).alias("_px"),
-                   (F.col("_pcos") * F.sin("_prad_lon")).alias("_py"), F.col("_psin").alias("_pz"),
-                   F.lit(None).cast("struct<km:bigint,null_label:boolean,label:string>").alias("_best"),
-                   F.lit(False).alias("_done"))
-    spread = F.lit(-1) - F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(1 << 16))
-
-    for i, c in enumerate(_grid_sizes(n)):
-        blocks = _block_tables(cands, c)
-        bcoords, bounds = [], []
-        for a in ("_px", "_py", "_pz"):
-            q = F.col(a) / F.lit(c)
-            cell = F.floor(q)
-            b = F.when(q - cell >= 0.5, cell).otherwise(cell - 1)
-            bcoords.append(b)
-            bounds.append(F.least(F.col(a) - b * F.lit(c), (b + 2) * F.lit(c) - F.col(a)))
-        key = _cell_key(*bcoords, c)
-        bound_km = (F.lit(2 * EARTH_RADIUS_KM)
-                    * F.asin(F.least(F.lit(1.0), F.least(*bounds) / F.lit(2.0))))
-        df = df.withColumn("_key", F.when(~F.col("_done"), key).otherwise(
-            F.lit(None).cast("long") if use_broadcast else spread))
-        right = F.broadcast(blocks) if use_broadcast else blocks
-        df = df.join(right, df["_key"] == right["_bkey"], "left")
-        best = _least(F.col("_best"), F.when(~F.col("_done") & F.col("_bcands").isNotNull(),
-                                             _best_of(F.col("_bcands"))))
-        df = df.withColumn("_best", best)
-        df = df.withColumn("_done", F.col("_done") | (
-            F.col("_best").isNotNull()
-            & (F.col("_best.km") + F.lit(0.5 + _EPS_KM) <= bound_km)))
-        df = df.drop("_key", "_bkey", "_bcands")
-
-    everything = cands.agg(F.collect_list("_cand").alias("_all"))
+    def small(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if use_broadcast else df
+
+    labels = cands.select("_rank", "_label").distinct()
+
+    parallelism = points.sparkSession.sparkContext.defaultParallelism
+    if points.rdd.getNumPartitions() < parallelism:
+        points = points.repartition(parallelism)
+
+    located = _located(points, lat, lon)
+    has_coords = F.col(lat).isNotNull() & F.col(lon).isNotNull()
+    bound_of = {}
+    done_parts = []
+    pending = located.where(has_coords)
+    first = True
+    for c in _grid_sizes(n, per_block, growth):
+        blocks = _blocks_of_candidates(cands, c)
+        blocks = blocks.withColumn("_bcount", F.count(F.lit(1)).over(Window.partitionBy("_bkey")))
+        key, bound = _block_of_point(c)
+        pairs = pending.withColumn("_pkey", key).join(small(blocks), F.col("_pkey") == F.col("_bkey"), "left")
+        if first:
+            # Identical point rows are grouped; their number is restored from the pair count.
+            best = pairs.groupBy(*cols).agg(
+                F.min(_score()).alias("_best"),
+                (F.count(F.lit(1)) / F.coalesce(F.max("_bcount"), F.lit(1))).cast("long").alias("_mult"))
+            first = False
+        else:
+            best = pairs.groupBy(*cols, "_mult").agg(F.min(_score()).alias("_best"))
+        best = _located(best, lat, lon)
+        _, bound = _block_of_point(c)
+        bound_km = F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), bound / F.lit(2.0)))
+        done = F.coalesce(
+            F.floor(F.col("_best") / F.lit(_RANK_SPAN)) + F.lit(0.5 + _EPS_KM) <= bound_km, F.lit(False))
+        best = best.withColumn("_done", done)
+        done_parts.append(best.where(F.col("_done")).select(*cols, "_mult", "_best"))
+        pending = best.where(~F.col("_done")).select(*cols, "_mult", "_pcos", "_psin", "_prad", "_px",
+                                                       "_py", "_pz")
+    if first:
+        pending = located.where(has_coords).withColumn("_mult", F.lit(1).cast("long"))
+    # Last level: every candidate, for the few points no block could settle.
+    everything = cands.select("_rank", "_ccos", "_csin", "_crad")
     if use_broadcast:
-        df = df.withColumn("_key", F.when(~F.col("_done"), F.lit(0)))
-        right = F.broadcast(everything.withColumn("_gkey", F.lit(0)))
+        pairs = pending.withColumn("_pkey", F.lit(0)).join(
+            F.broadcast(everything.withColumn("_bkey", F.lit(0))), F.col("_pkey") == F.col("_bkey"))
     else:
         salts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.withColumn("_key", F.when(~F.col("_done"), F.pmod(F.xxhash64(*[F.col(c) for c in cols]),
-                                                                   F.lit(salts))).otherwise(spread))
-        right = everything.withColumn("_gkey", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    df = df.join(right, df["_key"] == right["_gkey"], "left")
-    df = df.withColumn("_best", _least(F.col("_best"), F.when(~F.col("_done") & F.col("_all").isNotNull(),
-                                                               _best_of(F.col("_all")))))
-    if how == "inner":
-        df = df.where(F.col("_best").isNotNull())
-    return df.select(*cols, F.col("_best.label").alias(label_out), F.col("_best.km").alias(km_out))
-
-
+        spread = pending.withColumn("_pkey", F.pmod(F.xxhash64(*[F.col(x) for x in cols]), F.lit(salts)))
+        copies = everything.withColumn("_bkey", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        pairs = spread.join(copies, F.col("_pkey") == F.col("_bkey"))
+    done_parts.append(pairs.groupBy(*cols, "_mult").agg(F.min(_score()).alias("_best")))
+
+    result = done_parts[0]
+    for part in done_parts[1:]:
+        result = result.unionByName(part)
+    result = result.select("*", F.explode(F.array_repeat(F.lit(0), F.col("_mult").cast("int"))).alias("_r"))
+    result = result.join(F.broadcast(labels) if use_broadcast else labels,
+                         F.pmod(F.col("_best"), F.lit(_RANK_SPAN)) == F.col("_rank"))
+    out = result.select(*cols, F.col("_label").alias(label_out),
+                        F.floor(F.col("_best") / F.lit(_RANK_SPAN)).cast("long").alias(km_out))
+    if how != "inner":
+        missing = points.where(~has_coords).select(*cols, F.lit(None).cast("string").alias(label_out),
+                                                   F.lit(None).cast("long").alias(km_out))
+        out = out.unionByName(missing)
+    return out
 
 def pairs_within(points: DataFrame, candidates: DataFrame, radius_km: float, *,
                  lat: str = "latitude", lon: str = "longitude", cand_label: str = "iata",
