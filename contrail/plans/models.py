@@ -65,7 +65,7 @@ def anomaly_scores(history: DataFrame, current: DataFrame | None = None,
             for j in range(len(FEATURES)):
                 term = dev[i] * dev[j] * F.lit(inv[(i, j)])
                 quad = term if quad is None else quad + term
-        expr = F.sqrt(F.greatest(quad, F.lit(0.0)))
+        expr = F.when(quad.isNotNull(), F.sqrt(F.greatest(quad, F.lit(0.0))))
         cond = F.col("on_ground") == F.lit(row["on_ground"])
         score = F.when(cond, expr) if score is None else score.when(cond, expr)
     if score is None:
