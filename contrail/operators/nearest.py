@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.geo import EARTH_RADIUS_KM
+from contrail.operators.sizing import spread
 from contrail.session import checkpoint_dir
 
 # Candidates expected per 2x2x2 block at the finest level.
@@ -146,66 +147,61 @@ def nearest_join(points: DataFrame, candidates: DataFrame, *, lat: str = "latitu
 
     labels = cands.select("_rank", "_label").distinct()
 
-    parallelism = points.sparkSession.sparkContext.defaultParallelism
-    if points.rdd.getNumPartitions() < parallelism:
-        points = points.repartition(parallelism)
+    # One row per distinct point with its multiplicity: identical rows (however many)
+    # collapse before the shuffle. Every level then joins and aggregates on the same
+    # point columns, so the grouping's partitioning carries through all levels.
+    grouped = spread(points).groupBy(*cols).agg(F.count(F.lit(1)).alias("_mult"))
+    df = _located(grouped, lat, lon).withColumn("_best", F.lit(None).cast("long")).withColumn(
+        "_done", F.lit(False))
+    keys = cols + ["_mult", "_best", "_done"]
+    salt = F.lit(-1) - F.pmod(F.xxhash64(*[F.col(x) for x in cols]), F.lit(1 << 20))
+    idle = F.lit(None).cast("long") if use_broadcast else salt
+
+    def settle(df: DataFrame, key: Column, right: DataFrame, bound_km: Column | None) -> DataFrame:
+        """Best candidate among ``right`` rows matching ``key`` for points not yet settled."""
+        pairs = df.withColumn("_pkey", F.when(~F.col("_done"), key).otherwise(idle)).join(
+            right, F.col("_pkey") == F.col("_bkey"), "left")
+        level = pairs.groupBy(*keys).agg(F.min(_score()).alias("_lvl"))
+        level = _located(level, lat, lon)
+        if bound_km is None:
+            ok = F.col("_lvl").isNotNull()
+        else:
+            ok = F.col("_lvl").isNotNull() & (
+                F.floor(F.col("_lvl") / F.lit(_RANK_SPAN)) + F.lit(0.5 + _EPS_KM) <= bound_km)
+        settled = ~F.col("_done") & ok
+        return level.select(*cols, "_mult", "_pcos", "_psin", "_prad", "_px", "_py", "_pz",
+                            F.when(settled, F.col("_lvl")).otherwise(F.col("_best")).alias("_best"),
+                            (F.col("_done") | settled).alias("_done"))
 
-    located = _located(points, lat, lon)
-    has_coords = F.col(lat).isNotNull() & F.col(lon).isNotNull()
-    bound_of = {}
-    done_parts = []
-    pending = located.where(has_coords)
-    first = True
     for c in _grid_sizes(n, per_block, growth):
-        blocks = _blocks_of_candidates(cands, c)
-        blocks = blocks.withColumn("_bcount", F.count(F.lit(1)).over(Window.partitionBy("_bkey")))
         key, bound = _block_of_point(c)
-        pairs = pending.withColumn("_pkey", key).join(small(blocks), F.col("_pkey") == F.col("_bkey"), "left")
-        if first:
-            # Identical point rows are grouped; their number is restored from the pair count.
-            best = pairs.groupBy(*cols).agg(
-                F.min(_score()).alias("_best"),
-                (F.count(F.lit(1)) / F.coalesce(F.max("_bcount"), F.lit(1))).cast("long").alias("_mult"))
-            first = False
-        else:
-            best = pairs.groupBy(*cols, "_mult").agg(F.min(_score()).alias("_best"))
-        best = _located(best, lat, lon)
-        _, bound = _block_of_point(c)
         bound_km = F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), bound / F.lit(2.0)))
-        done = F.coalesce(
-            F.floor(F.col("_best") / F.lit(_RANK_SPAN)) + F.lit(0.5 + _EPS_KM) <= bound_km, F.lit(False))
-        best = best.withColumn("_done", done)
-        done_parts.append(best.where(F.col("_done")).select(*cols, "_mult", "_best"))
-        pending = best.where(~F.col("_done")).select(*cols, "_mult", "_pcos", "_psin", "_prad", "_px",
-                                                       "_py", "_pz")
-    if first:
-        pending = located.where(has_coords).withColumn("_mult", F.lit(1).cast("long"))
+        df = settle(df, key, small(_blocks_of_candidates(cands, c)), bound_km)
     # Last level: every candidate, for the few points no block could settle.
     everything = cands.select("_rank", "_ccos", "_csin", "_crad")
     if use_broadcast:
-        pairs = pending.withColumn("_pkey", F.lit(0)).join(
-            F.broadcast(everything.withColumn("_bkey", F.lit(0))), F.col("_pkey") == F.col("_bkey"))
+        df = settle(df, F.lit(0).cast("long"), F.broadcast(everything.withColumn("_bkey", F.lit(0).cast("long"))),
+                    None)
     else:
         salts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        spread = pending.withColumn("_pkey", F.pmod(F.xxhash64(*[F.col(x) for x in cols]), F.lit(salts)))
-        copies = everything.withColumn("_bkey", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        pairs = spread.join(copies, F.col("_pkey") == F.col("_bkey"))
-    done_parts.append(pairs.groupBy(*cols, "_mult").agg(F.min(_score()).alias("_best")))
-
-    result = done_parts[0]
-    for part in done_parts[1:]:
-        result = result.unionByName(part)
-    result = result.select("*", F.explode(F.array_repeat(F.lit(0), F.col("_mult").cast("int"))).alias("_r"))
+        copies = everything.withColumn("_bkey", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                                     F.lit(salts - 1).cast("long"))))
+        df = settle(df, F.pmod(F.xxhash64(*[F.col(x) for x in cols]), F.lit(salts)), copies, None)
+
+    result = df.where(F.col("_best").isNotNull()).select(
+        *cols, "_best", F.explode(F.array_repeat(F.lit(0), F.col("_mult").cast("int"))).alias("_r"))
     result = result.join(F.broadcast(labels) if use_broadcast else labels,
                          F.pmod(F.col("_best"), F.lit(_RANK_SPAN)) == F.col("_rank"))
     out = result.select(*cols, F.col("_label").alias(label_out),
                         F.floor(F.col("_best") / F.lit(_RANK_SPAN)).cast("long").alias(km_out))
     if how != "inner":
+        has_coords = F.col(lat).isNotNull() & F.col(lon).isNotNull()
         missing = points.where(~has_coords).select(*cols, F.lit(None).cast("string").alias(label_out),
                                                    F.lit(None).cast("long").alias(km_out))
         out = out.unionByName(missing)
     return out
 
+
 def pairs_within(points: DataFrame, candidates: DataFrame, radius_km: float, *,
                  lat: str = "latitude", lon: str = "longitude", cand_label: str = "iata",
                  broadcast_limit: int = 2_000_000) -> DataFrame:
