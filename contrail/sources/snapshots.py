@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.text import strip_to_null
 from contrail.operators.dedup import first_per_key as _first_per_key
+from contrail.operators.sizing import spread
 from contrail.schemas import DECODED_NAMES
 
 # (slot, column, kind) of the decoded fields, in output order.
@@ -114,7 +115,7 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     ``no_states`` (null, absent or empty) or ``ok``.
     """
     v = F.try_parse_json(F.col("body"))
-    parsed = docs.select("file_name", "landed_at", v.alias("_doc"))
+    parsed = spread(docs).select("file_name", "landed_at", v.alias("_doc"))
     time_v = F.try_variant_get(F.col("_doc"), "$.time", "variant")
     tt = _vtype(time_v)
     integral = _present(time_v) & (tt.isin(_INTEGER_TYPES) | tt.rlike(r"^DECIMAL\(\d+,0\)$"))
@@ -130,8 +131,12 @@ def parse_documents(docs: DataFrame) -> DataFrame:
 
 
 def accepted_states(docs: DataFrame) -> DataFrame:
-    """One row per state element of accepted documents: (file_name, landed_at, batch_time, pos, state)."""
-    parsed = parse_documents(docs).where(F.col("status") == "ok")
+    """One row per state element of accepted documents: (file_name, landed_at, batch_time, pos, state).
+
+    ``states`` is null for rejected documents, so exploding it drops them without a
+    filter (a filter would be pushed below the parse and parse every body twice).
+    """
+    parsed = parse_documents(docs)
     return parsed.select("file_name", "landed_at", "batch_time",
                          F.posexplode("states").alias("pos", "state"))
 
