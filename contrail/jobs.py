@@ -360,10 +360,9 @@ def position_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def ops_overview(spark: SparkSession, folder: str) -> DataFrame:
     """The overview panels, from the current mart materialized once."""
-    from contrail.session import checkpoint_dir
+    from contrail.session import materialize
     t = Tables(spark, folder)
-    checkpoint_dir(spark)
-    current = _current(t).checkpoint()
+    current = materialize(_current(t), "flights-current")
     return dashboard.ops_overview(current, t.history())
 
 

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.geo import EARTH_RADIUS_KM
 from contrail.operators.sizing import spread
-from contrail.session import checkpoint_dir
+from contrail.session import materialize
 
 # Candidates expected per 2x2x2 block at the finest level.
 _TARGET_PER_BLOCK = 16
@@ -128,13 +128,12 @@ def nearest_join(points: DataFrame, candidates: DataFrame, *, lat: str = "latitu
                      F.col(cand_lon).alias("_clon")))
     # The candidate side is a dimension: rank its labels (ascending, null last) and
     # materialize it once, so every level reads the same small table.
-    checkpoint_dir(points.sparkSession)
     rank = F.dense_rank().over(Window.orderBy(F.col("_label").asc_nulls_last())).cast("long")
     cp, lp = F.radians("_clat"), F.radians("_clon")
-    cands = cands.select(*[u.alias(a) for u, a in zip(_unit(F.col("_clat"), F.col("_clon")),
-                                                      ("_x", "_y", "_z"))],
-                         "_label", rank.alias("_rank"), F.cos(cp).alias("_ccos"), F.sin(cp).alias("_csin"),
-                         lp.alias("_crad")).checkpoint()
+    cands = materialize(cands.select(
+        *[u.alias(a) for u, a in zip(_unit(F.col("_clat"), F.col("_clon")), ("_x", "_y", "_z"))],
+        "_label", rank.alias("_rank"), F.cos(cp).alias("_ccos"), F.sin(cp).alias("_csin"),
+        lp.alias("_crad")), "candidates")
     n = cands.count()
     if n == 0:
         out = points.withColumn(label_out, F.lit(None).cast("string")) \

@@ -29,7 +29,7 @@ from pyspark.sql.types import StructField, StructType
 
 from contrail import schemas, storage
 from contrail.plans import marts, metrics
-from contrail.session import checkpoint_dir
+from contrail.session import checkpoint_dir, materialize
 from contrail.sources import snapshots
 
 VERSIONED = ("flights_current", "activity_metrics", "airports", "airlines")
@@ -150,13 +150,16 @@ class Warehouse:
         self.load_seed("airports", airports_seed)
         self.load_seed("airlines", airlines_seed)
 
-    def quarantine(self, docs: DataFrame) -> int:
+    def quarantine(self, docs: DataFrame, decoded: DataFrame | None = None) -> int:
         """Record rejected documents and states not recorded before."""
-        rejected = snapshots.decode_quarantine(docs)
+        decoded = snapshots.decode_all(docs) if decoded is None else decoded
+        rejected = snapshots.document_rejects(docs).unionByName(snapshots.state_rejects(decoded))
         stored = self.read("quarantine").select("file_name", "pos", "reason")
-        new = rejected.join(stored, ["file_name", "pos", "reason"], "left_anti") \
+        same = ((rejected["file_name"] == stored["file_name"]) & rejected["pos"].eqNullSafe(stored["pos"])
+                & (rejected["reason"] == stored["reason"]))
+        new = rejected.join(stored, same, "left_anti") \
             if storage.exists(self.spark, self.path("quarantine")) else rejected
-        new = new.withColumn("quarantined_at", F.current_timestamp()).checkpoint()
+        new = materialize(new.withColumn("quarantined_at", F.current_timestamp()), "quarantine-new")
         n = new.count()
         if n:
             new.write.mode("append").parquet(self.path("quarantine"))
@@ -172,7 +175,8 @@ class Warehouse:
         The anti join reads only the key columns of stored history within the
         incoming batch_time range, which Parquet statistics prune.
         """
-        winners = snapshots.first_delivered(offered)
+        checkpoint_dir(self.spark)
+        winners = materialize(snapshots.first_delivered(offered), "winners")
         bounds = winners.agg(F.min("batch_time").alias("lo"), F.max("batch_time").alias("hi")).first()
         if bounds is None or bounds["lo"] is None:
             return self.spark.createDataFrame([], self.schema("state_vectors"))
@@ -181,8 +185,7 @@ class Warehouse:
         new = (winners.join(stored, ["icao24", "batch_time"], "left_anti")
                .withColumn("ingested_at", F.current_timestamp())
                .select(*self.schema("state_vectors").fieldNames()))
-        checkpoint_dir(self.spark)
-        new = new.sortWithinPartitions("batch_time").checkpoint()
+        new = materialize(new.sortWithinPartitions("batch_time"), "history-new")
         if not new.isEmpty():
             new.write.mode("append").parquet(self.path("state_vectors"))
         return new
@@ -205,7 +208,7 @@ class Warehouse:
         new = metrics.activity_by_snapshot(rows).join(stored.select("batch_time"), "batch_time",
                                                       "left_anti")
         checkpoint_dir(self.spark)
-        new = new.checkpoint()
+        new = materialize(new, "metrics-new")
         n = new.count()
         if n:
             self.write_version("activity_metrics", stored.unionByName(new))
@@ -216,7 +219,7 @@ class Warehouse:
         keys = batch_times.select("batch_time").distinct()
         fresh = metrics.activity_by_snapshot(self.history().join(keys, "batch_time", "left_semi"))
         checkpoint_dir(self.spark)
-        fresh = fresh.checkpoint()
+        fresh = materialize(fresh, "metrics-fresh")
         n = fresh.count()
         if n:
             kept = self.read("activity_metrics").join(fresh.select("batch_time"), "batch_time", "left_anti")
@@ -247,28 +250,32 @@ class Warehouse:
         df.write.mode("append").parquet(self.path(table))
 
     def load_snapshots(self, docs: DataFrame) -> DataFrame:
-        """Extract and load: quarantine rejects, append new positions; returns inserted rows."""
-        self.quarantine(docs)
-        return self.append_history(snapshots.offered_rows(docs))
+        """Extract and load: quarantine rejects, append new positions; returns inserted rows.
+
+        Documents are parsed and decoded once (materialized by a checkpoint); the
+        rejects and the offered rows are both read from that."""
+        checkpoint_dir(self.spark)
+        decoded = materialize(snapshots.decode_all(docs), "decoded")
+        self.quarantine(docs, decoded)
+        return self.append_history(snapshots.offered_from(decoded))
 
     def cycle(self, docs: DataFrame) -> dict:
         """One replay-safe ingest cycle: history, then mart, then the newest metrics row."""
-        parsed = snapshots.parse_documents(docs)
-        doc_stats = parsed.agg(
+        checkpoint_dir(self.spark)
+        decoded = materialize(snapshots.decode_all(docs), "decoded")
+        docs_stats = snapshots.parse_documents(docs).agg(
             F.count(F.lit(1)).alias("docs_read"),
-            F.count_if(F.col("status").isin("invalid_json", "missing_time")).alias("docs_rejected"),
-            F.sum(F.when(F.col("status") == "ok", F.size("states")).otherwise(0)).alias("states_seen"),
-        ).first()
-        offered = snapshots.offered_rows(docs)
+            F.count_if(F.col("status").isin("invalid_json", "missing_time")).alias("docs_rejected")).first()
+        offered = snapshots.offered_from(decoded)
         rows_offered = offered.count()
-        self.quarantine(docs)
+        self.quarantine(docs, decoded)
         inserted = self.append_history(offered).count()
         self.refresh_current()
         self.append_metrics()
         newest = self.history().agg(F.max("batch_time").alias("bt")).first()["bt"]
         current = self.history().where(F.col("batch_time") == F.lit(newest)).count() if newest is not None else 0
         return {
-            "docs_read": int(doc_stats["docs_read"]), "docs_rejected": int(doc_stats["docs_rejected"]),
-            "states_seen": int(doc_stats["states_seen"] or 0), "rows_offered": int(rows_offered),
+            "docs_read": int(docs_stats["docs_read"]), "docs_rejected": int(docs_stats["docs_rejected"]),
+            "states_seen": int(decoded.count()), "rows_offered": int(rows_offered),
             "rows_inserted": int(inserted), "newest_batch_time": newest, "current_aircraft": int(current),
         }

@@ -61,3 +61,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the checkpoint folder for one run of a job."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once to a new Parquet folder below the checkpoint folder and read it back.
+
+    Cuts the lineage (a lost executor re-reads the files instead of recomputing the
+    plan) and, unlike an RDD checkpoint, computes the plan only once.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -156,6 +156,36 @@ def _decode(states: DataFrame, extra: list[str]) -> DataFrame:
         *decoded_columns(arr))
 
 
+def decode_all(docs: DataFrame) -> DataFrame:
+    """Every state element of accepted documents, decoded, with ``is_state`` false for
+    elements that are JSON null or not arrays. Loads materialize this once and derive
+    the offered rows and the state-level rejects from it."""
+    arr = state_slots(F.col("state"))
+    is_state = ~F.is_variant_null(F.col("state")) & arr.isNotNull()
+    return accepted_states(docs).select(
+        "file_name", F.col("pos").cast("int").alias("pos"), "batch_time", "landed_at",
+        is_state.alias("is_state"), *decoded_columns(arr))
+
+
+def offered_from(decoded: DataFrame) -> DataFrame:
+    """Rows of ``decode_all`` with a state, a key and both coordinates."""
+    return decoded.where(F.col("is_state") & F.col("icao24").isNotNull() & F.col("latitude").isNotNull()
+                         & F.col("longitude").isNotNull()).drop("is_state")
+
+
+def state_rejects(decoded: DataFrame) -> DataFrame:
+    """State-level rejects of ``decode_all``: null or non-array elements, then missing keys."""
+    reason = (F.when(~F.col("is_state"), F.lit("null_state"))
+              .when(F.col("icao24").isNull(), F.lit("missing_icao24")))
+    return decoded.select("file_name", "pos", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def document_rejects(docs: DataFrame) -> DataFrame:
+    """Documents that are not JSON or lack an integer time (pos null)."""
+    return parse_documents(docs).where(F.col("status").isin("invalid_json", "missing_time")).select(
+        "file_name", F.lit(None).cast("int").alias("pos"), F.col("status").alias("reason"))
+
+
 def state_decode(docs: DataFrame) -> DataFrame:
     """Thirteen typed columns per non-null state element of accepted documents."""
     return _decode(accepted_states(docs), [])
@@ -184,16 +214,7 @@ def first_per_key(docs: DataFrame) -> DataFrame:
 
 def decode_quarantine(docs: DataFrame) -> DataFrame:
     """Every rejected document (pos null) or state, with the reason."""
-    parsed = parse_documents(docs)
-    doc_level = parsed.where(F.col("status").isin("invalid_json", "missing_time")).select(
-        "file_name", F.lit(None).cast("int").alias("pos"), F.col("status").alias("reason"))
-    s = accepted_states(docs)
-    arr = state_slots(F.col("state"))
-    reason = (F.when(F.is_variant_null(F.col("state")) | arr.isNull(), F.lit("null_state"))
-              .when(decode_slot(arr, "icao24").isNull(), F.lit("missing_icao24")))
-    state_level = s.select("file_name", F.col("pos").cast("int").alias("pos"),
-                           reason.alias("reason")).where(F.col("reason").isNotNull())
-    return doc_level.unionByName(state_level)
+    return document_rejects(docs).unionByName(state_rejects(decode_all(docs)))
 
 
 def landing_inventory(docs: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from contrail import schemas
 from contrail.functions import codes, units
 from contrail.plans.warehouse import Warehouse
+from contrail.session import checkpoint_dir, materialize
 from contrail.sources import snapshots
 
 
@@ -54,8 +55,10 @@ def ingest_batch(wh: Warehouse, docs: DataFrame, backfill: bool = False) -> None
     ``backfill`` an upsert of every snapshot time the trigger delivered usable
     rows for, recomputed over all stored rows of that snapshot.
     """
-    offered = snapshots.offered_rows(docs)
-    wh.quarantine(docs)
+    checkpoint_dir(wh.spark)
+    decoded = materialize(snapshots.decode_all(docs), "decoded")
+    offered = snapshots.offered_from(decoded)
+    wh.quarantine(docs, decoded)
     wh.append_history(offered)
     wh.refresh_current()
     times = offered.select("batch_time").distinct()
