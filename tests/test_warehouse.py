@@ -112,3 +112,21 @@ def test_warehouse_init_counts(spark, folder):
     t = Tables(spark, folder)
     assert got == {"state_vectors": t.history().count(), "airports": t.airports().count(),
                    "airlines": t.airlines().count(), "flights_current": 0, "activity_metrics": 0}
+
+
+def test_csv_seeds_load_typed(spark, tmp_path):
+    from contrail.sources.seeds import airlines_csv, airports_csv
+    # Made-up seed rows: a null code, a repeated code and a non-ASCII name.
+    (tmp_path / "airports.csv").write_text(
+        "iata,name,country,latitude,longitude\nAAA,Alpha Field,Nowhere,1.5,2.5\n,Ünnamed Strip,Nowhere,,3.0\n"
+        "AAA,Alpha Two,Elsewhere,-4.0,179.9\n", encoding="utf-8")
+    (tmp_path / "airlines.csv").write_text("icao,name\nXAA,Example Air \nXAB,\n", encoding="utf-8")
+    wh = Warehouse(spark, scratch_path(spark, "wh-csv"), [])
+    wh.init(airports_csv(spark, str(tmp_path / "airports.csv")), airlines_csv(spark, str(tmp_path / "airlines.csv")))
+    ap = {tuple(r) for r in wh.read("airports").collect()}
+    assert ap == {("AAA", "Alpha Field", "Nowhere", 1.5, 2.5), (None, "Ünnamed Strip", "Nowhere", None, 3.0),
+                  ("AAA", "Alpha Two", "Elsewhere", -4.0, 179.9)}
+    assert sorted(tuple(r) for r in wh.read("airlines").collect()) == [("XAA", "Example Air "), ("XAB", None)]
+    assert dict(zip(wh.read("airports").schema.fieldNames(), [f.dataType.simpleString() for f in
+                                                             wh.read("airports").schema.fields])) == {
+        "iata": "string", "name": "string", "country": "string", "latitude": "double", "longitude": "double"}
