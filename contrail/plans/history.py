@@ -15,7 +15,7 @@ from contrail.functions.geo import great_circle_km
 from contrail.functions.text import callsign_prefix, empty_to_null
 from contrail.operators.nearest import nearest_join, pairs_within
 from contrail.operators.sizing import broadcast_if_small
-from contrail.operators.sequence import carry, running_count, with_previous
+from contrail.operators.sequence import carry, drop_buckets, runs, with_buckets, with_previous
 from contrail.plans.marts import latest_snapshot, staging_normalize, with_airline
 
 # A step between consecutive reports longer than this ends a track (seconds).
@@ -34,12 +34,17 @@ def aircraft_last_seen(history: DataFrame) -> DataFrame:
         "icao24", "first_seen", "last_seen", "snapshots", "_l.*")
 
 
+def _track_break(prev, cur):
+    """A row starts a new track when it is the aircraft's first or follows a long gap."""
+    return prev.isNull() | (cur["batch_time"] - prev["batch_time"] > F.lit(TRACK_GAP_S))
+
+
 def _segmented(rows: DataFrame) -> DataFrame:
-    """Rows with the previous report (``prev``) and a track number (``seg``)."""
-    d = with_previous(rows, "icao24", "batch_time", ["latitude", "longitude"])
-    brk = F.col("prev").isNull() | (F.col("batch_time") - F.col("prev.batch_time") > F.lit(TRACK_GAP_S))
-    d = d.withColumn("_break", brk)
-    return running_count(d, "icao24", "batch_time", F.col("_break"), "seg")
+    """Rows with the previous report (``prev``), ``_break`` and a track number (``seg``).
+
+    Keeps the bucket column so that later per-aircraft steps reuse the shuffle."""
+    return runs(with_buckets(rows, "batch_time"), "icao24", "batch_time", ["latitude", "longitude"],
+                _track_break, prev_out="prev", run_out="seg", break_out="_break")
 
 
 def flight_segments(history: DataFrame) -> DataFrame:
@@ -47,7 +52,7 @@ def flight_segments(history: DataFrame) -> DataFrame:
     staged = history.select("icao24", "batch_time", "latitude", "longitude",
                             empty_to_null(F.col("callsign")).alias("callsign"),
                             units.altitude_ft(F.col("baro_altitude")).alias("altitude_ft"))
-    d = _segmented(staged)
+    d = drop_buckets(_segmented(staged))
     step = F.when(~F.col("_break"), great_circle_km(F.col("prev.latitude"), F.col("prev.longitude"),
                                                     F.col("latitude"), F.col("longitude")))
     return d.groupBy("icao24", "seg").agg(
@@ -75,13 +80,12 @@ def position_jumps(history: DataFrame, max_kmh: float = 2000.0) -> DataFrame:
 
 def emergency_episodes(history: DataFrame) -> DataFrame:
     """Runs of consecutive reports squawking the same emergency code."""
-    d = with_previous(history.select("icao24", "batch_time", "squawk"), "icao24", "batch_time",
-                      ["squawk"])
-    em = codes.is_emergency(F.col("squawk"))
-    start = em & (F.col("prev").isNull()
-                  | ~F.col("prev.squawk").eqNullSafe(F.col("squawk"))
-                  | (F.col("batch_time") - F.col("prev.batch_time") > F.lit(TRACK_GAP_S)))
-    d = running_count(d, "icao24", "batch_time", start, "episode").where(em)
+    def starts(prev, cur):
+        em = codes.is_emergency(cur["squawk"])
+        return em & (prev.isNull() | ~prev["squawk"].eqNullSafe(cur["squawk"])
+                     | (cur["batch_time"] - prev["batch_time"] > F.lit(TRACK_GAP_S)))
+    d = runs(history.select("icao24", "batch_time", "squawk"), "icao24", "batch_time", ["squawk"], starts,
+             run_out="episode").where(codes.is_emergency(F.col("squawk")))
     return d.groupBy("icao24", "episode", "squawk").agg(
         F.min("batch_time").alias("start_batch_time"), F.max("batch_time").alias("end_batch_time"),
         F.count(F.lit(1)).alias("rows")).select(
@@ -98,7 +102,7 @@ def altitude_gap_fill(history: DataFrame) -> DataFrame:
                    F.struct(F.col("batch_time").alias("t"), F.col("baro_altitude").alias("a"),
                             F.col("seg").alias("seg")))
     d = carry(d, "icao24", "batch_time", known, "_p", forward=True)
-    d = carry(d, "icao24", "batch_time", known, "_q", forward=False)
+    d = drop_buckets(carry(d, "icao24", "batch_time", known, "_q", forward=False))
     ok = (F.col("baro_altitude").isNull() & (F.col("on_ground") == F.lit(False))
           & (F.col("_p.seg") == F.col("seg")) & (F.col("_q.seg") == F.col("seg")))
     filled = F.col("_p.a") + (F.col("_q.a") - F.col("_p.a")) * (

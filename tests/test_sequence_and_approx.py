@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from contrail import jobs
-from contrail.operators.sequence import carry, running_count, with_previous
+from contrail.operators.sequence import carry, running_count, runs, with_previous
 from contrail.plans import approx, models
 from tests.compare import duck
 
@@ -43,6 +43,21 @@ def test_carry_and_previous_match_windows(spark, rows, bucket):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+@pytest.mark.parametrize("bucket", [7, 40, 100000])
+def test_runs_match_windows(spark, rows, bucket):
+    def starts(prev, cur):
+        return prev.isNull() | (cur["t"] - prev["t"] > 10) | ~prev["flag"].eqNullSafe(cur["flag"])
+    w = Window.partitionBy("key").orderBy("t")
+    plain = rows.withColumn("pt", F.lag("t").over(w)).withColumn("pf", F.lag("flag").over(w))
+    plain = plain.withColumn("s", F.col("pt").isNull() | (F.col("t") - F.col("pt") > 10)
+                             | ~F.col("pf").eqNullSafe(F.col("flag")))
+    plain = plain.withColumn("r", F.sum(F.col("s").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    want = plain.select("key", "t", "pt", "s", "r")
+    got = runs(rows, "key", "t", ["flag"], starts, bucket_seconds=bucket).select(
+        "key", "t", F.col("prev.t").alias("pt"), F.col("starts").alias("s"), F.col("run").alias("r"))
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
 def test_approx_distinct_within_five_percent(spark, data_root):
     folder = f"{data_root}/sf0.01"
     got = {r.hour_start: r.aircraft_estimate for r in jobs.approx_distinct_aircraft(spark, folder).collect()}
