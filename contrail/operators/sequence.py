@@ -60,6 +60,28 @@ def carry(df: DataFrame, key: str, order: str, value: Column, out: str, *, forwa
     return drop_buckets(d) if added else d
 
 
+def carry_both(df: DataFrame, key: str, order: str, value: Column, before: str, after: str, *,
+               bucket_seconds: int = DAY) -> DataFrame:
+    """``carry`` in both directions in one pass: ``before`` is the nearest earlier and
+    ``after`` the nearest later non-null ``value`` of the same key."""
+    added = BUCKET not in df.columns
+    d = with_buckets(df, order, bucket_seconds).withColumn("_v", value)
+    w = Window.partitionBy(key, BUCKET).orderBy(order)
+    d = d.withColumn("_lb", F.last("_v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    d = d.withColumn("_la", F.first("_v", ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing)))
+    known = F.when(F.col("_v").isNotNull(), F.col(order))
+    wb = Window.partitionBy(key).orderBy(BUCKET)
+    edges = d.groupBy(key, BUCKET).agg(F.max_by("_v", known).alias("_tail"), F.min_by("_v", known).alias("_head"))
+    edges = edges.select(
+        key, BUCKET,
+        F.last("_tail", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias("_xb"),
+        F.first("_head", ignorenulls=True).over(wb.rowsBetween(1, Window.unboundedFollowing)).alias("_xa"))
+    d = d.join(edges, [key, BUCKET], "left")
+    d = d.withColumn(before, F.coalesce("_lb", "_xb")).withColumn(after, F.coalesce("_la", "_xa"))
+    d = d.drop("_v", "_lb", "_la", "_xb", "_xa")
+    return drop_buckets(d) if added else d
+
+
 def with_previous(df: DataFrame, key: str, order: str, cols: list[str], out: str = "prev",
                   bucket_seconds: int = DAY) -> DataFrame:
     """Add ``out``: a struct of ``order`` and ``cols`` from the preceding row of the key."""

@@ -15,7 +15,7 @@ from contrail.functions.geo import great_circle_km
 from contrail.functions.text import callsign_prefix, empty_to_null
 from contrail.operators.nearest import nearest_join, pairs_within
 from contrail.operators.sizing import broadcast_if_small
-from contrail.operators.sequence import carry, drop_buckets, runs, with_buckets, with_previous
+from contrail.operators.sequence import carry_both, drop_buckets, runs, with_buckets, with_previous
 from contrail.plans.marts import latest_snapshot, staging_normalize, with_airline
 
 # A step between consecutive reports longer than this ends a track (seconds).
@@ -101,8 +101,7 @@ def altitude_gap_fill(history: DataFrame) -> DataFrame:
     known = F.when(F.col("baro_altitude").isNotNull(),
                    F.struct(F.col("batch_time").alias("t"), F.col("baro_altitude").alias("a"),
                             F.col("seg").alias("seg")))
-    d = carry(d, "icao24", "batch_time", known, "_p", forward=True)
-    d = drop_buckets(carry(d, "icao24", "batch_time", known, "_q", forward=False))
+    d = drop_buckets(carry_both(d, "icao24", "batch_time", known, "_p", "_q"))
     ok = (F.col("baro_altitude").isNull() & (F.col("on_ground") == F.lit(False))
           & (F.col("_p.seg") == F.col("seg")) & (F.col("_q.seg") == F.col("seg")))
     filled = F.col("_p.a") + (F.col("_q.a") - F.col("_p.a")) * (

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from contrail import jobs
-from contrail.operators.sequence import carry, running_count, runs, with_previous
+from contrail.operators.sequence import carry, carry_both, running_count, runs, with_previous
 from contrail.plans import approx, models
 from tests.compare import duck
 
@@ -41,6 +41,8 @@ def test_carry_and_previous_match_windows(spark, rows, bucket):
     got = running_count(got, "key", "t", F.col("flag"), "n", bucket_seconds=bucket)
     got = got.select("key", "t", "f", "b", F.col("prev.t").alias("p"), "n")
     assert sorted(got.collect()) == sorted(want.collect())
+    both = carry_both(rows, "key", "t", F.col("v"), "f", "b", bucket_seconds=bucket).select("key", "t", "f", "b")
+    assert sorted(both.collect()) == sorted(want.select("key", "t", "f", "b").collect())
 
 
 @pytest.mark.parametrize("bucket", [7, 40, 100000])
