@@ -2,7 +2,8 @@
 
 Layout below a root folder (any Hadoop file system):
 
-- ``state_vectors/``: the append-only position history (Parquet files). Existing
+- ``state_vectors/``: the append-only position history (Parquet, partitioned by UTC day
+  ``batch_day``, each day sorted by ``batch_time``). Existing
   history elsewhere can be *attached* read-only; reads see both.
 - ``flights_current/``, ``activity_metrics/``, ``airports/``, ``airlines/``: small
   tables replaced whole. Each write goes to a new ``version-<stamp>-<id>`` folder
@@ -25,7 +26,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from contrail import schemas, storage
 from contrail.plans import marts, metrics
@@ -42,6 +43,8 @@ DECLARED = {
     "quarantine": StructType(schemas.QUARANTINE.fields + [StructField("quarantined_at",
                                                                       schemas.TimestampType())]),
 }
+# Seconds per UTC day, the partition unit of stored history.
+DAY = 86400
 # Columns added after the first release; older files lack them.
 LATE_COLUMNS = {
     "state_vectors": [StructField("squawk", schemas.StringType())],
@@ -96,12 +99,28 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(location)
 
-    def history(self) -> DataFrame:
-        """All stored positions: attached history plus rows appended here."""
+    def history(self, days: tuple[int, int] | None = None) -> DataFrame:
+        """All stored positions: attached history plus rows appended here.
+
+        Rows appended here are stored in ``batch_day`` partitions (UTC days of
+        ``batch_time``). With ``days = (first, last)`` only those days are read:
+        partition pruning for the rows stored here, Parquet statistics on
+        ``batch_time`` for attached history.
+        """
         schema = self.schema("state_vectors")
-        parts = [self.spark.read.schema(schema).parquet(p) for p in self.attached_history]
+        names = schema.fieldNames()
+        parts = []
+        for p in self.attached_history:
+            d = self.spark.read.schema(schema).parquet(p)
+            if days is not None:
+                d = d.where(F.col("batch_time").between(days[0] * DAY, (days[1] + 1) * DAY - 1))
+            parts.append(d)
         if storage.exists(self.spark, self.path("state_vectors")):
-            parts.append(self.spark.read.schema(schema).parquet(self.path("state_vectors")))
+            own = self.spark.read.schema(StructType(schema.fields + [StructField("batch_day", LongType())])) \
+                .parquet(self.path("state_vectors"))
+            if days is not None:
+                own = own.where(F.col("batch_day").between(days[0], days[1]))
+            parts.append(own.select(*names))
         if not parts:
             return self.spark.createDataFrame([], schema)
         out = parts[0]
@@ -109,6 +128,27 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
+    def newest_rows(self) -> DataFrame:
+        """Rows of the newest stored snapshot, reading one day of the rows stored here.
+
+        The newest day comes from the partition values, then the newest snapshot
+        within that day; attached history contributes its own maximum."""
+        schema = self.schema("state_vectors")
+        newest = []
+        for p in self.attached_history:
+            newest.append(self.spark.read.schema(schema).parquet(p).agg(F.max("batch_time")).first()[0])
+        if storage.exists(self.spark, self.path("state_vectors")):
+            own = self.spark.read.schema(StructType(schema.fields + [StructField("batch_day", LongType())])) \
+                .parquet(self.path("state_vectors"))
+            day = own.select(F.max("batch_day")).first()[0]
+            if day is not None:
+                newest.append(own.where(F.col("batch_day") == day).agg(F.max("batch_time")).first()[0])
+        newest = [b for b in newest if b is not None]
+        if not newest:
+            return self.spark.createDataFrame([], schema)
+        bt = max(newest)
+        return self.history(days=(bt // DAY, bt // DAY)).where(F.col("batch_time") == F.lit(bt))
+
     # -- writes ----------------------------------------------------------------
     def write_version(self, table: str, df: DataFrame) -> str:
         """Replace a small table: write a new version; it becomes visible when committed."""
@@ -124,10 +164,14 @@ class Warehouse:
             if not self.exists(table):
                 self.write_version(table, self.spark.createDataFrame([], self.schema(table)))
                 made.append(table)
-        for table in ("state_vectors", "quarantine"):
-            if not storage.exists(self.spark, self.path(table)):
-                self.spark.createDataFrame([], self.schema(table)).write.parquet(self.path(table))
-                made.append(table)
+        if not storage.exists(self.spark, self.path("state_vectors")):
+            empty = self.spark.createDataFrame([], StructType(
+                self.schema("state_vectors").fields + [StructField("batch_day", LongType())]))
+            empty.write.partitionBy("batch_day").parquet(self.path("state_vectors"))
+            made.append("state_vectors")
+        if not storage.exists(self.spark, self.path("quarantine")):
+            self.spark.createDataFrame([], self.schema("quarantine")).write.parquet(self.path("quarantine"))
+            made.append("quarantine")
         for table in DECLARED:
             if storage.read_json(self.spark, self._schema_file(table)) is None:
                 storage.write_text(self.spark, self._schema_file(table),
@@ -180,30 +224,32 @@ class Warehouse:
         bounds = winners.agg(F.min("batch_time").alias("lo"), F.max("batch_time").alias("hi")).first()
         if bounds is None or bounds["lo"] is None:
             return self.spark.createDataFrame([], self.schema("state_vectors"))
-        stored = (self.history().where(F.col("batch_time").between(bounds["lo"], bounds["hi"]))
+        stored = (self.history(days=(bounds["lo"] // DAY, bounds["hi"] // DAY))
+                  .where(F.col("batch_time").between(bounds["lo"], bounds["hi"]))
                   .select("icao24", "batch_time"))
         new = (winners.join(stored, ["icao24", "batch_time"], "left_anti")
                .withColumn("ingested_at", F.current_timestamp())
                .select(*self.schema("state_vectors").fieldNames()))
-        new = materialize(new.sortWithinPartitions("batch_time"), "history-new")
+        new = materialize(new, "history-new")
         if not new.isEmpty():
-            new.write.mode("append").parquet(self.path("state_vectors"))
+            day = F.floor(F.col("batch_time") / F.lit(DAY)).cast("long")
+            (new.withColumn("batch_day", day).repartition("batch_day").sortWithinPartitions("batch_time")
+             .write.mode("append").partitionBy("batch_day").parquet(self.path("state_vectors")))
         return new
 
     def refresh_current(self) -> DataFrame:
         """Rebuild the current-flights mart from stored history and dimensions."""
-        current = marts.flights_current(self.history(), self.read("airports"), self.read("airlines"))
+        current = marts.build_current(self.newest_rows(), self.read("airports"), self.read("airlines"))
         self.write_version("flights_current", current)
         return self.read("flights_current")
 
     def append_metrics(self, batch_times: DataFrame | None = None) -> int:
         """Insert-once metrics rows: for ``batch_times`` (default: the newest snapshot)
         that have no stored row, computed over all stored rows of that snapshot."""
-        history = self.history()
         if batch_times is None:
-            rows = marts.latest_snapshot(history)
+            rows = self.newest_rows()
         else:
-            rows = history.join(batch_times.select("batch_time").distinct(), "batch_time", "left_semi")
+            rows = self.history().join(batch_times.select("batch_time").distinct(), "batch_time", "left_semi")
         stored = self.read("activity_metrics")
         new = metrics.activity_by_snapshot(rows).join(stored.select("batch_time"), "batch_time",
                                                       "left_anti")
@@ -272,8 +318,9 @@ class Warehouse:
         inserted = self.append_history(offered).count()
         self.refresh_current()
         self.append_metrics()
-        newest = self.history().agg(F.max("batch_time").alias("bt")).first()["bt"]
-        current = self.history().where(F.col("batch_time") == F.lit(newest)).count() if newest is not None else 0
+        newest_rows = self.newest_rows()
+        current = newest_rows.count()
+        newest = newest_rows.agg(F.max("batch_time")).first()[0] if current else None
         return {
             "docs_read": int(docs_stats["docs_read"]), "docs_rejected": int(docs_stats["docs_rejected"]),
             "states_seen": int(decoded.count()), "rows_offered": int(rows_offered),
