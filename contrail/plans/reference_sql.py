@@ -421,3 +421,122 @@ FROM state_vectors WHERE {_EMERGENCY} GROUP BY icao24, squawk
 STREAM_QUALITY_ALERTS = f"""
 SELECT batch_time, rows, altitude_cov FROM ({QUALITY_REPORT}) WHERE altitude_cov < 90
 """
+
+# -- landed documents -------------------------------------------------------------
+# Decoding rules in DuckDB's JSON functions: a slot ``s`` of a state array.
+
+
+def _str(s: str) -> str:
+    return (f"CASE WHEN {s} IS NULL OR json_type({s}) = 'NULL' THEN NULL "
+            f"WHEN json_type({s}) = 'VARCHAR' THEN nullif(regexp_replace({s} ->> '$', '^\\s+|\\s+$', '', 'g'), '') "
+            f"ELSE nullif(regexp_replace(CAST({s} AS VARCHAR), '^\\s+|\\s+$', '', 'g'), '') END")
+
+
+def _long(s: str) -> str:
+    return (f"CASE WHEN json_type({s}) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(CAST({s} AS VARCHAR) AS BIGINT) "
+            f"WHEN json_type({s}) = 'DOUBLE' THEN TRY_CAST(trunc(CAST(CAST({s} AS VARCHAR) AS DOUBLE)) AS BIGINT) "
+            f"WHEN json_type({s}) = 'VARCHAR' AND regexp_full_match({s} ->> '$', '\\s*[+-]?[0-9]+\\s*') "
+            f"THEN TRY_CAST(trim({s} ->> '$') AS BIGINT) END")
+
+
+def _double(s: str) -> str:
+    d = (f"CASE WHEN json_type({s}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(CAST({s} AS VARCHAR) AS DOUBLE) "
+         f"WHEN json_type({s}) = 'VARCHAR' AND regexp_full_match({s} ->> '$', "
+         f"'\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
+         f"THEN TRY_CAST(trim({s} ->> '$') AS DOUBLE) END")
+    return f"CASE WHEN isfinite({d}) THEN {d} END"
+
+
+def _bool(s: str) -> str:
+    return (f"CASE WHEN {s} IS NULL OR json_type({s}) = 'NULL' THEN NULL "
+            f"WHEN json_type({s}) = 'BOOLEAN' THEN CAST(CAST({s} AS VARCHAR) AS BOOLEAN) "
+            f"WHEN json_type({s}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(CAST({s} AS VARCHAR) AS DOUBLE) <> 0 "
+            f"WHEN json_type({s}) = 'VARCHAR' THEN ({s} ->> '$') <> '' ELSE true END")
+
+
+_SLOT_SQL = [(0, "icao24", _str), (1, "callsign", _str), (2, "origin_country", _str),
+             (3, "time_position", _long), (4, "last_contact", _long), (5, "longitude", _double),
+             (6, "latitude", _double), (7, "baro_altitude", _double), (8, "on_ground", _bool),
+             (9, "velocity", _double), (10, "true_track", _double), (11, "vertical_rate", _double),
+             (14, "squawk", _str)]
+_DECODED_COLS = ", ".join(name for _, name, _ in _SLOT_SQL)
+
+_DOCS = """
+v AS (SELECT file_name, landed_at, CAST(body AS JSON) AS j FROM snapshot_docs WHERE json_valid(body)),
+p AS (SELECT file_name, landed_at,
+             CASE WHEN json_type(j -> '$.time') IN ('BIGINT', 'UBIGINT') THEN CAST(j ->> '$.time' AS BIGINT) END
+               AS batch_time,
+             CASE WHEN json_type(j -> '$.states') = 'ARRAY' THEN j -> '$.states' END AS states
+      FROM v),
+ok AS (SELECT * FROM p WHERE batch_time IS NOT NULL),
+e AS (SELECT file_name, landed_at, batch_time, CAST(i AS INTEGER) AS pos, states -> i AS st
+      FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(states), 0) AS BIGINT))) AS i FROM ok)),
+dec AS (SELECT file_name, landed_at, batch_time, pos, coalesce(json_type(st) = 'ARRAY', false) AS is_state,
+               """ + ", ".join(f"{fn(f'(st -> {slot})')} AS {name}" for slot, name, fn in _SLOT_SQL) + """
+        FROM e)
+"""
+
+STATE_DECODE = f"""
+WITH {_DOCS}
+SELECT file_name, pos, batch_time, {_DECODED_COLS} FROM dec WHERE is_state
+"""
+
+POSITION_FILTER = f"""
+WITH {_DOCS}
+SELECT file_name, pos, batch_time, {_DECODED_COLS} FROM dec
+WHERE is_state AND latitude IS NOT NULL AND longitude IS NOT NULL
+"""
+
+_WINNERS = f"""
+w AS (SELECT * FROM dec WHERE is_state AND icao24 IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY icao24, batch_time ORDER BY landed_at, file_name, pos) = 1)
+"""
+
+FIRST_PER_KEY = f"""
+WITH {_DOCS}, {_WINNERS}
+SELECT file_name, pos, batch_time, {_DECODED_COLS} FROM w
+"""
+
+_POSITION_COLS = ("batch_time, icao24, callsign, origin_country, time_position, last_contact, longitude, latitude, "
+                  "baro_altitude, on_ground, velocity, true_track, vertical_rate, squawk")
+
+SNAPSHOT_LOAD = f"""
+WITH {_DOCS}, {_WINNERS}
+SELECT {_POSITION_COLS} FROM w
+WHERE NOT EXISTS (SELECT 1 FROM state_vectors s WHERE s.icao24 = w.icao24 AND s.batch_time = w.batch_time)
+"""
+
+HISTORY_APPEND = f"""
+SELECT {_POSITION_COLS} FROM state_vectors
+UNION ALL
+({SNAPSHOT_LOAD})
+"""
+STREAM_INGEST = HISTORY_APPEND
+
+DECODE_QUARANTINE = f"""
+WITH {_DOCS}
+SELECT file_name, CAST(NULL AS INTEGER) AS pos, 'invalid_json' AS reason FROM snapshot_docs WHERE NOT json_valid(body)
+UNION ALL
+SELECT file_name, CAST(NULL AS INTEGER), 'missing_time' FROM p WHERE batch_time IS NULL
+UNION ALL
+SELECT file_name, pos, CASE WHEN NOT is_state THEN 'null_state' ELSE 'missing_icao24' END FROM dec
+WHERE NOT is_state OR icao24 IS NULL
+"""
+
+LANDING_INVENTORY = f"""
+WITH {_DOCS},
+u AS (SELECT file_name, count(*) FILTER (WHERE is_state AND icao24 IS NOT NULL AND latitude IS NOT NULL
+                                          AND longitude IS NOT NULL) AS usable,
+             count(DISTINCT icao24) FILTER (WHERE is_state AND icao24 IS NOT NULL AND latitude IS NOT NULL
+                                             AND longitude IS NOT NULL) AS keys
+      FROM dec GROUP BY file_name)
+SELECT d.file_name, d.landed_at,
+       CASE WHEN NOT json_valid(d.body) THEN 'invalid_json' WHEN p.batch_time IS NULL THEN 'missing_time'
+            WHEN coalesce(json_array_length(p.states), 0) = 0 THEN 'no_states' ELSE 'ok' END AS status,
+       p.batch_time,
+       CAST(CASE WHEN coalesce(json_array_length(p.states), 0) > 0 AND p.batch_time IS NOT NULL
+                 THEN json_array_length(p.states) ELSE 0 END AS BIGINT) AS states,
+       CAST(coalesce(u.usable, 0) AS BIGINT) AS usable,
+       CAST(coalesce(u.usable - u.keys, 0) AS BIGINT) AS duplicate_keys
+FROM snapshot_docs d LEFT JOIN p USING (file_name) LEFT JOIN u USING (file_name)
+"""

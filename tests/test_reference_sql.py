@@ -63,6 +63,14 @@ CASES = {
     "latest_state_merge": (jobs.latest_state_merge, sql.LATEST_STATE_MERGE),
     "emergency_alert_stream": (jobs.emergency_alert_stream, sql.EMERGENCY_ALERT_STREAM),
     "stream_quality_alerts": (jobs.stream_quality_alerts, sql.STREAM_QUALITY_ALERTS),
+    "state_decode": (jobs.state_decode, sql.STATE_DECODE),
+    "position_filter": (jobs.position_filter, sql.POSITION_FILTER),
+    "first_per_key": (jobs.first_per_key, sql.FIRST_PER_KEY),
+    "snapshot_load": (jobs.snapshot_load, sql.SNAPSHOT_LOAD),
+    "history_append": (jobs.history_append, sql.HISTORY_APPEND),
+    "decode_quarantine": (jobs.decode_quarantine, sql.DECODE_QUARANTINE),
+    "landing_inventory": (jobs.landing_inventory, sql.LANDING_INVENTORY),
+    "stream_ingest": (jobs.stream_ingest, sql.STREAM_INGEST),
 }
 ORDERED = {"top_airlines", "busiest_hubs", "top_countries", "recent_batches"}
 FOLDERS = os.environ.get("CONTRAIL_TEST_FOLDERS", "sf0.001,odd").split(",")
