@@ -540,3 +540,32 @@ SELECT d.file_name, d.landed_at,
        CAST(coalesce(u.usable - u.keys, 0) AS BIGINT) AS duplicate_keys
 FROM snapshot_docs d LEFT JOIN p USING (file_name) LEFT JOIN u USING (file_name)
 """
+
+
+def _metrics_over(source: str) -> str:
+    """Activity metrics per snapshot over the rows of ``source`` (history columns)."""
+    staged = STAGED.replace("FROM state_vectors", f"FROM ({source})")
+    return METRICS_BACKFILL.replace(f"FROM ({STAGED})", f"FROM ({staged})")
+
+
+STREAM_ACTIVITY_METRICS = f"""
+WITH {_DOCS}
+SELECT * FROM ({_metrics_over(HISTORY_APPEND)})
+WHERE batch_time IN (SELECT batch_time FROM dec WHERE is_state AND icao24 IS NOT NULL
+                     AND latitude IS NOT NULL AND longitude IS NOT NULL)
+"""
+
+ELT_CYCLE = f"""
+WITH {_DOCS},
+h AS ({HISTORY_APPEND}),
+newest AS (SELECT max(batch_time) AS bt FROM h)
+SELECT CAST((SELECT count(*) FROM snapshot_docs) AS BIGINT) AS docs_read,
+       CAST((SELECT count(*) FROM snapshot_docs WHERE NOT json_valid(body))
+            + (SELECT count(*) FROM p WHERE batch_time IS NULL) AS BIGINT) AS docs_rejected,
+       CAST((SELECT count(*) FROM dec) AS BIGINT) AS states_seen,
+       CAST((SELECT count(*) FROM dec WHERE is_state AND icao24 IS NOT NULL AND latitude IS NOT NULL
+                                        AND longitude IS NOT NULL) AS BIGINT) AS rows_offered,
+       CAST((SELECT count(*) FROM ({SNAPSHOT_LOAD})) AS BIGINT) AS rows_inserted,
+       (SELECT bt FROM newest) AS newest_batch_time,
+       CAST((SELECT count(*) FROM h WHERE batch_time = (SELECT bt FROM newest)) AS BIGINT) AS current_aircraft
+"""

@@ -71,6 +71,8 @@ CASES = {
     "decode_quarantine": (jobs.decode_quarantine, sql.DECODE_QUARANTINE),
     "landing_inventory": (jobs.landing_inventory, sql.LANDING_INVENTORY),
     "stream_ingest": (jobs.stream_ingest, sql.STREAM_INGEST),
+    "stream_activity_metrics": (jobs.stream_activity_metrics, sql.STREAM_ACTIVITY_METRICS),
+    "elt_cycle": (jobs.elt_cycle, sql.ELT_CYCLE),
 }
 ORDERED = {"top_airlines", "busiest_hubs", "top_countries", "recent_batches"}
 FOLDERS = os.environ.get("CONTRAIL_TEST_FOLDERS", "sf0.001,odd").split(",")
