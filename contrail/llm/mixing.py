@@ -23,6 +23,8 @@ SHARDS = 8
 BLOCK_WORDS = 50_000
 # Blocks per source at least, so that small sources can be dealt out too.
 MIN_BLOCKS = 64
+# Documents per source that may fill the last gap.
+FILLERS = 500
 SEED = 29
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -114,20 +116,23 @@ def split_quotas(quotas: DataFrame, shards: int = SHARDS) -> DataFrame:
     return dealt.select("source", "shard", first.alias("first"), "blocks").where("blocks > 0")
 
 
-def _trimmed(taken: DataFrame, shards: int) -> DataFrame:
-    """Add or drop one copy per source: that of the document whose size comes closest to what its target still lacks."""
-    many = F.size("turns")
-    lacks = taken.groupBy("source").agg((F.first("target") - F.sum(F.col("size") * many)).alias("lacks"))
-    lacks = stored(lacks, "lacking")
-    able = F.when(F.col("lacks") > 0, many < MAX_REPEATS).otherwise(many > 0)
-    error = F.abs(F.abs("lacks") - F.col("size"))
-    best = taken.join(lacks, "source").where(able & (error < F.abs("lacks")))
-    best = best.groupBy("source").agg(F.min(F.struct(error.alias("error"), F.xxhash64("row").alias("tie"), "row")).alias("best"))
-    best = stored(best.join(lacks, "source").select("source", "best.row", "lacks"), "last-copies")
+def _filled(taken: DataFrame, shards: int) -> DataFrame:
+    """Add single copies until no document fits into what a source's target still lacks.
+
+    About ``FILLERS`` documents per source are tried, the longest first.
+    """
+    lacks = taken.groupBy("source").agg((F.first("target") - F.sum(F.col("size") * F.size("turns"))).alias("lacks"), F.count("*").alias("n"))
+    tried = taken.join(stored(lacks, "lacking"), "source").where((F.col("size") > 0) & (F.col("size") <= F.col("lacks")))
+    tried = tried.where((F.size("turns") < MAX_REPEATS) & (_uniform(F.lit("filler"), F.col("row")) * F.col("n") < FILLERS))
+    document = F.struct("size", F.xxhash64("row").alias("tie"), "row")
+    tried = tried.groupBy("source").agg(F.first("lacks").alias("lacks"), F.sort_array(F.collect_set(document), asc=False).alias("documents"))
+    begin = F.struct(F.col("lacks").alias("lacks"), F.slice(F.col("documents.row"), 1, 0).alias("rows"))
+    chosen = F.aggregate("documents", begin, lambda s, x: F.when(x["size"] <= s.lacks, F.struct(
+        (s.lacks - x["size"]).alias("lacks"), F.concat(s.rows, F.array(x.row)).alias("rows"))).otherwise(s))
+    chosen = stored(tried.select("source", F.explode(chosen.rows).alias("row"), F.lit(True).alias("more")), "fillers")
     extra = F.struct(F.lit(-1).cast("bigint").alias("turn"), F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard"))
-    turns = F.when(F.col("lacks") > 0, F.concat("turns", F.array(extra))).when(
-        F.col("lacks") < 0, F.slice("turns", 1, F.greatest(many - 1, F.lit(0)))).otherwise(F.col("turns"))
-    return taken.join(best, ["source", "row"], "left").withColumn("turns", turns)
+    turns = F.when(F.col("more"), F.concat("turns", F.array(extra))).otherwise(F.col("turns"))
+    return taken.join(chosen, ["source", "row"], "left").withColumn("turns", turns)
 
 
 def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
@@ -136,9 +141,9 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
 
     A document's size is its number of words (null: none). Sources get the sizes that
     ``source_targets`` states. Whole documents are taken, up to three times each; where a
-    target ends inside a block, documents of that block are taken while they fit better
-    than they overshoot, and one copy more or less then brings the source as near to its
-    target as a whole document can.
+    target ends inside a block, documents of that block are taken while they fit, and a
+    few others then fill the rest, so a source stays below its target by less than a
+    short document.
     Documents without words take part in every round that the mix makes through their
     block. Rows that repeat id and text share a block and are taken alike unless the
     target ends between them.
@@ -180,11 +185,11 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     earlier = Window.partitionBy("source", "block").orderBy(F.xxhash64("row"), "row").rowsBetween(Window.unboundedPreceding, -1)
     taken = placed.join(plan, ["source", "block"])
     taken = taken.withColumn("start", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
-    fits = (F.col("room") >= F.col("words")) | (F.col("start") + F.col("size") / 2 <= F.col("room"))
+    fits = (F.col("room") >= F.col("words")) | (F.col("start") + F.col("size") <= F.col("room"))
     turns = F.coalesce("turns", F.array().cast("array<struct<turn: bigint, shard: int>>"))
     turns = F.when(fits | (F.size(turns) == 0), turns).otherwise(F.slice(turns, 1, F.greatest(F.size(turns) - 1, F.lit(0))))
     taken = taken.select("row", "doc_id", "source", "size", "source_size", "target", turns.alias("turns"))
-    taken = _trimmed(stored(taken, "taken"), shards)
+    taken = _filled(stored(taken, "taken"), shards)
     copies = F.transform("turns", lambda t: F.struct(t.shard.alias("shard"), F.xxhash64(F.lit(SEED), t.turn, "row").alias("position")))
     return taken.select("row", "doc_id", "size", "source_size", "target",
                         (F.col("size") * F.size("turns")).alias("taken"), copies.alias("copies"))

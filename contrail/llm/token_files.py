@@ -37,7 +37,7 @@ from contrail.session import scratch_path
 SPREAD = 2
 MAX_TABLES = 40
 # Pieces of text whose ids a task remembers.
-CACHE_PIECES = 400_000
+CACHE_PIECES = 800_000
 _LEVEL_SEED = np.uint64(0xA0761D6478BD642F)
 
 
@@ -105,6 +105,9 @@ class Encoder:
 
     _CUT = re.compile(" (?=[!-~¡-ɏ])")
     _UNSAFE = re.compile(" [^!-~¡-ɏ]")
+    # Marks after a letter are a piece of their own, so ids of the word without them serve too.
+    _MARKED = re.compile(r"(.*[A-Za-zÀ-ÖØ-öø-ɏ])([!-&(-/:-@]+)", re.DOTALL)
+    _JOINED = 2000
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -112,21 +115,46 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        vocabulary = self.tokenizer.get_vocab()
+        self.width = 2 if max(vocabulary.values()) < 1 << 16 else 4
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self.known: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         kind = f"<u{self.width}"
         return [np.array(x.ids, kind).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Remember the ids of pieces after a space, encoded many at a time and told apart by their first tokens."""
+        alone = [x for x in pieces if " " in x]
+        self.known.update(zip(alone, self._ids([" " + x for x in alone])))
+        plain = [x for x in pieces if " " not in x]
+        for at in range(0, len(plain), self._JOINED):
+            part = plain[at : at + self._JOINED]
+            data = self._ids([" " + " ".join(part)])[0]
+            cuts = (np.flatnonzero(self.after_space[np.frombuffer(data, f"<u{self.width}")]) * self.width).tolist()
+            if len(cuts) == len(part):
+                self.known.update((x, data[i:j]) for x, i, j in zip(part, cuts, [*cuts[1:], len(data)]))
+            else:
+                self.known.update(zip(part, self._ids([" " + x for x in part])))
+
+    def _all(self, needed: set[str]) -> dict[str, bytes]:
+        """Ids of all needed pieces; those of words without marks are remembered for later texts."""
+        marked = {x: m.groups() for x in needed if (m := self._MARKED.fullmatch(x))}
+        plain = needed.difference(marked).union(stem for stem, _ in marked.values())
+        if len(self.known) > CACHE_PIECES:
+            self.known, self.marks = {}, {}
+        marks = list({tail for _, tail in marked.values()}.difference(self.marks))
+        self.marks.update(zip(marks, self._ids(marks)))
+        self._learn(list(plain.difference(self.known)))
+        known, marks = self.known, self.marks
+        return {x: known[x] for x in needed.difference(marked)} | {x: known[a] + marks[b] for x, (a, b) in marked.items()}
+
     def encode(self, texts: list[str]) -> list[bytes]:
         pieces = [self._CUT.split(x) if self._UNSAFE.search(x) or x.endswith(" ") else x.split(" ") for x in texts]
-        new = list(set().union(*(x[1:] for x in pieces)).difference(self.known))
-        if len(self.known) + len(new) > CACHE_PIECES:
-            self.known = {}
-            new = list(set().union(*(x[1:] for x in pieces)))
-        self.known.update(zip(new, self._ids([" " + x for x in new])))
-        get = self.known.__getitem__
+        get = self._all(set().union(*(x[1:] for x in pieces))).__getitem__
         return [first + b"".join(map(get, x[1:])) for first, x in zip(self._ids([x[0] for x in pieces]), pieces)]
 
 
