@@ -105,7 +105,8 @@ def assign_shards(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     """Shard and slot of every row of ``docs``: shards differ by one row at most, equal texts stay together.
 
     Rows with the same text are linked; null and empty texts have no links. A group of
-    copies is cut only where it exceeds what a shard may hold. Slots number the rows of
+    copies is cut where it exceeds what a shard may hold, and other groups may be where
+    hardly any row is without links. Slots number the rows of
     a shard from 0 without gaps. Repeated rows get slots of their own.
     Returns ``row`` (see ``row_key``), ``doc_id``, ``size`` (bytes of the text plus 1),
     ``text_crc32`` (of the UTF-8 bytes; 0 for a null text), ``shard``, ``slot``.

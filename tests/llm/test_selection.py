@@ -175,13 +175,17 @@ def _check_shards(found, shards):
 
 
 def test_shards_of_odd_rows(make_docs):
-    copies = [(i, "a copy") for i in range(400)]
-    pairs = [(i, f"pair {i // 2}") for i in range(400, 800)]
+    copies = [(i, "a copy") for i in range(270)]
+    pairs = [(i, f"pair {i // 2}") for i in range(400, 500)] + [(i, f"single {i}") for i in range(500, 930)]
     odd = [(None, None), (1, None), (2, ""), (3, "z" * 5000), (3, "z" * 5000)]
     found = sharding.assign_shards(make_docs(copies + pairs + odd)).collect()
     _check_shards(found, 8)
     held = Counter(x.shard for x in found if x.size == 7)
-    assert len(held) <= 6
+    assert len(held) <= 4
+    texts = defaultdict(set)
+    for x in found:
+        texts[x.text_crc32].add(x.shard)
+    assert sum(len(x) > 1 for x in texts.values()) <= 2
     assert sharding.assign_shards(make_docs([])).count() == 0
     _check_shards(sharding.assign_shards(make_docs(odd)).collect(), 8)
 
