@@ -10,8 +10,8 @@ FPM_PER_MPS = 196.85
 
 
 def round_whole(c: Column) -> Column:
-    """Round a double half away from zero to a whole number (bigint)."""
-    return F.round(c, 0).cast("long")
+    """Round a double half away from zero to a whole number (bigint); null beyond its range."""
+    return F.round(c, 0).try_cast("long")
 
 
 def altitude_ft(baro_altitude: Column) -> Column:
@@ -36,7 +36,7 @@ def pct_tenths(k: Column, n: Column) -> Column:
 def round_half_even_whole(c: Column) -> Column:
     """Round to six decimals first (so interpolation noise cannot decide a tie),
     then half to even to a whole number."""
-    return F.bround(F.round(c, 6), 0).cast("long")
+    return F.bround(F.round(c, 6), 0).try_cast("long")
 
 
 def epoch_to_ts(c: Column) -> Column:

@@ -185,8 +185,9 @@ def landing_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- warehouse jobs ----------------------------------------------------------------
-# Each run works in a new warehouse folder below the session's checkpoint folder,
-# with the folder's ``state_vectors`` attached read-only as the existing history.
+# The folder's ``state_vectors`` is attached read-only as the existing history. ``root``
+# names a lasting warehouse that later runs go on with; without it, a run works in a new
+# one below the session's checkpoint folder.
 
 def open_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> tuple[Tables, Warehouse]:
     t = Tables(spark, folder)
@@ -237,14 +238,14 @@ def schema_evolve(spark: SparkSession, folder: str) -> DataFrame:
     return wh.history().select(*HISTORY_NAMES)
 
 
-def history_append(spark: SparkSession, folder: str) -> DataFrame:
-    t, wh = open_warehouse(spark, folder)
+def history_append(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    t, wh = open_warehouse(spark, folder, root)
     wh.load_snapshots(t.snapshot_docs())
     return _without_stamp(wh.history())
 
 
-def snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
-    t, wh = open_warehouse(spark, folder)
+def snapshot_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    t, wh = open_warehouse(spark, folder, root)
     return _without_stamp(wh.load_snapshots(t.snapshot_docs()))
 
 
@@ -266,8 +267,8 @@ def marts_transform(spark: SparkSession, folder: str) -> DataFrame:
     return current
 
 
-def elt_cycle(spark: SparkSession, folder: str) -> DataFrame:
-    t, wh = open_warehouse(spark, folder)
+def elt_cycle(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    t, wh = open_warehouse(spark, folder, root)
     report = wh.cycle(t.snapshot_docs())
     return spark.createDataFrame([report], ELT_REPORT)
 
@@ -376,8 +377,8 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    t, wh = open_warehouse(spark, folder)
+def stream_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    t, wh = open_warehouse(spark, folder, root)
     _run(streams.start_ingest(spark, t.path("snapshot_docs"), wh, scratch_path(spark, "stream-ckpt")))
     return _without_stamp(wh.history())
 

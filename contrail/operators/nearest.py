@@ -33,7 +33,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.geo import EARTH_RADIUS_KM
-from contrail.operators.sizing import spread
 from contrail.session import materialize
 
 # Candidates expected per 2x2x2 block at the finest level.
@@ -149,7 +148,7 @@ def nearest_join(points: DataFrame, candidates: DataFrame, *, lat: str = "latitu
     # One row per distinct point with its multiplicity: identical rows (however many)
     # collapse before the shuffle. Every level then joins and aggregates on the same
     # point columns, so the grouping's partitioning carries through all levels.
-    grouped = spread(points).groupBy(*cols).agg(F.count(F.lit(1)).alias("_mult"))
+    grouped = points.groupBy(*cols).agg(F.count(F.lit(1)).alias("_mult"))
     df = _located(grouped, lat, lon).withColumn("_best", F.lit(None).cast("long")).withColumn(
         "_done", F.lit(False))
     keys = cols + ["_mult", "_best", "_done"]

@@ -16,18 +16,3 @@ def broadcast_if_small(df: DataFrame, limit_rows: int = BROADCAST_ROWS) -> DataF
     is planned as a shuffle join, with adaptive execution splitting skewed keys.
     """
     return F.broadcast(df) if df.limit(limit_rows + 1).count() <= limit_rows else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a thin input over the cores before CPU-heavy per-row work.
-
-    When the scan reads fewer files than the session has cores (a small table in
-    one file reads as one split), the rows are dealt round-robin into as many
-    partitions as cores. Inputs read from many files are left as they are, so at
-    scale no extra shuffle is added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if files and len(files) < cores:
-        return df.repartition(cores)
-    return df

@@ -233,7 +233,8 @@ class Warehouse:
         new = materialize(new, "history-new")
         if not new.isEmpty():
             day = F.floor(F.col("batch_time") / F.lit(DAY)).cast("long")
-            (new.withColumn("batch_day", day).repartition("batch_day").sortWithinPartitions("batch_time")
+            # Rebalancing keeps a day in few files, but splits a large one over several tasks.
+            (new.withColumn("batch_day", day).hint("rebalance", "batch_day").sortWithinPartitions("batch_day", "batch_time")
              .write.mode("append").partitionBy("batch_day").parquet(self.path("state_vectors")))
         return new
 

@@ -1,11 +1,11 @@
 """Decoding landed feed documents into typed position rows.
 
 A landed document is one JSON object ``{"time": <epoch s>, "states": [[...], ...]}``
-whose states are positional, mixed-type arrays. Documents are parsed once into
-Spark's VARIANT type; every slot is read with ``get`` (null when out of range) and
-converted by the type of the value it actually holds, so short arrays, numbers
-written as strings, padded strings and junk never raise. All of it is built-in
-expressions: no Python runs per row.
+whose states are positional, mixed-type arrays. Each state becomes a VARIANT of its
+own, so a document may be far larger than one VARIANT can hold; every slot is read with
+``get`` (null when out of range) and converted by the type of the value it actually
+holds, so short arrays, numbers written as strings, padded strings and junk never
+raise. All of it is built-in expressions: no Python runs per row.
 
 Slots: 0 icao24, 1 callsign, 2 origin_country, 3 time_position, 4 last_contact,
 5 longitude, 6 latitude, 7 baro_altitude, 8 on_ground, 9 velocity, 10 true_track,
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from contrail.functions.text import strip_to_null
 from contrail.operators.dedup import first_per_key as _first_per_key
-from contrail.operators.sizing import spread
 from contrail.schemas import DECODED_NAMES
 
 # (slot, column, kind) of the decoded fields, in output order.
@@ -34,6 +33,8 @@ SLOT_OF = {name: slot for slot, name, _ in SLOTS}
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _FLOAT_TYPES = ["DOUBLE", "FLOAT"]
+# Whole numbers of up to 18 digits are integers unless they were written with a fraction.
+_WHOLE_FRACTION = r"^DECIMAL\((\d|1[0-8]),0\)$"
 _DIGITS = r"^\s*[+-]?[0-9]+\s*$"
 _NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
@@ -55,8 +56,14 @@ def _present(v: Column) -> Column:
 
 
 def decode_string(v: Column) -> Column:
-    """Value as text (numbers as written), trimmed of any white space; blank is null."""
-    return F.when(_present(v), strip_to_null(F.try_variant_get(v, "$", "string")))
+    """Value as text (numbers as written), trimmed of any white space; blank is null.
+
+    VARIANT drops a fraction of zero: 7700.0 is a decimal without fraction digits, while
+    7700 is an integer. The fraction is put back.
+    """
+    text = F.try_variant_get(v, "$", "string")
+    text = F.when(_vtype(v).rlike(_WHOLE_FRACTION), F.concat(text, F.lit(".0"))).otherwise(text)
+    return F.when(_present(v), strip_to_null(text))
 
 
 def decode_long(v: Column) -> Column:
@@ -65,8 +72,7 @@ def decode_long(v: Column) -> Column:
     s = F.try_variant_get(v, "$", "string")
     return (F.when(~_present(v), F.lit(None).cast("long"))
             .when(t.isin(_INTEGER_TYPES), F.try_variant_get(v, "$", "bigint"))
-            .when(_is_decimal(t), F.try_variant_get(v, "$", "decimal(38,9)").try_cast("long"))
-            .when(t.isin(_FLOAT_TYPES), F.try_variant_get(v, "$", "double").try_cast("long"))
+            .when(t.isin(_FLOAT_TYPES) | _is_decimal(t), F.try_variant_get(v, "$", "double").try_cast("long"))
             .when((t == "STRING") & s.rlike(_DIGITS), F.trim(s).try_cast("long")))
 
 
@@ -108,22 +114,30 @@ def decoded_columns(state_array: Column) -> list[Column]:
     return [decode_slot(state_array, name).alias(name) for _, name, _ in SLOTS]
 
 
+# Parsed documents stand between brackets, followed by an empty one. If text follows a
+# document, the brackets no longer hold exactly these two.
+_PARSED = "array<struct<time: variant, states: array<variant>>>"
+
+
 def parse_documents(docs: DataFrame) -> DataFrame:
     """One row per landed document with its parse status, snapshot time and states.
 
-    status is ``invalid_json``, ``missing_time`` (absent, null or not an integer),
-    ``no_states`` (null, absent or empty) or ``ok``.
+    status is ``invalid_json``, ``missing_time`` (absent, null or not an integer that a long
+    can hold), ``no_states`` (null, absent, empty or not an array) or ``ok``. The last of
+    repeated keys counts.
     """
-    v = F.try_parse_json(F.col("body"))
-    parsed = spread(docs).select("file_name", "landed_at", v.alias("_doc"))
-    time_v = F.try_variant_get(F.col("_doc"), "$.time", "variant")
-    tt = _vtype(time_v)
-    integral = _present(time_v) & (tt.isin(_INTEGER_TYPES) | tt.rlike(r"^DECIMAL\(\d+,0\)$"))
-    states = F.try_variant_get(F.col("_doc"), "$.states", "array<variant>")
-    status = (F.when(F.col("_doc").isNull(), F.lit("invalid_json"))
-              .when(~integral, F.lit("missing_time"))
-              .when(F.coalesce(F.size(states), F.lit(0)) <= 0, F.lit("no_states"))
-              .otherwise(F.lit("ok")))
+    closed = F.concat(F.lit("["), F.col("body"), F.lit(",{}]"))
+    other_json = F.size(F.try_variant_get(F.try_parse_json(closed), "$", "array<variant>")) == 2
+    parsed = docs.select("file_name", "landed_at", "body", F.from_json(closed, _PARSED).alias("_docs"))
+    time_v, states = F.get("_docs", F.lit(0)).time, F.get("_docs", F.lit(0)).states
+    alone = F.size("_docs") == 2
+    integral = alone & _present(time_v) & _vtype(time_v).isin(_INTEGER_TYPES)
+    integral = F.coalesce(integral, F.lit(False))
+    status = (F.when(integral & (F.size(states) > 0), F.lit("ok"))
+              .when(integral, F.lit("no_states"))
+              .when(alone, F.lit("missing_time"))
+              .when(F.col("_docs").isNull() & other_json, F.lit("missing_time"))
+              .otherwise(F.lit("invalid_json")))
     return parsed.select(
         "file_name", "landed_at", status.alias("status"),
         F.when(integral, F.try_variant_get(time_v, "$", "bigint")).alias("batch_time"),
