@@ -17,6 +17,8 @@ from contrail.llm.tables import row_key, stored
 
 SHARDS = 8
 MAX_ROUNDS = 12
+# Share of its quota that a shard must have free to attract documents; else the next best one does.
+LEAST_ROOM = 0.1
 # Documents are ranked in parts of about this many.
 PART_ROWS = 50_000
 SEED = 41
@@ -32,7 +34,7 @@ def _moves(cells: DataFrame, quota: int, shards: int, exchange: bool) -> DataFra
     sizes = every.join(cells.groupBy("shard").agg(F.sum("n").alias("size")), "shard", "left")
     room = sizes.select("shard", (F.lit(quota) - F.coalesce("size", F.lit(0))).alias("room"))
     if not exchange:
-        room = room.where("room > 0")
+        room = room.where(F.col("room") > quota * LEAST_ROOM)
 
     # Equal counts are ordered by a hash, so that all members of a link agree on one shard.
     pull = F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard")
@@ -51,12 +53,13 @@ def _moves(cells: DataFrame, quota: int, shards: int, exchange: bool) -> DataFra
 
 
 def propagate(linked: DataFrame, quota: int, shards: int) -> DataFrame:
-    """Move linked documents (id, hash, link, shard) towards their links until two rounds in a row join no more of them."""
-    cells, counts = None, []
+    """Move linked documents (id, hash, link, shard) towards their links until two rounds in a row hardly join more of them."""
+    joined = []
     for turn in range(MAX_ROUNDS + 1):
         cells = stored(linked.groupBy("link", "shard").agg(F.count("*").alias("n")), "link-counts")
-        counts.append(cells.count())
-        if turn == MAX_ROUNDS or turn > 1 and counts[-1] == counts[-2] == counts[-3]:
+        # Links within shards: pairs of linked documents that are in the same one.
+        joined.append(cells.agg(F.sum(F.col("n").cast("double") * F.col("n"))).first()[0] or 0.0)
+        if turn == MAX_ROUNDS or turn > 1 and joined[-1] <= joined[-3] * 1.0001:
             return linked
         moves = stored(_moves(cells, quota, shards, exchange=turn % 2 == 1), "moves")
         goes = F.coalesce(_chance(F.lit(turn), F.col("hash")) < F.col("share"), F.lit(False))

@@ -44,9 +44,8 @@ def test_contamination_of_tables(spark, folder, rows):
 
 def test_repeats_of_odd_rows(make_docs):
     found = repeats.remove_repeats(make_docs(ODD)).collect()
-    expected = [x[:3] for x in brute.repeated_passages(ODD)]
-    assert _sorted((x.doc_id, x.n_words, x.n_removed) for x in found) == _sorted(expected)
-    assert {x.doc_id: x.kept_text for x in found}[6] == "before after"
+    expected = brute.repeated_passages(ODD)
+    assert _sorted((x.doc_id, x.n_words, x.n_removed, brute.sha256(x.kept_text)) for x in found) == _sorted(expected)
 
 
 @pytest.mark.parametrize("window", [2, 3, 7])
