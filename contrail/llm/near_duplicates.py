@@ -25,6 +25,8 @@ SIMILARITY = 0.8
 # At a similarity of 0.8 all bands miss a pair with a probability of 3 in 100,000.
 BANDS, BAND_ROWS = 20, 4
 _COORDINATES = BANDS * BAND_ROWS
+# Texts of a band that the others are compared with in the first turn; each turn has twice as many.
+FIRST_LEADERS = 4
 # Darts thrown at first per text; they leave a coordinate empty with a probability of 1 in 1600.
 _DARTS = _COORDINATES * (np.log(_COORDINATES) + 3)
 _EMPTY = np.uint64(2**64 - 1)
@@ -122,12 +124,48 @@ def _similarity(one: Column, other: Column) -> Column:
     return similarity(one, other)
 
 
-def _leaders(members: DataFrame) -> DataFrame:
-    """Pairs of each band member and the members of its band with the lowest and highest node."""
-    ends = members.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    ends = stored(ends.where("first != last"), "bands").select("band", F.explode(F.array("first", "last")).alias("leader"))
-    pairs = members.join(ends, "band").where("node != leader")
-    return pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+def _leaders(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of the members (node, band, weight, class) of each band and some leaders of other classes in it.
+
+    Members are dealt into groups by hash, twice as many in each turn, and each group has a
+    leader. At first it is the one with the most weight, then a random one.
+    """
+    group = F.pmod(F.xxhash64(F.lit(turn), "node"), F.lit(FIRST_LEADERS << turn)).alias("group")
+    order = F.col("weight") if turn == 0 else F.xxhash64("node", F.lit(turn))
+    leaders = members.groupBy("band", group).agg(F.max(F.struct(order.alias("order"), "node", "class")).alias("leader"))
+    pairs = members.join(leaders, "band").where(F.col("class") != F.col("leader.class"))
+    return pairs.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
+
+
+def _shared_bands(texts: DataFrame) -> DataFrame:
+    """Members (node, band) of all bands that several texts share, with the ``weight`` of the text: the sizes of its bands."""
+    members = texts.select("node", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(shared, "band"), "shared-bands")
+    weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
+    return stored(members.select("node", "band").join(weights, "node"), "band-members")
+
+
+def _links(members: DataFrame, texts: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) that hold the classes of alike texts (node, text) together, and the classes (node, class).
+
+    A text that many others resemble, say the original of their changed copies, shares bands
+    with more texts than they do with each other, so it leads first and gathers them. Turns
+    go on until one finds no link between different classes.
+    """
+    one, other = (texts.select(F.col("node").alias(node), F.col("text").alias(text)) for node, text in (("a", "one"), ("b", "other")))
+    found, classes, turn = None, None, 0
+    while True:
+        named = members.withColumn("class", F.col("node"))
+        if classes is not None:
+            named = members.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+        pairs = stored(_leaders(named, turn), "candidates").join(one, "a").join(other, "b")
+        links = stored(pairs.where(_similarity(F.col("one"), F.col("other")) >= similarity).select("a", "b"), "alike")
+        if classes is not None and links.isEmpty():
+            return found, classes
+        found = links if classes is None else found.union(links)
+        classes = connected(links if classes is None else links.union(classes.select("class", "node")))
+        turn += 1
 
 
 def connected(links: DataFrame, name: str = "links") -> DataFrame:
@@ -168,7 +206,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Texts are alike if the weighted Jaccard similarity of their five-word shingles is at
     least ``similarity``; classes are the connected components of such links. Equal texts
     are handled as one, so a passage copied a million times is compared once. In every
-    band, each text is compared with the first and the last one by hash, not with all.
+    band, texts are compared with a few leaders, in turns, until no more classes meet.
     Texts without words are in a class of their own.
     Returns ``row`` (see ``row_key``), ``doc_id``, ``class_id`` (the smallest doc_id of the
     class), ``n_links`` (other texts found alike) and ``kept``, true for one row per class:
@@ -181,17 +219,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     texts = signed.where("bands is not null").groupBy("node").agg(F.first("bands").alias("bands"), F.min("row").alias("row"))
     texts = stored(texts, "distinct-texts")
-    pairs = stored(_leaders(texts.select("node", F.explode("bands").alias("band"))), "candidates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    first = texts.join(wanted, "node").select("node", "row")
+    bands = _shared_bands(texts)
+    first = texts.join(bands.select("node").distinct(), "node").select("node", "row")
     whole = docs.select(row_key().alias("row"), "text").join(first, "row").dropDuplicates(["node"]).select("node", "text")
-    whole = stored(whole, "candidate-texts")
-    compared = pairs.join(whole.select(F.col("node").alias("a"), F.col("text").alias("one")), "a")
-    compared = compared.join(whole.select(F.col("node").alias("b"), F.col("text").alias("other")), "b")
-    links = stored(compared.where(_similarity(F.col("one"), F.col("other")) >= similarity).select("a", "b"), "alike")
+    links, classes = _links(bands, stored(whole, "candidate-texts"), similarity)
 
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    classes = connected(links)
     named = classes.union(classes.select("class", "class").distinct()).join(degree, "node", "left")
     lone = F.when(F.col("bands").isNotNull(), F.col("node"))
     members = signed.select("row", "doc_id", lone.alias("node")).join(named, "node", "left")

@@ -60,6 +60,23 @@ def test_near_duplicates_of_odd_rows(make_docs):
     assert near_duplicates.keep_one_per_class(make_docs([])).count() == 0
 
 
+def test_changed_copies_meet_through_their_original(make_docs):
+    """Copies with four changed words each resemble the original, but not each other."""
+    draw = random.Random(8)
+    original = _text(draw, 240).split()
+    texts = [" ".join(original)]
+    for i in range(60):
+        changed = list(original)
+        for at in draw.sample(range(5, 235), 4):
+            changed[at] = f"changed{i}"
+        texts.append(" ".join(changed))
+    others = [_text(draw, 240) for _ in range(20)]
+    assert sum(brute.similarity(texts[1], x) >= 0.8 for x in texts[2:]) < 5
+    expected = {i: 0 if brute.similarity(texts[0], x) >= 0.8 else i for i, x in enumerate(texts + others)}
+    found = near_duplicates.near_duplicates(make_docs(list(enumerate(texts + others)))).collect()
+    assert {x.doc_id: x.class_id for x in found} == expected
+
+
 def test_signatures_estimate_weighted_similarity():
     draw = np.random.default_rng(5)
     shared, own = draw.integers(0, 2**63, 600).astype(np.uint64), draw.integers(0, 2**63, 400).astype(np.uint64)
