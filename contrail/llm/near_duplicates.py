@@ -25,8 +25,8 @@ SIMILARITY = 0.8
 # At a similarity of 0.8 all bands miss a pair with a probability of 3 in 100,000.
 BANDS, BAND_ROWS = 20, 4
 _COORDINATES = BANDS * BAND_ROWS
-# Texts of a band that the others are compared with in the first turn; each turn has twice as many.
-FIRST_LEADERS = 4
+# Texts of a band that the others are compared with in each turn.
+LEADERS = 2
 # Darts thrown at first per text; they leave a coordinate empty with a probability of 1 in 1600.
 _DARTS = _COORDINATES * (np.log(_COORDINATES) + 3)
 _EMPTY = np.uint64(2**64 - 1)
@@ -127,10 +127,10 @@ def _similarity(one: Column, other: Column) -> Column:
 def _leaders(members: DataFrame, turn: int) -> DataFrame:
     """Pairs (a, b) of the members (node, band, weight, class) of each band and some leaders of other classes in it.
 
-    Members are dealt into groups by hash, twice as many in each turn, and each group has a
-    leader. At first it is the one with the most weight, then a random one.
+    Members are dealt into groups by hash, anew in each turn, and each group has a leader.
+    At first it is the one with the most weight, then a random one.
     """
-    group = F.pmod(F.xxhash64(F.lit(turn), "node"), F.lit(FIRST_LEADERS << turn)).alias("group")
+    group = F.pmod(F.xxhash64(F.lit(turn), "node"), F.lit(LEADERS)).alias("group")
     order = F.col("weight") if turn == 0 else F.xxhash64("node", F.lit(turn))
     leaders = members.groupBy("band", group).agg(F.max(F.struct(order.alias("order"), "node", "class")).alias("leader"))
     pairs = members.join(leaders, "band").where(F.col("class") != F.col("leader.class"))
