@@ -17,6 +17,14 @@ OTHER_AIRLINE = "Other / GA"
 # Default anomaly thresholds: steep descent and climb (ft/min), overspeed (kts), altitude (ft).
 DEFAULT_THRESHOLDS = {"descent_fpm": 2500, "climb_fpm": 3000, "speed_kts": 650, "altitude_ft": 50000}
 
+# Selectable thresholds of each anomaly rule: first, last and step.
+THRESHOLD_CHOICES = {
+    "Steep descent": (1000, 6000, 250),
+    "Steep climb": (1000, 6000, 250),
+    "Overspeed": (400, 800, 10),
+    "Extreme altitude": (40000, 60000, 1000),
+}
+
 
 def emergency_label(squawk: Column, labels: dict | None = None) -> Column:
     """The alert label of an emergency squawk, null for any other value."""

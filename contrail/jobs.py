@@ -76,7 +76,11 @@ def active_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_airlines(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.top_airlines(_current(Tables(spark, folder)))
+    """Needs no distances: a mart row exists for every aircraft once any airport has coordinates."""
+    t = Tables(spark, folder)
+    placed = t.airports().where("latitude is not null and longitude is not null").limit(1).select(F.lit(1).alias("_any"))
+    rows = marts.latest_snapshot(t.history()).select("callsign").join(F.broadcast(placed), F.lit(True), "left_semi")
+    return dashboard.top_airlines(marts.with_airline(rows, t.airlines()))
 
 
 def busiest_hubs(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,13 +91,13 @@ def top_countries(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.top_countries(marts.latest_snapshot(Tables(spark, folder).history()))
 
 
-def anomaly_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.anomaly_flags(_current(Tables(spark, folder)))
+def anomaly_flags(spark: SparkSession, folder: str, thresholds: dict | None = None) -> DataFrame:
+    return dashboard.anomaly_flags(_current(Tables(spark, folder)), thresholds)
 
 
-def anomaly_counts(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_counts(spark: SparkSession, folder: str, thresholds: dict | None = None) -> DataFrame:
     history = Tables(spark, folder).history()
-    return dashboard.anomaly_counts(marts.staging_normalize(marts.latest_snapshot(history)))
+    return dashboard.anomaly_counts(marts.staging_normalize(marts.latest_snapshot(history)), thresholds)
 
 
 def anomaly_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,6 +108,10 @@ def anomaly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.anomaly_trend(Tables(spark, folder).history())
 
 
+def anomaly_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.threshold_sweep(Tables(spark, folder).history())
+
+
 def traffic_density_grid(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.traffic_density_grid(Tables(spark, folder).history())
 
@@ -180,6 +188,11 @@ def decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.decode_quarantine(Tables(spark, folder).snapshot_docs())
 
 
+def delivery_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return snapshots.delivery_conflicts(t.snapshot_docs(), t.history())
+
+
 def landing_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.landing_inventory(Tables(spark, folder).snapshot_docs())
 
@@ -295,6 +308,15 @@ def altitude_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
     return history.altitude_gap_fill(Tables(spark, folder).history())
 
 
+def flight_segments_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return history.segments_by_airline(t.history(), t.airlines())
+
+
+def stale_positions(spark: SparkSession, folder: str, max_lag_s: int = 30) -> DataFrame:
+    return history.stale_positions(Tables(spark, folder).history(), max_lag_s)
+
+
 def snapshot_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return history.snapshot_gaps(Tables(spark, folder).history())
 

@@ -62,6 +62,33 @@ def anomaly_trend(history: DataFrame, thresholds: dict | None = None) -> DataFra
     return count_rules(staging_normalize(history), _named_rules(thresholds), group=["batch_time"])
 
 
+def threshold_sweep(history: DataFrame) -> DataFrame:
+    """Positions and aircraft that every selectable threshold of the anomaly rules would flag.
+
+    An aircraft counts up to its highest value, so history shrinks to its rows per (rule,
+    highest threshold reached, aircraft) before anything is counted over thresholds."""
+    staged = staging_normalize(history)
+    values = {"Steep descent": -F.col("vertical_rate_fpm"), "Steep climb": F.col("vertical_rate_fpm"),
+              "Overspeed": F.col("speed_kts"), "Extreme altitude": F.col("altitude_ft")}
+    reached = []
+    for rule, (first, last, step) in codes.THRESHOLD_CHOICES.items():
+        level = F.least(F.lit(last), values[rule] - F.pmod(values[rule] - first, F.lit(step))).cast("long")
+        reached.append(F.when(values[rule] >= first, F.struct(F.lit(rule).alias("rule"), level.alias("level"))))
+    rows = staged.select("icao24", F.explode(F.array_compact(F.array(*reached))).alias("r")).select("icao24", "r.*")
+    rows = rows.groupBy("rule", "icao24", "level").agg(F.count(F.lit(1)).alias("n"))
+    highest = rows.groupBy("rule", "icao24").agg(F.max("level").alias("level"))
+    counted = rows.groupBy("rule", "level").agg(F.sum("n").alias("positions"), F.lit(0).cast("long").alias("aircraft")).unionByName(
+        highest.groupBy("rule", "level").agg(F.lit(0).cast("long").alias("positions"), F.count(F.lit(1)).alias("aircraft")))
+    choices = staged.sparkSession.createDataFrame(
+        [(rule, t) for rule, (first, last, step) in codes.THRESHOLD_CHOICES.items() for t in range(first, last + 1, step)],
+        "rule string, threshold bigint")
+    met = F.broadcast(choices).alias("c").join(counted.alias("n"), (F.col("c.rule") == F.col("n.rule")) & (F.col("level") >= F.col("threshold")))
+    met = met.groupBy("c.rule", "threshold").agg(F.sum("positions").alias("positions"), F.sum("aircraft").alias("aircraft"))
+    zero = F.lit(0).cast("long")
+    return choices.join(met, ["rule", "threshold"], "left").select(
+        "rule", "threshold", F.coalesce("positions", zero).alias("positions"), F.coalesce("aircraft", zero).alias("aircraft"))
+
+
 def map_points(current: DataFrame, thresholds: dict | None = None) -> DataFrame:
     """The three map layers: all aircraft, alerting ones, and one point per rule broken."""
     base = current.select("icao24", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),

@@ -47,14 +47,20 @@ def _segmented(rows: DataFrame) -> DataFrame:
                 _track_break, prev_out="prev", run_out="seg", break_out="_break")
 
 
-def flight_segments(history: DataFrame) -> DataFrame:
-    """Continuous tracks split at gaps over fifteen minutes, with span and distance."""
+def flight_segments(history: DataFrame, exact_stops: bool = False) -> DataFrame:
+    """Continuous tracks split at gaps over fifteen minutes, with span and distance.
+
+    With ``exact_stops`` a step between equal positions is 0 km; the formula alone may
+    leave a few centimetres of rounding error there."""
     staged = history.select("icao24", "batch_time", "latitude", "longitude",
                             empty_to_null(F.col("callsign")).alias("callsign"),
                             units.altitude_ft(F.col("baro_altitude")).alias("altitude_ft"))
     d = drop_buckets(_segmented(staged))
     step = F.when(~F.col("_break"), great_circle_km(F.col("prev.latitude"), F.col("prev.longitude"),
                                                     F.col("latitude"), F.col("longitude")))
+    if exact_stops:
+        still = (F.col("prev.latitude") == F.col("latitude")) & (F.col("prev.longitude") == F.col("longitude"))
+        step = F.when(still, F.lit(0.0)).otherwise(step)
     return d.groupBy("icao24", "seg").agg(
         F.min("batch_time").alias("segment_start"), F.max("batch_time").alias("segment_end"),
         F.count(F.lit(1)).alias("rows"),
@@ -64,6 +70,30 @@ def flight_segments(history: DataFrame) -> DataFrame:
     ).drop("seg")
 
 
+def segments_by_airline(history: DataFrame, airlines: DataFrame) -> DataFrame:
+    """Tracks, hours and distance per airline and UTC day on which the track began."""
+    named = with_airline(flight_segments(history, exact_stops=True), airlines)
+    day = F.to_date(F.timestamp_seconds("segment_start")).alias("day")
+    return named.groupBy(day, F.coalesce("airline", F.lit(codes.OTHER_AIRLINE)).alias("airline")).agg(
+        F.count(F.lit(1)).alias("segments"),
+        (F.sum(F.col("segment_end") - F.col("segment_start")) / F.lit(3600.0)).alias("hours"),
+        F.sum("distance_km").alias("distance_km"))
+
+
+def stale_positions(history: DataFrame, max_lag_s: int = 30) -> DataFrame:
+    """Reports whose position lags the last contact or the snapshot by more than ``max_lag_s``
+    or has no time, with the aircraft's numbers of such reports and of all reports.
+
+    The counts are aggregated per aircraft and joined back, so no aircraft's rows meet in one task."""
+    rows = history.select("icao24", "batch_time", "time_position", "last_contact")
+    lag = F.when(F.col("time_position").isNotNull(),
+                 F.greatest(F.col("batch_time") - F.col("time_position"), F.col("last_contact") - F.col("time_position")))
+    stale = F.coalesce(lag > F.lit(max_lag_s), F.lit(True))
+    counts = rows.groupBy("icao24").agg(F.count_if(stale).alias("aircraft_stale_rows"), F.count(F.lit(1)).alias("aircraft_rows"))
+    return rows.where(stale).withColumn("lag_s", lag).join(counts, "icao24").select(
+        "icao24", "batch_time", "time_position", "last_contact", "lag_s", "aircraft_stale_rows", "aircraft_rows")
+
+
 def position_jumps(history: DataFrame, max_kmh: float = 2000.0) -> DataFrame:
     """Consecutive reports of one aircraft implying a ground speed above ``max_kmh``."""
     d = with_previous(history.select("icao24", "batch_time", "latitude", "longitude"), "icao24",

@@ -569,3 +569,46 @@ SELECT CAST((SELECT count(*) FROM snapshot_docs) AS BIGINT) AS docs_read,
        (SELECT bt FROM newest) AS newest_batch_time,
        CAST((SELECT count(*) FROM h WHERE batch_time = (SELECT bt FROM newest)) AS BIGINT) AS current_aircraft
 """
+
+_EXACT_SEGMENTS = FLIGHT_SEGMENTS.replace(
+    _STEP_KM, f"CASE WHEN latitude = plat AND longitude = plon THEN 0 ELSE {_STEP_KM} END")
+
+FLIGHT_SEGMENTS_BY_AIRLINE = f"""
+SELECT CAST(make_timestamp(g.segment_start * 1000000) AS DATE) AS day, coalesce(d.name, 'Other / GA') AS airline,
+       CAST(count(*) AS BIGINT) AS segments, CAST(sum(g.segment_end - g.segment_start) AS DOUBLE) / 3600 AS hours,
+       sum(g.distance_km) AS distance_km
+FROM ({_EXACT_SEGMENTS}) g LEFT JOIN {_AIRLINE_DIM} d ON d.icao = {_PREFIX.format(c='g.callsign')}
+GROUP BY ALL
+"""
+
+STALE_POSITIONS = """
+WITH r AS (SELECT icao24, batch_time, time_position, last_contact,
+                  CASE WHEN time_position IS NOT NULL
+                       THEN greatest(batch_time - time_position, last_contact - time_position) END AS lag_s
+           FROM state_vectors),
+c AS (SELECT *, CAST(count(*) FILTER (WHERE coalesce(lag_s > 30, true)) OVER (PARTITION BY icao24) AS BIGINT) AS aircraft_stale_rows,
+             CAST(count(*) OVER (PARTITION BY icao24) AS BIGINT) AS aircraft_rows FROM r)
+SELECT * FROM c WHERE coalesce(lag_s > 30, true)
+"""
+
+ANOMALY_THRESHOLD_SWEEP = "\nUNION ALL\n".join(
+    f"""SELECT '{rule}' AS rule, t.t AS threshold, CAST(count(s.icao24) AS BIGINT) AS positions,
+       CAST(count(DISTINCT s.icao24) AS BIGINT) AS aircraft
+FROM range({first}, {last} + 1, {step}) t(t) LEFT JOIN ({STAGED}) s ON {value} >= t.t GROUP BY t.t"""
+    for rule, value, first, last, step in (
+        ("Steep descent", "-vertical_rate_fpm", 1000, 6000, 250), ("Steep climb", "vertical_rate_fpm", 1000, 6000, 250),
+        ("Overspeed", "speed_kts", 400, 800, 10), ("Extreme altitude", "altitude_ft", 40000, 60000, 1000)))
+
+_VALUES = [c for c in _POSITION_COLS.split(", ") if c not in ("batch_time", "icao24")]
+
+DELIVERY_CONFLICTS = f"""
+WITH {_DOCS}, {_WINNERS},
+o AS (SELECT d.*, s.icao24 IS NOT NULL AS stored, {", ".join(f"CASE WHEN s.icao24 IS NOT NULL THEN s.{c} ELSE w.{c} END AS kept_{c}" for c in _VALUES)}
+      FROM dec d JOIN w ON w.icao24 = d.icao24 AND w.batch_time = d.batch_time
+      LEFT JOIN state_vectors s ON s.icao24 = d.icao24 AND s.batch_time = d.batch_time
+      WHERE d.is_state AND d.latitude IS NOT NULL AND d.longitude IS NOT NULL),
+c AS (SELECT file_name, pos, icao24, batch_time, stored,
+             list_filter([{", ".join(f"CASE WHEN {c} IS DISTINCT FROM kept_{c} THEN '{c}' END" for c in _VALUES)}], lambda x: x IS NOT NULL) AS changed
+      FROM o)
+SELECT * FROM c WHERE len(changed) > 0
+"""

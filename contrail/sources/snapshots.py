@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.text import strip_to_null
 from contrail.operators.dedup import first_per_key as _first_per_key
-from contrail.schemas import DECODED_NAMES
+from contrail.schemas import DECODED_NAMES, POSITION_NAMES
 
 # (slot, column, kind) of the decoded fields, in output order.
 SLOTS = [
@@ -226,6 +226,23 @@ def first_per_key(docs: DataFrame) -> DataFrame:
     return first_delivered(offered_rows(docs)).select(*DECODED_NAMES)
 
 
+def delivery_conflicts(docs: DataFrame, history: DataFrame) -> DataFrame:
+    """Offered rows that lose to the row history keeps for their key, though their values differ.
+
+    The kept row is the stored one, else the first delivered."""
+    keys, values = ["icao24", "batch_time"], [c for c in POSITION_NAMES if c not in ("icao24", "batch_time")]
+    offered = offered_rows(docs)
+    row = F.struct(*values)
+    first = first_delivered(offered).select(*keys, row.alias("first"), F.struct("file_name", "pos").alias("winner"))
+    stored = history.join(first.select(*keys), keys, "left_semi").select(*keys, row.alias("kept"))
+    kept = first.join(stored, keys, "left")
+    rows = offered.join(kept, keys).withColumn("stored", F.col("kept").isNotNull())
+    rows = rows.where(F.col("stored") | (F.struct("file_name", "pos") != F.col("winner")))
+    best = F.coalesce("kept", "first")
+    changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(best[c]), F.lit(c)) for c in values]))
+    return rows.select("file_name", "pos", *keys, "stored", changed.alias("changed")).where(F.size("changed") > 0)
+
+
 def decode_quarantine(docs: DataFrame) -> DataFrame:
     """Every rejected document (pos null) or state, with the reason."""
     return document_rejects(docs).unionByName(state_rejects(decode_all(docs)))

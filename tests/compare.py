@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -27,6 +28,8 @@ def _norm_value(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_datetime64()
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v).to_datetime64()
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):

@@ -45,6 +45,10 @@ CASES = {
     "position_jumps": (jobs.position_jumps, sql.POSITION_JUMPS),
     "emergency_episodes": (jobs.emergency_episodes, sql.EMERGENCY_EPISODES),
     "altitude_gap_fill": (jobs.altitude_gap_fill, sql.ALTITUDE_GAP_FILL),
+    "flight_segments_by_airline": (jobs.flight_segments_by_airline, sql.FLIGHT_SEGMENTS_BY_AIRLINE),
+    "stale_positions": (jobs.stale_positions, sql.STALE_POSITIONS),
+    "anomaly_threshold_sweep": (jobs.anomaly_threshold_sweep, sql.ANOMALY_THRESHOLD_SWEEP),
+    "delivery_conflicts": (jobs.delivery_conflicts, sql.DELIVERY_CONFLICTS),
     "snapshot_gaps": (jobs.snapshot_gaps, sql.SNAPSHOT_GAPS),
     "snapshot_arrivals": (jobs.snapshot_arrivals, sql.SNAPSHOT_ARRIVALS),
     "snapshot_changes": (jobs.snapshot_changes, sql.SNAPSHOT_CHANGES),
