@@ -7,7 +7,8 @@ earliest dart. Two texts then agree in a coordinate with the probability of thei
 weighted Jaccard similarity, and since darts beyond a time that fills all coordinates
 need not be thrown, a signature costs little more than reading the text.
 
-Bands of coordinates select candidates, whose similarity is then computed exactly.
+Bands of coordinates select candidates. A sketch, one byte of each coordinate, tells most
+unlike texts apart; the similarity of the others is computed exactly.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ SIMILARITY = 0.8
 # At a similarity of 0.8 all bands miss a pair with a probability of 3 in 100,000.
 BANDS, BAND_ROWS = 20, 4
 _COORDINATES = BANDS * BAND_ROWS
-# Texts of a band that the others are compared with in each turn.
-LEADERS = 2
+# Further bands by which each turn after the first divides the texts of a band.
+DIVISIONS = 3
 # Darts thrown at first per text; they leave a coordinate empty with a probability of 1 in 1600.
 _DARTS = _COORDINATES * (np.log(_COORDINATES) + 3)
 _EMPTY = np.uint64(2**64 - 1)
@@ -85,25 +86,41 @@ def signatures(elements: np.ndarray, text: np.ndarray, n_texts: int, coordinates
         at = np.flatnonzero(short[text] & (time < until[text]))
 
 
-def _bands(text: Column) -> Column:
-    """One hash per band of the signature; null for a text without words."""
-    def band(texts: pa.Array) -> pa.Array:
+def _signature(text: Column) -> Column:
+    """``bands``, one hash per band of the signature, and its ``sketch``; null for a text without words."""
+    def sign(texts: pa.Array) -> pa.Array:
         elements, of = _shingles(words.split(texts, words.NOT_BLANK))
-        rows = signatures(elements, of, len(texts)).reshape(len(texts), BANDS, BAND_ROWS)
+        darts = signatures(elements, of, len(texts))
+        rows = darts.reshape(len(texts), BANDS, BAND_ROWS)
         joined = np.zeros((len(texts), BANDS), np.uint64)
         for i in range(BAND_ROWS):
             joined = words.mix(joined + _STEP ^ rows[:, :, i])
         joined = words.mix(joined + np.arange(BANDS, dtype=np.uint64))
         ends = pa.array(np.arange(len(texts) + 1, dtype=np.int32) * BANDS)
-        out = pa.ListArray.from_arrays(ends, pa.array(joined.view(np.int64).ravel()))
-        some = np.bincount(of, minlength=len(texts)) > 0
-        return out if some.all() else out.take(pa.array(np.arange(len(texts)), mask=~some))
+        bands = pa.ListArray.from_arrays(ends, pa.array(joined.view(np.int64).ravel()))
+        sketch = pa.Array.from_buffers(pa.binary(_COORDINATES), len(texts), [None, pa.py_buffer(darts.astype(np.uint8))])
+        none = np.bincount(of, minlength=len(texts)) == 0
+        return pa.StructArray.from_arrays([bands, sketch.cast(pa.binary())], ["bands", "sketch"], mask=pa.array(none))
 
-    @F.arrow_udf("array<bigint>")
-    def bands(texts: pa.Array) -> pa.Array:
-        return words.by_chunk(texts, band)
+    @F.arrow_udf("bands array<bigint>, sketch binary")
+    def signature(texts: pa.Array) -> pa.Array:
+        return words.by_chunk(texts, sign)
 
-    return bands(text)
+    return signature(text)
+
+
+def _perhaps_alike(one: Column, other: Column, similarity: float) -> Column:
+    """Whether two sketches agree in as many coordinates as those of alike texts do, but for one pair in 100,000."""
+    least = _COORDINATES * similarity - 5 * np.sqrt(_COORDINATES * similarity * (1 - similarity))
+
+    def rows(sketches: pa.Array) -> np.ndarray:
+        return np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(len(sketches), _COORDINATES)
+
+    @F.arrow_udf("boolean")
+    def perhaps(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array((rows(left) == rows(right)).sum(axis=1) >= least)
+
+    return perhaps(one, other)
 
 
 def _similarity(one: Column, other: Column) -> Column:
@@ -124,19 +141,6 @@ def _similarity(one: Column, other: Column) -> Column:
     return similarity(one, other)
 
 
-def _leaders(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of the members (node, band, weight, class) of each band and some leaders of other classes in it.
-
-    Members are dealt into groups by hash, anew in each turn, and each group has a leader.
-    At first it is the one with the most weight, then a random one.
-    """
-    group = F.pmod(F.xxhash64(F.lit(turn), "node"), F.lit(LEADERS)).alias("group")
-    order = F.col("weight") if turn == 0 else F.xxhash64("node", F.lit(turn))
-    leaders = members.groupBy("band", group).agg(F.max(F.struct(order.alias("order"), "node", "class")).alias("leader"))
-    pairs = members.join(leaders, "band").where(F.col("class") != F.col("leader.class"))
-    return pairs.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
-
-
 def _shared_bands(texts: DataFrame) -> DataFrame:
     """Members (node, band) of all bands that several texts share, with the ``weight`` of the text: the sizes of its bands."""
     members = texts.select("node", F.explode("bands").alias("band"))
@@ -146,21 +150,49 @@ def _shared_bands(texts: DataFrame) -> DataFrame:
     return stored(members.select("node", "band").join(weights, "node"), "band-members")
 
 
+def _with_leaders(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each member (node, class, group, rank) with the highest- and lowest-ranking ones of its group, if their classes differ."""
+    one = F.struct("rank", "node", "class")
+    leaders = members.groupBy("group").agg(F.array(F.max(one), F.min(one)).alias("leaders"), F.min("class").alias("low"), F.max("class").alias("high"))
+    pairs = members.join(leaders.where("low < high").select("group", "leaders"), "group").select("node", "class", F.explode("leaders").alias("leader"))
+    pairs = pairs.where(F.col("class") != F.col("leader.class"))
+    return pairs.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
+
+
+def _further_pairs(texts: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
+    """Pairs of texts (node, bands) of different classes that share a band or two, each with random ones of those that share them.
+
+    Many texts that have one passage in common can share a band, though few of them are
+    alike. Those that are also share other bands, which divide them from the rest.
+    """
+    shifts = [1 + (turn * DIVISIONS + i) % (BANDS - 1) for i in range(DIVISIONS)]
+    divided = F.array(*(F.xxhash64(F.get("bands", F.lit(i)), F.get("bands", F.lit((i + shift) % BANDS)))
+                        for shift in shifts for i in range(BANDS)))
+    named = texts.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    rank = F.xxhash64("node", F.lit(turn)).alias("rank")
+    return _with_leaders(named.select("node", "class", rank, F.explode(F.concat("bands", divided)).alias("group")))
+
+
 def _links(members: DataFrame, texts: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
-    """Links (a, b) that hold the classes of alike texts (node, text) together, and the classes (node, class).
+    """Links (a, b) that hold the classes of alike texts (node, bands, sketch, text) together, and the classes (node, class).
 
     A text that many others resemble, say the original of their changed copies, shares bands
     with more texts than they do with each other, so it leads first and gathers them. Turns
     go on until one finds no link between different classes.
     """
-    one, other = (texts.select(F.col("node").alias(node), F.col("text").alias(text)) for node, text in (("a", "one"), ("b", "other")))
+    def side(node: str, column: str) -> DataFrame:
+        return texts.select(F.col("node").alias(node), F.col(column).alias(f"{column}_{node}"))
+
     found, classes, turn = None, None, 0
     while True:
-        named = members.withColumn("class", F.col("node"))
-        if classes is not None:
-            named = members.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
-        pairs = stored(_leaders(named, turn), "candidates").join(one, "a").join(other, "b")
-        links = stored(pairs.where(_similarity(F.col("one"), F.col("other")) >= similarity).select("a", "b"), "alike")
+        if classes is None:
+            pairs = _with_leaders(members.select("node", F.col("node").alias("class"), F.col("band").alias("group"), F.col("weight").alias("rank")))
+        else:
+            pairs = _further_pairs(texts.select("node", "bands"), classes, turn)
+        pairs = pairs.join(side("a", "sketch"), "a").join(side("b", "sketch"), "b")
+        pairs = stored(pairs.where(_perhaps_alike(F.col("sketch_a"), F.col("sketch_b"), similarity)).select("a", "b"), "candidates")
+        pairs = pairs.join(side("a", "text"), "a").join(side("b", "text"), "b")
+        links = stored(pairs.where(_similarity(F.col("text_a"), F.col("text_b")) >= similarity).select("a", "b"), "alike")
         if classes is not None and links.isEmpty():
             return found, classes
         found = links if classes is None else found.union(links)
@@ -205,8 +237,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Texts are alike if the weighted Jaccard similarity of their five-word shingles is at
     least ``similarity``; classes are the connected components of such links. Equal texts
-    are handled as one, so a passage copied a million times is compared once. In every
-    band, texts are compared with a few leaders, in turns, until no more classes meet.
+    are handled as one, so a passage copied a million times is compared once. Texts that
+    share bands are compared with a few leaders, in turns, until no more classes meet.
     Texts without words are in a class of their own.
     Returns ``row`` (see ``row_key``), ``doc_id``, ``class_id`` (the smallest doc_id of the
     class), ``n_links`` (other texts found alike) and ``kept``, true for one row per class:
@@ -214,23 +246,23 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     node = F.xxhash64("text", F.length("text"))
-    signed = docs.select(row_key().alias("row"), "doc_id", node.alias("node"), _bands(F.col("text")).alias("bands"))
+    signed = docs.select(row_key().alias("row"), "doc_id", node.alias("node"), _signature(F.col("text")).alias("signature"))
     signed = stored(signed, "signatures")
 
-    texts = signed.where("bands is not null").groupBy("node").agg(F.first("bands").alias("bands"), F.min("row").alias("row"))
-    texts = stored(texts, "distinct-texts")
-    bands = _shared_bands(texts)
-    first = texts.join(bands.select("node").distinct(), "node").select("node", "row")
-    whole = docs.select(row_key().alias("row"), "text").join(first, "row").dropDuplicates(["node"]).select("node", "text")
-    links, classes = _links(bands, stored(whole, "candidate-texts"), similarity)
+    texts = signed.where("signature is not null").groupBy("node").agg(F.first("signature").alias("signature"), F.min("row").alias("row"))
+    texts = stored(texts.select("node", "row", "signature.*"), "distinct-texts")
+    members = _shared_bands(texts)
+    first = texts.join(members.select("node").distinct(), "node")
+    whole = docs.select(row_key().alias("row"), "text").join(first, "row").dropDuplicates(["node"])
+    links, classes = _links(members, stored(whole.select("node", "bands", "sketch", "text"), "candidate-texts"), similarity)
 
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     named = classes.union(classes.select("class", "class").distinct()).join(degree, "node", "left")
-    lone = F.when(F.col("bands").isNotNull(), F.col("node"))
-    members = signed.select("row", "doc_id", lone.alias("node")).join(named, "node", "left")
-    members = members.withColumn("class", F.coalesce("class", "node"))
-    smallest = members.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("class_id"))
-    out = members.join(smallest, "class", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    lone = F.when(F.col("signature").isNotNull(), F.col("node"))
+    rows = signed.select("row", "doc_id", lone.alias("node")).join(named, "node", "left")
+    rows = rows.withColumn("class", F.coalesce("class", "node"))
+    smallest = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("class_id"))
+    out = rows.join(smallest, "class", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
     return out.select("row", "doc_id", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                       F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
 
