@@ -151,10 +151,15 @@ def _shared_bands(texts: DataFrame) -> DataFrame:
 
 
 def _with_leaders(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each member (node, class, group, rank) with the highest- and lowest-ranking ones of its group, if their classes differ."""
+    """Pairs (a, b) of members (node, class, group, rank): each with the highest- and the lowest-ranking one of its group.
+
+    Members of one class aren't paired.
+    """
     one = F.struct("rank", "node", "class")
-    leaders = members.groupBy("group").agg(F.array(F.max(one), F.min(one)).alias("leaders"), F.min("class").alias("low"), F.max("class").alias("high"))
-    pairs = members.join(leaders.where("low < high").select("group", "leaders"), "group").select("node", "class", F.explode("leaders").alias("leader"))
+    leaders = members.groupBy("group").agg(F.array(F.max(one), F.min(one)).alias("leaders"),
+                                           F.min("class").alias("low"), F.max("class").alias("high"))
+    pairs = members.join(leaders.where("low < high").select("group", "leaders"), "group")
+    pairs = pairs.select("node", "class", F.explode("leaders").alias("leader"))
     pairs = pairs.where(F.col("class") != F.col("leader.class"))
     return pairs.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
 
@@ -186,7 +191,8 @@ def _links(members: DataFrame, texts: DataFrame, similarity: float) -> tuple[Dat
     found, classes, turn = None, None, 0
     while True:
         if classes is None:
-            pairs = _with_leaders(members.select("node", F.col("node").alias("class"), F.col("band").alias("group"), F.col("weight").alias("rank")))
+            pairs = _with_leaders(members.select("node", F.col("node").alias("class"), F.col("band").alias("group"),
+                                                 F.col("weight").alias("rank")))
         else:
             pairs = _further_pairs(texts.select("node", "bands"), classes, turn)
         pairs = pairs.join(side("a", "sketch"), "a").join(side("b", "sketch"), "b")
@@ -238,7 +244,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Texts are alike if the weighted Jaccard similarity of their five-word shingles is at
     least ``similarity``; classes are the connected components of such links. Equal texts
     are handled as one, so a passage copied a million times is compared once. Texts that
-    share bands are compared with a few leaders, in turns, until no more classes meet.
+    share bands are compared with a few leaders, in turns, until a turn links no more classes.
     Texts without words are in a class of their own.
     Returns ``row`` (see ``row_key``), ``doc_id``, ``class_id`` (the smallest doc_id of the
     class), ``n_links`` (other texts found alike) and ``kept``, true for one row per class:
