@@ -8,7 +8,9 @@ weighted Jaccard similarity, and since darts beyond a time that fills all coordi
 need not be thrown, a signature costs little more than reading the text.
 
 Bands of coordinates select candidates. A sketch, one byte of each coordinate, tells most
-unlike texts apart; the similarity of the others is computed exactly.
+unlike texts apart; the similarity of the others is computed exactly. Every two texts that
+share a band are compared, unless they are known to be in one class; the texts of crowded
+bands in blocks, so that no task sees a whole band.
 """
 
 from __future__ import annotations
@@ -26,8 +28,10 @@ SIMILARITY = 0.8
 # At a similarity of 0.8 all bands miss a pair with a probability of 3 in 100,000.
 BANDS, BAND_ROWS = 20, 4
 _COORDINATES = BANDS * BAND_ROWS
-# Further bands by which each turn after the first divides the texts of a band.
-DIVISIONS = 3
+# Texts of a crowded band are compared in blocks of about this many.
+BLOCK = 256
+# Shingles of two blocks that are compared at a time.
+_COLUMNS = 4096
 # Darts thrown at first per text; they leave a coordinate empty with a probability of 1 in 1600.
 _DARTS = _COORDINATES * (np.log(_COORDINATES) + 3)
 _EMPTY = np.uint64(2**64 - 1)
@@ -109,16 +113,22 @@ def _signature(text: Column) -> Column:
     return signature(text)
 
 
-def _perhaps_alike(one: Column, other: Column, similarity: float) -> Column:
-    """Whether two sketches agree in as many coordinates as those of alike texts do, but for one pair in 100,000."""
-    least = _COORDINATES * similarity - 5 * np.sqrt(_COORDINATES * similarity * (1 - similarity))
+def _least_agreement(similarity: float) -> float:
+    """Coordinates in which the sketches of alike texts agree at least, but for one pair in 100,000."""
+    return _COORDINATES * similarity - 5 * np.sqrt(_COORDINATES * similarity * (1 - similarity))
+
+
+def _sketch_rows(sketches: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(len(sketches), _COORDINATES)
 
-    def rows(sketches: pa.Array) -> np.ndarray:
-        return np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(len(sketches), _COORDINATES)
+
+def _perhaps_alike(one: Column, other: Column, similarity: float) -> Column:
+    """Whether two sketches agree in as many coordinates as those of alike texts do."""
+    least = _least_agreement(similarity)
 
     @F.arrow_udf("boolean")
     def perhaps(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array((rows(left) == rows(right)).sum(axis=1) >= least)
+        return pa.array((_sketch_rows(left) == _sketch_rows(right)).sum(axis=1) >= least)
 
     return perhaps(one, other)
 
@@ -151,59 +161,129 @@ def _shared_bands(texts: DataFrame) -> DataFrame:
 
 
 def _with_leaders(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of members (node, class, group, rank): each with the highest- and the lowest-ranking one of its group.
+    """Pairs (a, b) of members (node, band, weight): each with the heaviest and the lightest one of its band."""
+    one = F.struct("weight", "node")
+    leaders = members.groupBy("band").agg(F.array(F.max(one), F.min(one)).alias("leaders"))
+    pairs = members.join(leaders, "band").select("node", F.explode("leaders.node").alias("leader")).where("node != leader")
+    return pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
 
-    Members of one class aren't paired.
-    """
-    one = F.struct("rank", "node", "class")
-    leaders = members.groupBy("group").agg(F.array(F.max(one), F.min(one)).alias("leaders"),
-                                           F.min("class").alias("low"), F.max("class").alias("high"))
-    pairs = members.join(leaders.where("low < high").select("group", "leaders"), "group")
-    pairs = pairs.select("node", "class", F.explode("leaders").alias("leader"))
-    pairs = pairs.where(F.col("class") != F.col("leader.class"))
-    return pairs.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
 
+def _blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members (node, class, block) of every two blocks (band, low, high) of a band that have to be compared.
 
-def _further_pairs(texts: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
-    """Pairs of texts (node, bands) of different classes that share a band or two, each with random ones of those that share them.
-
-    Many texts that have one passage in common can share a band, though few of them are
-    alike. Those that are also share other bands, which divide them from the rest.
+    The largest class of a band has blocks of its own, which aren't compared with each other.
+    """
+    named = members.select("node", "band").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    named = stored(named, "named-members")
+    sizes = named.groupBy("band", "class").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("band").agg(F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("n")).where("main.n < n")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    sizes = sizes.select("band", F.col("main.class").alias("main"), blocks(F.col("n") - F.col("main.n")).alias("others"),
+                         blocks(F.col("main.n")).alias("own"))
+    number = F.xxhash64("node")
+    block = F.when(F.col("class") == F.col("main"), F.col("others") + F.pmod(number, "own")).otherwise(F.pmod(number, "others"))
+    placed = named.join(sizes, "band").withColumn("block", block.cast("int"))
+    last = F.when(F.col("class") == F.col("main"), F.col("others")).otherwise(F.col("others") + F.col("own")) - 1
+    met = placed.withColumn("met", F.explode(F.sequence(F.lit(0), last)))
+    return met.select("band", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"), "node", "class", "block")
+
+
+def _sides(members: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the members of either block, which may be the same, and which two of them are of different classes."""
+    block, kind = (members.field(x).to_numpy() for x in ("block", "class"))
+    left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+    return left, right, kind[left][:, None] != kind[right]
+
+
+def _perhaps_linked(band: Column, members: Column, similarity: float) -> Column:
+    """The members (node, class, block, bands, sketch) whose sketches allow a link to another class.
+
+    Two texts that share several bands count in the first of them only.
     """
-    shifts = [1 + (turn * DIVISIONS + i) % (BANDS - 1) for i in range(DIVISIONS)]
-    divided = F.array(*(F.xxhash64(F.get("bands", F.lit(i)), F.get("bands", F.lit((i + shift) % BANDS)))
-                        for shift in shifts for i in range(BANDS)))
-    named = texts.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
-    rank = F.xxhash64("node", F.lit(turn)).alias("rank")
-    return _with_leaders(named.select("node", "class", rank, F.explode(F.concat("bands", divided)).alias("group")))
+    least = _least_agreement(similarity)
+
+    def choose(band: int, members: pa.StructArray) -> pa.Array:
+        left, right, apart = _sides(members)
+        sketches = _sketch_rows(members.field("sketch"))
+        one, other = np.nonzero(apart & ((sketches[left][:, None] == sketches[right]).sum(axis=2) >= least))
+        one, other = left[one], right[other]
+        bands = members.field("bands").flatten().to_numpy().reshape(len(members), BANDS)
+        first = (bands[one] == bands[other]).argmax(axis=1)
+        here = bands[one, first] == band
+        return pa.array(np.unique(np.concatenate([one[here], other[here]])))
+
+    @F.arrow_udf("array<struct<node: bigint, class: bigint, block: int>>")
+    def chosen(bands: pa.Array, groups: pa.Array) -> pa.Array:
+        out = []
+        for band, group in zip(bands.to_pylist(), groups):
+            found = group.values.take(choose(band, group.values))
+            out.append(pa.StructArray.from_arrays([found.field(x) for x in ("node", "class", "block")], ["node", "class", "block"]))
+        ends = np.cumsum([0, *map(len, out)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(out))
+
+    return chosen(band, members)
+
+
+def _linked(members: Column, similarity: float) -> Column:
+    """Links (a, b) between alike members (node, class, block, text) of two blocks, as many as join their classes."""
+    def link(members: pa.StructArray) -> list[dict[str, int]]:
+        left, right, apart = _sides(members)
+        hashes, of = _shingles(words.split(members.field("text"), words.NOT_BLANK))
+        size = np.bincount(of, minlength=len(members))
+        _, column, times = np.unique(hashes, return_inverse=True, return_counts=True)
+        again = times > 1
+        column, of = (np.cumsum(again) - 1)[column[again[column]]], of[again[column]]
+        order = np.argsort(column, kind="stable")
+        column, of = column[order], of[order]
+        shared = np.zeros(apart.shape)
+        for begin in range(0, int(again.sum()), _COLUMNS):
+            part = slice(*np.searchsorted(column, [begin, begin + _COLUMNS]))
+            has = np.zeros((len(members), min(_COLUMNS, int(again.sum()) - begin)), np.float32)
+            has[of[part], column[part] - begin] = 1
+            shared += has[left] @ has[right].T
+        alike = apart & (shared / np.maximum(size[left][:, None] + size[right] - shared, 1) >= similarity)
+        node, kind, links = members.field("node").to_numpy(), members.field("class").to_numpy().copy(), []
+        for i in np.flatnonzero(alike.any(axis=1)):
+            others = right[alike[i]]
+            joined, at = np.unique(kind[others], return_index=True)
+            new = joined != kind[left[i]]
+            links += [{"a": int(node[left[i]]), "b": int(node[x])} for x in others[at[new]]]
+            kind[np.isin(kind, joined[new])] = kind[left[i]]
+        return links
+
+    @F.arrow_udf("array<struct<a: bigint, b: bigint>>")
+    def linked(groups: pa.Array) -> pa.Array:
+        return pa.array([link(group.values) for group in groups], pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+
+    return linked(members)
 
 
 def _links(members: DataFrame, texts: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
     """Links (a, b) that hold the classes of alike texts (node, bands, sketch, text) together, and the classes (node, class).
 
     A text that many others resemble, say the original of their changed copies, shares bands
-    with more texts than they do with each other, so it leads first and gathers them. Turns
-    go on until one finds no link between different classes.
+    with more texts than they do with each other, so it leads first and gathers them. Then
+    all texts of a band that are still in different classes are compared.
     """
     def side(node: str, column: str) -> DataFrame:
         return texts.select(F.col("node").alias(node), F.col(column).alias(f"{column}_{node}"))
 
-    found, classes, turn = None, None, 0
-    while True:
-        if classes is None:
-            pairs = _with_leaders(members.select("node", F.col("node").alias("class"), F.col("band").alias("group"),
-                                                 F.col("weight").alias("rank")))
-        else:
-            pairs = _further_pairs(texts.select("node", "bands"), classes, turn)
-        pairs = pairs.join(side("a", "sketch"), "a").join(side("b", "sketch"), "b")
-        pairs = stored(pairs.where(_perhaps_alike(F.col("sketch_a"), F.col("sketch_b"), similarity)).select("a", "b"), "candidates")
-        pairs = pairs.join(side("a", "text"), "a").join(side("b", "text"), "b")
-        links = stored(pairs.where(_similarity(F.col("text_a"), F.col("text_b")) >= similarity).select("a", "b"), "alike")
-        if classes is not None and links.isEmpty():
-            return found, classes
-        found = links if classes is None else found.union(links)
-        classes = connected(links if classes is None else links.union(classes.select("class", "node")))
-        turn += 1
+    pairs = _with_leaders(members).join(side("a", "sketch"), "a").join(side("b", "sketch"), "b")
+    pairs = stored(pairs.where(_perhaps_alike(F.col("sketch_a"), F.col("sketch_b"), similarity)).select("a", "b"), "candidates")
+    pairs = pairs.join(side("a", "text"), "a").join(side("b", "text"), "b")
+    found = stored(pairs.where(_similarity(F.col("text_a"), F.col("text_b")) >= similarity).select("a", "b"), "alike")
+    classes = connected(found)
+
+    key = ["band", "low", "high"]
+    crowds = _blocks(members, classes).join(texts.select("node", "bands", "sketch"), "node")
+    crowds = crowds.groupBy(*key).agg(F.collect_list(F.struct("node", "class", "block", "bands", "sketch")).alias("members"))
+    crowds = crowds.select(*key, F.explode(_perhaps_linked(F.col("band"), F.col("members"), similarity)).alias("m"))
+    crowds = stored(crowds.select(*key, "m.*"), "perhaps-linked").join(texts.select("node", "text"), "node")
+    crowds = crowds.groupBy(*key).agg(F.collect_list(F.struct("node", "class", "block", "text")).alias("members"))
+    links = stored(crowds.select(F.explode(_linked(F.col("members"), similarity)).alias("l")).select("l.*"), "links-in-blocks")
+    if links.isEmpty():
+        return found, classes
+    return found.union(links).distinct(), connected(links.union(classes.select("class", "node")))
 
 
 def connected(links: DataFrame, name: str = "links") -> DataFrame:
@@ -244,10 +324,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Texts are alike if the weighted Jaccard similarity of their five-word shingles is at
     least ``similarity``; classes are the connected components of such links. Equal texts
     are handled as one, so a passage copied a million times is compared once. Texts that
-    share bands are compared with a few leaders, in turns, until a turn links no more classes.
+    share a band are compared with a few leaders first, then with all that are in other classes.
     Texts without words are in a class of their own.
     Returns ``row`` (see ``row_key``), ``doc_id``, ``class_id`` (the smallest doc_id of the
-    class), ``n_links`` (other texts found alike) and ``kept``, true for one row per class:
+    class), ``n_links`` (links to other texts that hold the class together) and ``kept``, true for one row per class:
     the one with ``class_id``, or for rows that repeat it, all of them.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))

@@ -77,6 +77,23 @@ def test_changed_copies_meet_through_their_original(make_docs):
     assert {x.doc_id: x.class_id for x in found} == expected
 
 
+def test_few_alike_texts_among_many_of_one_template(make_docs):
+    """Texts of one template share bands though they aren't alike; the few pairs among them that are get linked."""
+    draw = random.Random(12)
+    template, texts = _text(draw, 240).split(), []
+    for i in range(612):
+        changed = list(template)
+        for at in range(10, 235, 40):
+            changed[at] = f"changed{i}"
+        if i >= 600:
+            changed[10] = f"changed{(i - 600) * 50}"
+        texts.append(" ".join(changed))
+    assert brute.similarity(texts[0], texts[600]) >= 0.8 > brute.similarity(texts[0], texts[1]) > 0.75
+    expected = {i: i if i < 600 else (i - 600) * 50 for i in range(len(texts))}
+    found = near_duplicates.near_duplicates(make_docs(list(enumerate(texts)))).collect()
+    assert {x.doc_id: x.class_id for x in found} == expected
+
+
 def test_signatures_estimate_weighted_similarity():
     draw = np.random.default_rng(5)
     shared, own = draw.integers(0, 2**63, 600).astype(np.uint64), draw.integers(0, 2**63, 400).astype(np.uint64)
