@@ -27,8 +27,12 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _ASSIGNED_CHARS = 6
 
-_PEM = re.compile(r"-----BEGIN ([A-Z ]{0,40})PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END \1PRIVATE KEY-----")
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])M[A-Za-z0-9+/]{39,}={0,2}")
+_PEM = re.compile(r"-----BEGIN ([A-Z ]{0,40})PRIVATE KEY-----([A-Za-z0-9+/=\s\\]+)-----END \1PRIVATE KEY-----")
+# The first line of a DER value; it may follow a line end written as backslash and letter, as in JSON strings.
+_BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nr]))M[A-Za-z0-9+/]{39,}")
+_NEXT_LINE = re.compile(r"(?:\\+[nr]|[ \t]*[\r\n])+[ \t]*([A-Za-z0-9+/]+)")
+_PADDING = re.compile(r"={0,2}")
+_ESCAPED_END = re.compile(r"\\+[nr]")
 _HEX_DER = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{38,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
 
@@ -96,6 +100,26 @@ def _decoded(text: str, url: bool = False) -> bytes:
         return b""
 
 
+def _der_key_end(text: str, start: int, end: int) -> int | None:
+    """End of the base64 key whose first line is ``text[start:end]``, or None if there is none.
+
+    The length that the DER value states tells how many characters belong to it, so lines
+    are joined only as far as the key goes.
+    """
+    head = _decoded(text[start : start + 8])
+    n = head[1] & 0x7F if head[1] >= 0x80 else 0
+    if head[0] != _SEQUENCE or n > 4:
+        return None
+    size = 2 + n + (int.from_bytes(head[2 : 2 + n], "big") if n else head[1])
+    lines, missing = [text[start:end]], (size * 4 + 2) // 3 - (end - start)
+    while missing > 0 and (m := _NEXT_LINE.match(text, end)):
+        lines.append(m[1])
+        missing, end = missing - len(m[1]), m.end()
+    if missing or not is_der_key(_decoded("".join(lines))):
+        return None
+    return _PADDING.match(text, end).end()
+
+
 def _is_signed_token(header: str, body: str) -> bool:
     try:
         head, claims = (json.loads(_decoded(x, url=True)) for x in (header, body))
@@ -114,12 +138,12 @@ def find_secrets(text: str) -> Iterator[tuple[int, int, int]]:
             yield m.start(), kind, m.end()
     if "PRIVATE KEY-----" in text:
         for m in _PEM.finditer(text):
-            data = _decoded(m[2])
+            data = _decoded(_ESCAPED_END.sub("", m[2]))
             if is_der_key(data) or _is_openssh_key(data):
                 yield m.start(), 3, m.end()
     for m in _BASE64.finditer(text):
-        if is_der_key(_decoded(m[0])):
-            yield m.start(), 4, m.end()
+        if end := _der_key_end(text, m.start(), m.end()):
+            yield m.start(), 4, end
     for m in _HEX_DER.finditer(text):
         if len(m[0]) % 2 == 0 and is_der_key(bytes.fromhex(m[0])):
             yield m.start(), 4, m.end()

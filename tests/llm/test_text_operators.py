@@ -119,3 +119,18 @@ def test_structures_are_confirmed():
     assert "private_key" in kinds(f"-----BEGIN RSA PRIVATE KEY-----\n{wrapped}-----END RSA PRIVATE KEY-----")
     assert kinds(f"see {token}.") == ["signed_token"]
     assert kinds(unsigned) == []
+
+
+def test_wrapped_and_escaped_keys():
+    # Made-up numbers in the layout of a key.
+    key = _der(0x30, b"".join(_der(2, bytes([n]) * 40) for n in range(1, 10)))
+    encoded = base64.b64encode(key).decode()
+    lines = [encoded[i : i + 64] for i in range(0, len(encoded), 64)]
+    spans = lambda text: {(secrets.KINDS[k], text[a:b]) for a, k, b in secrets.find_secrets(text)}
+    for end in ("\n", "\r\n", "\\n", "\\r\\n", "\n    "):
+        body = end.join(lines)
+        assert spans(f"key:{end}{body}{end}and more words") == {("der_key", body)}
+        pem = f"-----BEGIN PRIVATE KEY-----{end}{body}{end}-----END PRIVATE KEY-----"
+        assert ("private_key", pem) in spans(json.dumps({"key": 1}) + f' "{pem}{end}"')
+        assert spans(end.join(lines[:-1])) == set()
+    assert spans(f"{encoded}\n{encoded}\n") == {("der_key", encoded)}
