@@ -1,11 +1,10 @@
 """Substring dedup: remove every passage of a given number of words that occurs twice.
 
-Windows are compared level by level. A window can only be repeated if the shorter
-window that stands for it is repeated as well, so each level counts hashes of windows
-about half as long as the next one's, and only windows whose stand-in was found twice go
-on to the doubled length. At the first level one short window stands for many long ones:
-the one with the lowest hash among all that a long window holds. Equal long windows
-choose alike, and a text has only a few chosen ones per long window.
+Windows are compared in two steps. A window can only be repeated if a shorter window that
+stands for it is repeated as well, so windows of about half the length are counted first,
+and only long ones whose stand-in was found twice are counted themselves. One short window
+stands for many long ones: the one with the lowest hash among all that a long window holds.
+Equal long windows choose alike, and a text has only a few chosen ones per long window.
 """
 
 from __future__ import annotations
