@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import compression, decontamination, importance, lines, mixing, repeats, secrets, sharding, token_files
+from contrail.llm import (compression, decontamination, importance, lines, mixing, repeats, search, secrets, sharding,
+                          token_files)
 from contrail.llm import near_duplicates as near
 
 
@@ -88,3 +89,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document before and after removing passages of 35 words that occur twice."""
     found = repeats.remove_repeats(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
