@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import (compression, decontamination, importance, lines, mixing, repeats, search, secrets, sharding,
+from contrail.llm import (compression, decontamination, importance, lines, mixing, repeats, search, secrets, sharding, substrings,
                           token_files)
 from contrail.llm import near_duplicates as near
 
@@ -94,3 +94,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document before and after removing strings of 400 bytes that occur twice."""
+    found = substrings.remove_substrings(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
