@@ -181,7 +181,7 @@ def repeated_parts(sites: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray
     inside = windows + length <= begins[site] + sizes[site]
     windows, site = windows[inside], site[inside]
     which, first = np.unique(site, return_index=True)
-    last = np.append(first[1:], len(site)) - 1
+    last = np.append(first, len(site))[1:] - 1
     return which, windows[first] - begins[which], windows[last] - begins[which] + length
 
 

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from contrail.llm import jobs, substrings
@@ -40,7 +41,7 @@ def odd_texts(seed):
     return texts + ["x" * 300, "xy" * 200, word("abcdefghijk", 31) * 3, "Ä" * 90 + "é" * 50, "", None, "short"]
 
 
-@pytest.mark.parametrize("length, most, piece", [(40, 2048, 1 << 20), (40, 2, 1 << 20), (23, 1, 100), (4, 2048, 64)])
+@pytest.mark.parametrize("length, most, piece", [(40, 2048, 1 << 20), (40, 2, 1 << 20), (12, 1, 100), (4, 2048, 64)])
 def test_odd_texts(spark, make_docs, monkeypatch, length, most, piece):
     monkeypatch.setattr(substrings, "MOST_SITES", most)
     monkeypatch.setattr(substrings, "PIECE", piece)
@@ -52,6 +53,11 @@ def test_empty_table(make_docs):
     assert not found(make_docs([]), 400)
 
 
+def test_sites_without_a_common_window():
+    which, first, end = substrings.repeated_parts(pa.array([b"abcdX", b"Yabcd"], pa.binary()), 5)
+    assert not len(which) and not len(first) and not len(end)
+
+
 @pytest.mark.parametrize("letters", [1, 2, 5])
 def test_long_prefixes_of_neighbouring_suffixes(letters):
     text = np.append(np.random.default_rng(letters).integers(0, letters, 300), 255).astype(np.uint8)
