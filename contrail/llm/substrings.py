@@ -19,7 +19,7 @@ division halves what can differ, until cores are whole windows and all sites of
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -94,12 +94,12 @@ def _first_sites(docs: DataFrame, length: int) -> DataFrame:
     return sites.select("row", "s.core", "s.bytes", *moved)
 
 
-def _longer_cores(sites: DataFrame, docs: DataFrame, core: int, more: int, length: int) -> DataFrame:
-    """The same windows as sites with cores that are ``more`` bytes longer, to the left where a window has the room."""
-    left = F.col("at") - more
+def _longer_cores(sites: DataFrame, more: int, core: int, length: int) -> DataFrame:
+    """Sites in ``row`` and ``text`` with cores that are ``more`` bytes longer, to the left where a window has the room."""
+    left, last = F.col("at") - more, F.octet_length("text") - length
     halves = F.array(*[F.struct(at.alias("at"), start.alias("start"), stop.alias("stop")) for at, start, stop in (
-        (left, F.col("start"), F.least("stop", left)), (F.col("at"), F.greatest("start", left + 1), F.col("stop")))])
-    sites = sites.join(docs, "row").select("row", "text", F.explode(halves).alias("s")).select("row", "text", "s.*").where("start <= stop")
+        (left, F.lit(0), F.least(last, left)), (F.col("at"), F.greatest(F.lit(0), left + 1), last))])
+    sites = sites.select("row", "text", F.explode(halves).alias("s")).select("row", "text", "s.*").where("start <= stop")
     string = lambda start, size: F.substring("text", F.col(start) + 1, size)
     return sites.select("row", F.xxhash64(string("at", F.lit(core + more))).alias("core"),
                         F.xxhash64(string("start", F.col("stop") - F.col("start") + length), F.col("at") - F.col("start")).alias("bytes"),
@@ -211,32 +211,34 @@ def _compare(sites: DataFrame, length: int) -> DataFrame:
             found = found.append_column("first", pa.array(first, pa.int32())).append_column("end", pa.array(end, pa.int32()))
             yield from found.to_batches()
 
-    return sites.repartition("core").sortWithinPartitions("core").mapInArrow(compare, "core bigint, bytes bigint, first int, end int")
+    return sites.select("core", "bytes", "content").repartition("core").sortWithinPartitions("core").mapInArrow(compare, "core bigint, bytes bigint, first int, end int")
 
 
-def _repeated_spans(sites: DataFrame, docs: DataFrame, length: int) -> DataFrame:
-    """Spans of bytes that repeated windows cover, as ``row``, ``start`` and ``end``; they may overlap."""
-    core, spans = length // 4, []
-    while True:
-        often = sites.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
-        sites = stored(sites.join(often, "core"), "sites")
-        kinds = sites.groupBy("core", "bytes").agg(F.count("*").alias("n"), F.min(F.struct("row", "start", "stop")).alias("one"))
-        groups = kinds.groupBy("core").agg(F.count("*").alias("different"))
-        kinds = stored(kinds.join(groups, "core").select("core", "bytes", "n", "one.*", "different"), "site-kinds")
-
-        size = F.col("stop") - F.col("start") + length
-        few = kinds.where(F.col("different") <= MOST_SITES)
-        equal = few.where("n > 1").select("core", "bytes", F.lit(0).alias("first"), size.alias("end"))
-        content = F.substring("text", F.col("start") + 1, size).alias("content")
-        mixed = few.where("different > 1").join(docs, "row").select("core", "bytes", content)
-        found = stored(equal.union(_compare(mixed, length)), "repeated-parts")
-        spans.append(sites.join(found, ["core", "bytes"]).select("row", (F.col("start") + F.col("first")).alias("start"),
-                                                                 (F.col("start") + F.col("end")).alias("end")))
-        many = kinds.where(F.col("different") > MOST_SITES).select("core").distinct()
-        if many.isEmpty():
-            return reduce(DataFrame.union, spans)
+def _repeated_spans(sites: DataFrame, texts: DataFrame, core: int, length: int) -> DataFrame:
+    """Spans of bytes that repeated windows cover, as ``row``, ``start`` and ``end``; they may overlap.
+
+    Tables of cores are stored before they are joined, so that Spark can split frequent cores over tasks.
+    """
+    often = stored(sites.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "repeated-cores")
+    sites = stored(sites.join(often, "core"), "sites")
+    kinds = stored(sites.groupBy("core", "bytes").agg(F.count("*").alias("n"), F.min(F.struct("row", "at", "start", "stop")).alias("one")), "site-kinds")
+    groups = stored(kinds.groupBy("core").agg(F.count("*").alias("different")).where("different > 1"), "mixed-cores")
+
+    size = F.col("one.stop") - F.col("one.start") + length
+    found = kinds.where("n > 1").select("core", "bytes", F.lit(0).alias("first"), size.alias("end"))
+    mixed = kinds.join(groups, "core").select("core", "bytes", "different", "one.row", (F.col("one.at") - F.col("one.start")).alias("at"),
+                                              F.col("one.start").alias("start"), size.alias("size"))
+    mixed = stored(mixed.join(texts, "row").select("core", "bytes", "different", "at", F.substring("text", F.col("start") + 1, F.col("size")).alias("content")),
+                   "mixed-sites")
+    found = found.union(_compare(mixed.where(F.col("different") <= MOST_SITES), length))
+
+    many = mixed.where(F.col("different") > MOST_SITES).select(F.struct("core", "bytes").alias("row"), "at", F.col("content").alias("text"))
+    if not many.isEmpty():
         more = (length - core + 1) // 2
-        sites, core = stored(_longer_cores(sites.join(many, "core"), docs, core, more, length), "longer-cores"), core + more
+        parts = _repeated_spans(stored(_longer_cores(many, more, core, length), "longer-cores"), many.select("row", "text"), core + more, length)
+        found = found.union(parts.select("row.core", "row.bytes", "start", "end"))
+    found = stored(found, "repeated-parts")
+    return sites.join(found, ["core", "bytes"]).select("row", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("end")).alias("end"))
 
 
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -265,7 +267,7 @@ def remove_substrings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """
     filled = F.coalesce(F.col(text), F.lit("")).cast("binary")
     docs = docs.select(row_key(doc_id, text).alias("row"), F.col(doc_id).alias("doc_id"), filled.alias("text"))
-    spans = _repeated_spans(stored(_first_sites(docs, length), "all-sites"), docs.select("row", "text"), length)
+    spans = _repeated_spans(stored(_first_sites(docs, length), "all-sites"), docs.select("row", "text"), length // 4, length)
     spans = spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     cut = F.arrow_udf(_without, "struct<n_removed: bigint, n_spans: bigint, kept: binary>")
