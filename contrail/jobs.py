@@ -1,7 +1,7 @@
 """Runnable jobs: each takes a session and the folder holding the stored tables.
 
 A folder holds ``state_vectors``, ``snapshot_docs``, ``airports`` and ``airlines``
-as ``<name>.parquet``. Each job returns a lazy DataFrame; nothing is collected.
+as ``<name>.parquet``. Each job returns a DataFrame. Most are lazy; jobs that write do so when called.
 """
 
 from __future__ import annotations
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from contrail.catalog import Tables
 from contrail.plans.warehouse import LATE_COLUMNS, Warehouse
-from contrail.schemas import ELT_REPORT, HISTORY_NAMES, POSITION_NAMES
+from contrail.schemas import DAILY_REPORT, ELT_REPORT, HISTORY_NAMES, POSITION_NAMES
 from contrail.session import scratch_path
-from contrail.plans import approx, dashboard, dimensions, history, marts, metrics, models
-from contrail.sources import snapshots
+from contrail.plans import approx, dashboard, dimensions, flights, history, marts, metrics, models
+from contrail.sources import landing, snapshots
 from contrail.streaming import jobs as streams
 
 # Moments used when a job is run without an explicit clock: the replay moment of
@@ -286,6 +286,21 @@ def elt_cycle(spark: SparkSession, folder: str, root: str | None = None) -> Data
     return spark.createDataFrame([report], ELT_REPORT)
 
 
+def daily_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """A cycle for each day of landed documents on one warehouse, and what each day left."""
+    t, wh = open_warehouse(spark, folder, root)
+    return spark.createDataFrame(wh.daily_cycles(t.snapshot_docs()), DAILY_REPORT)
+
+
+def landing_folder_load(spark: SparkSession, folder: str, files: str, arrivals: DataFrame, root: str | None = None) -> DataFrame:
+    """Load the files of a landing folder that aren't loaded yet; returns what became of every file so far.
+
+    ``files`` is the landing folder and ``arrivals`` its list of files (see ``contrail.sources.landing``)."""
+    _, wh = open_warehouse(spark, folder, root)
+    wh.load_files(landing.landed_files(spark, files, arrivals))
+    return wh.loaded_files().select("file_name", "rows_offered", "rows_inserted")
+
+
 # -- history analytics -------------------------------------------------------------
 
 def aircraft_last_seen(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,6 +328,16 @@ def flight_segments_by_airline(spark: SparkSession, folder: str) -> DataFrame:
     return history.segments_by_airline(t.history(), t.airlines())
 
 
+def flight_log(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return flights.flight_log(t.history(), t.airports(), t.airlines())
+
+
+def airport_traffic_history(spark: SparkSession, folder: str, radius_km: int = 50) -> DataFrame:
+    t = Tables(spark, folder)
+    return flights.airport_traffic(t.history(), t.airports(), radius_km)
+
+
 def stale_positions(spark: SparkSession, folder: str, max_lag_s: int = 30) -> DataFrame:
     return history.stale_positions(Tables(spark, folder).history(), max_lag_s)
 

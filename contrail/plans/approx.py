@@ -33,18 +33,15 @@ def approx_p95_altitude(history: DataFrame, accuracy: int = 10_000) -> DataFrame
                 F.percentile_approx("altitude_ft", 0.95, accuracy).cast("long").alias("p95_altitude_ft")))
 
 
-def approx_top_prefixes(history: DataFrame, k: int = 10, min_share: float = 0.01) -> DataFrame:
-    """The callsign prefixes carrying most history rows.
+def approx_top_prefixes(history: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """All callsign prefixes that carry at least ``min_share`` of the history rows, most frequent first.
 
     Prefixes are three characters, so the per-prefix count is a grouped aggregate
     whose map-side partial results are bounded by the number of prefixes; the
-    counts it reports are exact, which satisfies any approximation bound. Only
-    prefixes holding at least ``min_share`` of the rows are listed, top ``k`` by
-    count (ties by prefix).
+    counts it reports are exact, which satisfies any approximation bound.
     """
     rows = history.select(callsign_prefix(F.col("callsign")).alias("prefix")).where(
         F.col("prefix").isNotNull())
     counts = rows.groupBy("prefix").agg(F.count(F.lit(1)).alias("rows_estimate"))
     total = rows.select(F.count(F.lit(1))).scalar()
-    return (counts.where(F.col("rows_estimate") >= total * F.lit(min_share))
-            .orderBy(F.col("rows_estimate").desc(), F.col("prefix")).limit(k))
+    return counts.where(F.col("rows_estimate") >= total * F.lit(min_share)).orderBy(F.col("rows_estimate").desc(), F.col("prefix"))

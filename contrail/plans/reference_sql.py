@@ -612,3 +612,45 @@ c AS (SELECT file_name, pos, icao24, batch_time, stored,
       FROM o)
 SELECT * FROM c WHERE len(changed) > 0
 """
+
+# Reports of a known state, each with the one before and after it.
+_STATES = """SELECT *, lag(batch_time) OVER w AS pbt, lag(on_ground) OVER w AS pground, lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon,
+       lead(batch_time) OVER w AS nbt, lead(on_ground) OVER w AS nground, lead(latitude) OVER w AS nlat, lead(longitude) OVER w AS nlon
+FROM state_vectors WHERE on_ground IS NOT NULL WINDOW w AS (PARTITION BY icao24 ORDER BY batch_time)"""
+
+
+def _nearest_coded(points: str) -> str:
+    """Nearest airport with a code for each distinct place."""
+    return f"""(SELECT p.latitude, p.longitude, a.iata, {_KM} AS km
+       FROM (SELECT DISTINCT latitude, longitude FROM ({points})) p, {_AIRPORTS} a WHERE a.iata IS NOT NULL
+       QUALIFY row_number() OVER (PARTITION BY p.latitude, p.longitude ORDER BY km, a.iata) = 1)"""
+
+
+FLIGHT_LOG = f"""
+WITH s AS ({_STATES}),
+a AS (SELECT *, CASE WHEN pbt IS NULL OR pground OR batch_time - pbt > 900 THEN 1 ELSE 0 END AS begins FROM s WHERE NOT on_ground),
+n AS (SELECT *, sum(begins) OVER (PARTITION BY icao24 ORDER BY batch_time) AS flight FROM a),
+f AS (SELECT icao24, min(batch_time) AS start_batch_time, max(batch_time) AS end_batch_time,
+             (array_agg(callsign ORDER BY batch_time) FILTER (WHERE callsign <> ''))[1] AS callsign,
+             max(CASE WHEN pground AND batch_time - pbt <= 900 THEN plat END) AS olat,
+             max(CASE WHEN pground AND batch_time - pbt <= 900 THEN plon END) AS olon,
+             max(CASE WHEN nground AND nbt - batch_time <= 900 THEN nlat END) AS dlat,
+             max(CASE WHEN nground AND nbt - batch_time <= 900 THEN nlon END) AS dlon
+      FROM n GROUP BY icao24, flight),
+near AS {_nearest_coded('SELECT olat AS latitude, olon AS longitude FROM f WHERE olat IS NOT NULL UNION ALL SELECT dlat, dlon FROM f WHERE dlat IS NOT NULL')}
+SELECT f.icao24, start_batch_time, end_batch_time, f.callsign, l.name AS airline,
+       o.iata AS origin, o.km AS origin_km, d.iata AS destination, d.km AS destination_km
+FROM f LEFT JOIN {_AIRLINE_DIM} l ON l.icao = {_PREFIX.format(c='f.callsign')}
+LEFT JOIN near o ON o.latitude = olat AND o.longitude = olon LEFT JOIN near d ON d.latitude = dlat AND d.longitude = dlon
+"""
+
+AIRPORT_TRAFFIC_HISTORY = f"""
+WITH s AS ({_STATES}),
+m AS (SELECT batch_time, on_ground, CASE WHEN on_ground THEN latitude ELSE plat END AS latitude,
+             CASE WHEN on_ground THEN longitude ELSE plon END AS longitude
+      FROM s WHERE pground <> on_ground AND batch_time - pbt <= 900),
+near AS {_nearest_coded('SELECT * FROM m')}
+SELECT iata, make_timestamp((batch_time - batch_time % 3600) * 1000000) AS hour_start,
+       count(*) FILTER (WHERE on_ground) AS arrivals, count(*) FILTER (WHERE NOT on_ground) AS departures
+FROM m JOIN near USING (latitude, longitude) WHERE km <= 50 GROUP BY ALL
+"""

@@ -9,6 +9,8 @@ Layout below a root folder (any Hadoop file system):
   tables replaced whole. Each write goes to a new ``version-<stamp>-<id>`` folder
   and readers take the newest version whose write has committed (``_SUCCESS``),
   so a reader sees the old table or the new one, never none or a mix.
+- ``loaded_files/``: what became of each file of a landing folder (append-only), and
+  ``_loads/``: the rows that each of these loads added.
 - ``quarantine/``: rejected documents and states with the reason (append-only).
 - ``_schemas/<table>.json``: the declared schema of each table. Adding a late
   column updates this file only; files written before it read the column as null.
@@ -23,6 +25,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +33,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from contrail import schemas, storage
 from contrail.plans import marts, metrics
-from contrail.session import checkpoint_dir, materialize
+from contrail.session import checkpoint_dir, materialize, scratch_path
 from contrail.sources import snapshots
 
 VERSIONED = ("flights_current", "activity_metrics", "airports", "airlines")
@@ -209,34 +212,78 @@ class Warehouse:
             new.write.mode("append").parquet(self.path("quarantine"))
         return n
 
-    def append_history(self, offered: DataFrame) -> DataFrame:
-        """Insert-if-absent on (icao24, batch_time): stored rows win, then first delivery.
+    def _absent(self, rows: DataFrame) -> DataFrame:
+        """``rows`` (stored somewhere) without those whose key history has.
 
-        ``offered`` holds decoded, positioned rows with a key plus ``landed_at``,
-        ``file_name`` and ``pos``. Returns the inserted rows (with ``ingested_at``),
-        materialized by a checkpoint before they are written.
+        Only the key columns of stored history within the range of ``batch_time`` are
+        read, which partitions and Parquet statistics prune."""
+        lo, hi = rows.agg(F.min("batch_time"), F.max("batch_time")).first()
+        if lo is None:
+            return rows
+        stored = self.history(days=(lo // DAY, hi // DAY)).where(F.col("batch_time").between(lo, hi))
+        return rows.join(stored.select("icao24", "batch_time"), ["icao24", "batch_time"], "left_anti")
 
-        The anti join reads only the key columns of stored history within the
-        incoming batch_time range, which Parquet statistics prune.
-        """
-        checkpoint_dir(self.spark)
-        winners = materialize(snapshots.first_delivered(offered), "winners")
-        bounds = winners.agg(F.min("batch_time").alias("lo"), F.max("batch_time").alias("hi")).first()
-        if bounds is None or bounds["lo"] is None:
-            return self.spark.createDataFrame([], self.schema("state_vectors"))
-        stored = (self.history(days=(bounds["lo"] // DAY, bounds["hi"] // DAY))
-                  .where(F.col("batch_time").between(bounds["lo"], bounds["hi"]))
-                  .select("icao24", "batch_time"))
-        new = (winners.join(stored, ["icao24", "batch_time"], "left_anti")
-               .withColumn("ingested_at", F.current_timestamp())
-               .select(*self.schema("state_vectors").fieldNames()))
-        new = materialize(new, "history-new")
+    def _store(self, new: DataFrame) -> None:
+        """Append rows to their days. Rebalancing keeps a day in few files, but splits a large one over several tasks."""
         if not new.isEmpty():
             day = F.floor(F.col("batch_time") / F.lit(DAY)).cast("long")
-            # Rebalancing keeps a day in few files, but splits a large one over several tasks.
-            (new.withColumn("batch_day", day).hint("rebalance", "batch_day").sortWithinPartitions("batch_day", "batch_time")
+            new = new.select(*self.schema("state_vectors").fieldNames(), day.alias("batch_day"))
+            (new.hint("rebalance", "batch_day").sortWithinPartitions("batch_day", "batch_time")
              .write.mode("append").partitionBy("batch_day").parquet(self.path("state_vectors")))
-        return new
+
+    def _new_rows(self, offered: DataFrame, path: str) -> DataFrame:
+        """Rows that history takes from ``offered``, each with its file, written to ``path`` before history changes."""
+        winners = materialize(snapshots.first_delivered(offered), "winners")
+        new = self._absent(winners).withColumn("ingested_at", F.current_timestamp())
+        new = new.select(*self.schema("state_vectors").fieldNames(), "file_name")
+        new.write.parquet(path)
+        return self.spark.read.schema(new.schema).parquet(path)
+
+    def append_history(self, offered: DataFrame) -> DataFrame:
+        """Insert-if-absent on (icao24, batch_time): stored rows win, then first delivery.
+
+        ``offered`` holds decoded, positioned rows with a key plus ``landed_at``,
+        ``file_name`` and ``pos``. Returns the inserted rows (with ``ingested_at``).
+        """
+        new = self._new_rows(offered, scratch_path(self.spark, "history-new"))
+        self._store(new)
+        return new.select(*self.schema("state_vectors").fieldNames())
+
+    # -- loads that account for every file ---------------------------------------
+    def loaded_files(self) -> DataFrame:
+        """Files that earlier loads have finished with."""
+        return self.read_log("loaded_files", schemas.LOADED_FILES)
+
+    def load_files(self, docs: DataFrame, then: Callable[[DataFrame], None] | None = None) -> None:
+        """Load documents whose files aren't noted as loaded, and note them with their numbers of rows.
+
+        ``then`` gets the offered rows once history is complete, to update what depends
+        on it. Files are noted last, so a load that fails is taken up by the next one. The
+        rows it was adding are written down beforehand in a plan: the next load completes
+        them and counts them for the files that they came from.
+        """
+        docs = docs.join(self.loaded_files().select("file_name"), "file_name", "left_anti")
+        decoded = materialize(snapshots.decode_all(docs), "decoded")
+        offered = snapshots.offered_from(decoded)
+        self.quarantine(docs, decoded)
+
+        plan, taken = f"{self.root}/_loads/unfinished.json", StructType(
+            self.schema("state_vectors").fields + [StructField("file_name", schemas.StringType())])
+        parts = storage.read_json(self.spark, plan) or []
+        for part in parts:
+            self._store(self._absent(self.spark.read.schema(taken).parquet(part)))
+        parts.append(f"{self.root}/_loads/{uuid.uuid4().hex}")
+        new = self._new_rows(offered, parts[-1])
+        storage.write_text(self.spark, plan, json.dumps(parts))
+        self._store(new)
+        if then:
+            then(offered)
+
+        inserted = self.spark.read.schema(taken).parquet(*parts).groupBy("file_name").agg(F.count("*").alias("rows_inserted"))
+        counts = offered.groupBy("file_name").agg(F.count("*").alias("rows_offered")).join(inserted, "file_name", "left")
+        noted = docs.select("file_name", "landed_at").join(counts, "file_name", "left").na.fill(0)
+        self.append_log("loaded_files", materialize(noted.select(*schemas.LOADED_FILES.fieldNames()), "loaded-files"))
+        storage.write_text(self.spark, plan, "[]")
 
     def refresh_current(self) -> DataFrame:
         """Rebuild the current-flights mart from stored history and dimensions."""
@@ -327,3 +374,14 @@ class Warehouse:
             "states_seen": int(decoded.count()), "rows_offered": int(rows_offered),
             "rows_inserted": int(inserted), "newest_batch_time": newest, "current_aircraft": int(current),
         }
+
+    def daily_cycles(self, docs: DataFrame) -> list[dict]:
+        """One cycle for the documents of each UTC date on which some landed, in order, with the state that each leaves."""
+        day, out = F.to_date("landed_at"), []
+        for (date,) in docs.select(day.alias("day")).distinct().orderBy("day").collect():
+            report = self.cycle(docs.where(day == F.lit(date)))
+            stored = self.read("activity_metrics")
+            newest = stored.where(F.col("batch_time") == F.lit(report["newest_batch_time"])).select("total_aircraft").first()
+            out.append({"landing_day": date, "metrics_rows": stored.count(), "metrics_aircraft": newest and newest[0],
+                        **{k: report[k] for k in ("docs_read", "rows_inserted", "newest_batch_time", "current_aircraft")}})
+        return out

@@ -1,6 +1,6 @@
 """Declared schemas of the stored tables. Tables are always read with these."""
 
-from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType,
+from pyspark.sql.types import (ArrayType, BooleanType, DateType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType, TimestampType)
 
 HISTORY_COLUMNS = [
@@ -66,6 +66,17 @@ QUARANTINE = StructType([
     StructField("reason", StringType()),
 ])
 
+# Files that loads have finished with: states offered to history, and rows that history took from each.
+LOADED_FILES = StructType([
+    StructField("file_name", StringType()), StructField("landed_at", TimestampType()),
+    StructField("rows_offered", LongType()), StructField("rows_inserted", LongType()),
+])
+# Arrivals in a landing folder: the name of each file in it, where it came from, and when.
+ARRIVALS = StructType([
+    StructField("file", StringType()), StructField("file_name", StringType()),
+    StructField("landed_at", TimestampType()),
+])
+
 LATEST_STATE = StructType([
     StructField("icao24", StringType()), StructField("batch_time", LongType()),
     StructField("callsign", StringType()), StructField("origin_country", StringType()),
@@ -82,3 +93,10 @@ ELT_REPORT = StructType([
     StructField("rows_inserted", LongType()), StructField("newest_batch_time", LongType()),
     StructField("current_aircraft", LongType()),
 ])
+
+DAILY_REPORT = StructType([
+    StructField("landing_day", DateType()), StructField("docs_read", LongType()),
+    StructField("rows_inserted", LongType()), StructField("newest_batch_time", LongType()),
+    StructField("current_aircraft", LongType()), StructField("metrics_rows", LongType()),
+    StructField("metrics_aircraft", LongType()),
+])

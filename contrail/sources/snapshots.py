@@ -128,7 +128,7 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     """
     closed = F.concat(F.lit("["), F.col("body"), F.lit(",{}]"))
     other_json = F.size(F.try_variant_get(F.try_parse_json(closed), "$", "array<variant>")) == 2
-    parsed = docs.select("file_name", "landed_at", "body", F.from_json(closed, _PARSED).alias("_docs"))
+    parsed = docs.select("file_name", "landed_at", "body", F.from_json(closed, _PARSED, {"allowSingleQuotes": "false"}).alias("_docs"))
     time_v, states = F.get("_docs", F.lit(0)).time, F.get("_docs", F.lit(0)).states
     alone = F.size("_docs") == 2
     integral = alone & _present(time_v) & _vtype(time_v).isin(_INTEGER_TYPES)

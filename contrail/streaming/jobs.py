@@ -11,6 +11,8 @@ result does not depend on how the input is cut into triggers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,8 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from contrail import schemas
 from contrail.functions import codes, units
 from contrail.plans.warehouse import Warehouse
-from contrail.session import checkpoint_dir, materialize
-from contrail.sources import snapshots
+from contrail.sources import landing
 
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -48,32 +49,51 @@ def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool = True,
 
 # -- ingest of landed documents ------------------------------------------------
 
-def ingest_batch(wh: Warehouse, docs: DataFrame, backfill: bool = False) -> None:
-    """One trigger of landed documents: quarantine, history, mart, metrics.
+def load_next(wh: Warehouse, landed: DataFrame, n: int, then: Callable[[DataFrame], None] | None = None) -> None:
+    """Load the ``n`` documents that landed first among those not loaded yet.
 
-    Metrics: insert-once rows for the trigger's snapshot times, or with
-    ``backfill`` an upsert of every snapshot time the trigger delivered usable
-    rows for, recomputed over all stored rows of that snapshot.
+    A file stream brings files in the order of their modification times, which need not
+    be that of delivery. So a trigger only says how many documents to take; which ones
+    follows from ``landed_at``. All triggers together take every document, and one that is
+    repeated after a failure goes on where it stopped. Only names and times are compared.
     """
-    checkpoint_dir(wh.spark)
-    decoded = materialize(snapshots.decode_all(docs), "decoded")
-    offered = snapshots.offered_from(decoded)
-    wh.quarantine(docs, decoded)
-    wh.append_history(offered)
-    wh.refresh_current()
-    times = offered.select("batch_time").distinct()
-    if backfill:
-        wh.upsert_metrics(times)
-    else:
-        wh.append_metrics(times)
-
-
-def start_ingest(spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str, *,
+    waiting = landed.select("landed_at", "file_name").join(wh.loaded_files().select("file_name"), "file_name", "left_anti")
+    if waiting.count() > n:
+        landed = landed.join(waiting.orderBy("landed_at", "file_name").limit(n).select("file_name"), "file_name", "left_semi")
+    wh.load_files(landed, then)
+
+
+def start_ingest(spark: SparkSession, path: str, wh: Warehouse, checkpoint: str, *,
                  backfill: bool = False, available_now: bool = True,
                  max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep history, the current mart and metrics up to date as documents land."""
-    stream = read_stream(spark, landing, schemas.SNAPSHOT_DOCS, max_files_per_trigger)
-    return _start(stream, lambda df, _epoch: ingest_batch(wh, df, backfill), checkpoint, available_now)
+    """Keep history, the current mart and metrics up to date as documents land.
+
+    Metrics: insert-once rows for the trigger's snapshot times, or with ``backfill`` an
+    upsert of every snapshot time that the trigger delivered usable rows for, recomputed
+    over all stored rows of that snapshot.
+    """
+    def update(offered: DataFrame) -> None:
+        wh.refresh_current()
+        (wh.upsert_metrics if backfill else wh.append_metrics)(offered.select("batch_time").distinct())
+
+    def load(df: DataFrame, _epoch: int) -> None:
+        load_next(wh, spark.read.schema(schemas.SNAPSHOT_DOCS).parquet(path), df.count(), update)
+
+    stream = read_stream(spark, path, schemas.SNAPSHOT_DOCS, max_files_per_trigger)
+    return _start(stream, load, checkpoint, available_now)
+
+
+def start_folder_load(spark: SparkSession, folder: str, arrivals: str, wh: Warehouse, checkpoint: str, *,
+                      available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append the positions of a landing folder's files to history as they land; ``arrivals`` is a Parquet table."""
+    def load(df: DataFrame, _epoch: int) -> None:
+        listed = spark.read.schema(schemas.ARRIVALS).parquet(arrivals)
+        load_next(wh, landing.landed_files(spark, folder, listed), df.count())
+
+    reader = spark.readStream.format("binaryFile").schema(landing.FILES).option("recursiveFileLookup", True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _start(reader.load(folder), load, checkpoint, available_now)
 
 
 # -- watchers over the history table ----------------------------------------------

@@ -122,6 +122,7 @@ BODIES = [
     (f'{{"time": 99999999999999999999, "states": {STATE}}}', "missing_time"), (f'{{"time": "100", "states": {STATE}}}', "missing_time"),
     (f'{{"time": true, "states": {STATE}}}', "missing_time"), (f'{{"states": {STATE}}}', "missing_time"),
     ('{"time": 100, "states": 5}', "no_states"), ('{"time": 100, "states": []}', "no_states"), ('{"time": 100}', "no_states"),
+    ("{'time': 100, 'states': []}", "invalid_json"), ("""{"time": 100, 'states': [['a1']]}""", "invalid_json"),
     ('{"time": 100, "states": [[1', "invalid_json"), ("", "invalid_json"), ("5", "missing_time"), ("[1, 2]", "missing_time"), ("null", "missing_time"),
 ]
 

@@ -46,6 +46,8 @@ CASES = {
     "emergency_episodes": (jobs.emergency_episodes, sql.EMERGENCY_EPISODES),
     "altitude_gap_fill": (jobs.altitude_gap_fill, sql.ALTITUDE_GAP_FILL),
     "flight_segments_by_airline": (jobs.flight_segments_by_airline, sql.FLIGHT_SEGMENTS_BY_AIRLINE),
+    "flight_log": (jobs.flight_log, sql.FLIGHT_LOG),
+    "airport_traffic_history": (jobs.airport_traffic_history, sql.AIRPORT_TRAFFIC_HISTORY),
     "stale_positions": (jobs.stale_positions, sql.STALE_POSITIONS),
     "anomaly_threshold_sweep": (jobs.anomaly_threshold_sweep, sql.ANOMALY_THRESHOLD_SWEEP),
     "delivery_conflicts": (jobs.delivery_conflicts, sql.DELIVERY_CONFLICTS),

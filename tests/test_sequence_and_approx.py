@@ -90,10 +90,7 @@ def test_approx_top_prefixes_bounds(spark, data_root):
                          "WHERE length(callsign) >= 3 GROUP BY 1")
     total = exact["n"].sum()
     counts = dict(zip(exact["p"], exact["n"]))
-    assert len(got) <= 10
-    for p, n in counts.items():
-        if n > 0.02 * total and len([c for c in counts.values() if c > 0.02 * total]) <= 10:
-            assert p in got
+    assert {p for p, n in counts.items() if n > 0.02 * total} <= set(got)
     for p, est in got.items():
         assert abs(est - counts[p]) <= 0.005 * total and counts[p] >= 0.01 * total
 
@@ -134,3 +131,8 @@ def test_clusters_find_separated_regions(spark):
     assert sorted(r.positions for r in got) == [200, 200, 200]
     for c in centres:
         assert min(abs(r.latitude - c[0]) + abs(r.longitude - c[1]) for r in got) < 1.0
+
+
+def test_all_frequent_prefixes_are_listed(spark):
+    rows = spark.range(2000).selectExpr("concat(char(65 + id % 20), 'BC', id) AS callsign")
+    assert sorted(tuple(r) for r in approx.approx_top_prefixes(rows).collect()) == [(f"{chr(65 + i)}BC", 100) for i in range(20)]
