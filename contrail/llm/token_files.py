@@ -29,6 +29,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail import storage
 from contrail.llm import words
 from contrail.llm.tables import stored
 from contrail.session import scratch_path
@@ -37,7 +38,7 @@ from contrail.session import scratch_path
 SPREAD = 2
 MAX_TABLES = 40
 # Pieces of text whose ids a task remembers.
-CACHE_PIECES = 800_000
+CACHE_PIECES = 1_200_000
 _LEVEL_SEED = np.uint64(0xA0761D6478BD642F)
 
 
@@ -101,6 +102,7 @@ class Encoder:
 
     Its pattern always begins a new piece at a space before a letter, digit or mark. The
     text is cut there, and the ids of pieces are remembered, because most come again.
+    Texts that contain a special token are encoded whole.
     """
 
     _CUT = re.compile(" (?=[!-~¡-ɏ])")
@@ -114,7 +116,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.width = 2 if max(vocabulary.values()) < 1 << 16 else 4
         self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -140,21 +142,27 @@ class Encoder:
             else:
                 self.known.update(zip(part, self._ids([" " + x for x in part])))
 
-    def _all(self, needed: set[str]) -> dict[str, bytes]:
-        """Ids of all needed pieces; those of words without marks are remembered for later texts."""
-        marked = {x: m.groups() for x in needed if (m := self._MARKED.fullmatch(x))}
-        plain = needed.difference(marked).union(stem for stem, _ in marked.values())
+    def _remember(self, pieces: set[str]) -> None:
+        """Learn the ids of pieces that aren't known yet."""
         if len(self.known) > CACHE_PIECES:
             self.known, self.marks = {}, {}
+        new = pieces.difference(self.known)
+        marked = {x: m.groups() for x in new if (m := self._MARKED.fullmatch(x))}
         marks = list({tail for _, tail in marked.values()}.difference(self.marks))
         self.marks.update(zip(marks, self._ids(marks)))
-        self._learn(list(plain.difference(self.known)))
-        known, marks = self.known, self.marks
-        return {x: known[x] for x in needed.difference(marked)} | {x: known[a] + marks[b] for x, (a, b) in marked.items()}
+        stems = {stem for stem, _ in marked.values()}
+        self._learn(list(new.difference(marked).union(stems.difference(self.known))))
+        self.known.update((x, self.known[a] + self.marks[b]) for x, (a, b) in marked.items())
+
+    def _cut(self, text: str) -> list[str]:
+        if any(x in text for x in self.special):
+            return [text]
+        return self._CUT.split(text) if self._UNSAFE.search(text) or text.endswith(" ") else text.split(" ")
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        pieces = [self._CUT.split(x) if self._UNSAFE.search(x) or x.endswith(" ") else x.split(" ") for x in texts]
-        get = self._all(set().union(*(x[1:] for x in pieces))).__getitem__
+        pieces = [self._cut(x) for x in texts]
+        self._remember(set().union(*(x[1:] for x in pieces)))
+        get = self.known.__getitem__
         return [first + b"".join(map(get, x[1:])) for first, x in zip(self._ids([x[0] for x in pieces]), pieces)]
 
 
@@ -182,10 +190,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str | None = None, end
     Returns ``shard``, ``path`` (without suffix), ``first`` (ids before the shard),
     ``n_documents``, ``n_ids``.
     """
-    folder = folder or scratch_path(docs.sparkSession, "token-files")
-    if "://" not in folder and not folder.startswith("file:"):
-        folder = f"file://{os.path.abspath(folder)}"
-    folder = re.sub("^file:/(?!/)", "file:///", folder)
+    folder = storage.qualified(docs.sparkSession, folder or scratch_path(docs.sparkSession, "token-files"))
     where, name = fs.FileSystem.from_uri(folder)
     where.create_dir(name, recursive=True)
 
@@ -250,10 +255,24 @@ class Shard:
             self.index = KeyIndex(*(held[x] for x in ("tables", "table_sizes", "ranks", "places", "prints")))
 
     def documents(self) -> Iterator[tuple[int | None, int, np.ndarray]]:
-        """Key, offset and ids of every document in order."""
-        with self.files.open_input_stream(self.name) as source:
-            for key, valid, start, end in zip(self.keys.tolist(), self.valid.tolist(), self.offsets.tolist(), self.offsets[1:].tolist()):
-                yield key if valid else None, start, np.frombuffer(source.read((end - start) * self.width), f"<u{self.width}")
+        """Key, offset and ids of every document, found by its key; only null and repeated keys are taken in order."""
+        place, own = self.index.find(self.keys), np.arange(len(self.keys))
+        if (place[self.valid] < 0).any():
+            raise ValueError(f"the index of {self.name} lacks keys of its documents")
+        first = np.zeros(len(own), bool)
+        valid = np.flatnonzero(self.valid)
+        first[valid[np.unique(self.keys[valid], return_index=True)[1]]] = True
+        place = np.where(first, place, own)
+        # Neighbours in the file are read together.
+        block = self.offsets[place] * self.width // words.CHUNK_BYTES
+        cuts = np.flatnonzero((np.diff(place) != 1) | (np.diff(block) != 0)) + 1
+        with self.files.open_input_file(self.name) as source:
+            for part in np.split(place, cuts):
+                start, end = self.offsets[part[0]], self.offsets[part[-1] + 1]
+                ids = np.frombuffer(source.read_at(int(end - start) * self.width, int(start) * self.width), f"<u{self.width}")
+                for at in part.tolist():
+                    yield (self.keys[at].item() if self.valid[at] else None, self.offsets[at].item(),
+                           ids[self.offsets[at] - start : self.offsets[at + 1] - start])
 
     def lookup(self, keys: list[int]) -> list[np.ndarray | None]:
         """Ids of the documents with the given keys, None for keys that the shard doesn't have."""
@@ -274,5 +293,6 @@ def read_tokens(shards: DataFrame) -> DataFrame:
                 rows = [(key, first + start, len(ids), zlib.crc32(ids.astype("<u4"))) for key, start, ids in Shard(path).documents()]
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    dealt = shards.select("path", "first").repartition(F.col("path"))
+    tasks = min(shards.count(), max(int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions")), shards.sparkSession.sparkContext.defaultParallelism))
+    dealt = shards.select("path", "first").repartitionByRange(max(tasks, 1), "first")
     return dealt.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")

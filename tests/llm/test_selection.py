@@ -242,10 +242,14 @@ def test_token_files_of_tables(spark, folder, rows):
 
 
 def test_pieces_are_encoded_like_whole_texts():
-    encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = ["", " ", "  a", "a  b ", "a \n b\n  c", "it's  ...   x", "  y 　z", "日本 語", "<|endoftext|> a", "tab\t x", "é è"]
-    whole = [np.array(x.ids, "<u2").tobytes() for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
-    assert encoder.encode(texts) == whole
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, tokenizer = token_files.Encoder(path), Tokenizer.from_file(path)
+    texts = ["", " ", "  a", "a  b ", "a \n b\n  c", "it's  ...   x", "  y 　z", "日本 語", "<|endoftext|> a", "b <|endoftext|>c", "tab\t x", "é è",
+             "Well, well. Well, (well) x", "well, again."]
+    whole = [np.array(x.ids, "<u2").tobytes() for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert encoder.encode(texts) == whole == encoder.encode(texts)
 
 
 def test_token_lookup(spark, make_docs, tmp_path):
