@@ -14,9 +14,13 @@ shuffle, so one row per point crosses the network. A point is *resolved* when
 that best distance is provably smaller than the distance of any candidate
 outside the block: each of those is at least the chord from the point to the
 block's boundary away. Unresolved points go on to a coarser level (cells four times
-as large) and finally to a level holding every candidate. Levels feed each other
-through the same shuffled aggregates, which Spark reuses, so no level is
-computed twice.
+as large). Levels feed each other through the same shuffled aggregates, which Spark
+reuses, so no level is computed twice.
+
+The few points that no level settles, far from every candidate, are searched by bounds
+from the coarsest cells down. The box around a cell's candidates says how near the
+nearest of them is at least and at most. A cell is only opened if it can still hold
+a candidate as near as the nearest that another cell surely holds.
 
 The candidate side is counted first. Up to ``broadcast_limit`` candidates the
 block tables are broadcast and the point side is joined without a shuffle;
@@ -28,6 +32,7 @@ costs no more than any other.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +44,8 @@ from contrail.session import materialize
 _TARGET_PER_BLOCK = 16
 # Growth of the cell size from one level to the next.
 _GROWTH = 4.0
+# Cells that the search by bounds divides further: those with more candidates, down to this size (about 1 km).
+_CROWDED, _SMALLEST = 64, 2e-4
 # Slack, in km, for floating-point error when comparing a distance with a bound.
 _EPS_KM = 1e-3
 # Score = rounded km * _RANK_SPAN + label rank, so that min(score) orders by km, then label.
@@ -109,6 +116,52 @@ def _located(df: DataFrame, lat: str, lon: str) -> DataFrame:
                     (F.col("_pcos") * F.sin("_prad")).alias("_py"), F.col("_psin").alias("_pz"))
 
 
+def _cells(cands: DataFrame, size: float, parent: float | None) -> DataFrame:
+    """Cells of one size that hold candidates, each with its parent cell and the box around its candidates."""
+    cell = lambda c: _cell_key(*[F.floor(F.col(a) / F.lit(c)) for a in ("_x", "_y", "_z")], c)
+    inside = F.lit(0).cast("long") if parent is None else cell(parent)
+    return cands.groupBy(cell(size).alias("_cell"), inside.alias("_in")).agg(
+        *[f(a).alias(f"{a}_{end}") for a in ("_x", "_y", "_z") for f, end in ((F.min, "lo"), (F.max, "hi"))])
+
+
+def _search_sizes(cands: DataFrame, sizes: list[float]) -> list[float]:
+    """Cell sizes from large to small, the last so small that no cell is crowded, even if candidates cluster."""
+    sizes = sizes[::-1]
+    while sizes[-1] > _SMALLEST:
+        fullest = cands.groupBy(*[F.floor(F.col(a) / F.lit(sizes[-1])) for a in ("_x", "_y", "_z")]).count().agg(F.max("count")).first()[0]
+        if fullest <= _CROWDED:
+            break
+        sizes.append(sizes[-1] / _GROWTH)
+    return sizes
+
+
+def _km_to_box(farthest: bool) -> Column:
+    """Distance from a point to the nearest place in a cell's box, or to the farthest."""
+    squares = []
+    for a, p in (("_x", "_px"), ("_y", "_py"), ("_z", "_pz")):
+        below, above = F.col(f"{a}_lo") - F.col(p), F.col(p) - F.col(f"{a}_hi")
+        side = F.greatest(F.abs(below), F.abs(above)) if farthest else F.greatest(below, above, F.lit(0.0))
+        squares.append(side * side)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(squares[0] + squares[1] + squares[2]) / F.lit(2.0)))
+
+
+def _search(points: DataFrame, key: list[str], cands: DataFrame, sizes: list[float], small: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Best score of each point, opening cells from the largest size down only where a best candidate can be."""
+    points = points.withColumn("_in", F.lit(0).cast("long"))
+    held = points.columns[:-1]
+    for parent, size in zip([None, *sizes], sizes):
+        cells = _cells(cands, size, parent)
+        # The largest cells are at most a few hundred, however many candidates there are.
+        found = points.join(F.broadcast(cells) if parent is None else small(cells), "_in")
+        sure = F.min(_km_to_box(True)).over(Window.partitionBy(*key))
+        found = found.select(*held, "_cell", _km_to_box(False).alias("_least"), sure.alias("_sure"))
+        # Distances count in whole km, so candidates up to 1 km farther can still tie.
+        points = found.where(F.col("_least") <= F.col("_sure") + F.lit(1 + _EPS_KM)).select(*held, F.col("_cell").alias("_in"))
+    cell = _cell_key(*[F.floor(F.col(a) / F.lit(sizes[-1])) for a in ("_x", "_y", "_z")], sizes[-1])
+    pairs = points.join(small(cands.select(cell.alias("_in"), "_rank", "_ccos", "_csin", "_crad")), "_in")
+    return pairs.groupBy(*key, "_mult").agg(F.min(_score()).alias("_best"))
+
+
 def nearest_join(points: DataFrame, candidates: DataFrame, *, lat: str = "latitude",
                  lon: str = "longitude", cand_lat: str = "latitude", cand_lon: str = "longitude",
                  cand_label: str = "iata", label_out: str = "nearest_airport",
@@ -125,13 +178,15 @@ def nearest_join(points: DataFrame, candidates: DataFrame, *, lat: str = "latitu
     cands = (candidates.where(F.col(cand_lat).isNotNull() & F.col(cand_lon).isNotNull())
              .select(F.col(cand_label).alias("_label"), F.col(cand_lat).alias("_clat"),
                      F.col(cand_lon).alias("_clon")))
-    # The candidate side is a dimension: rank its labels (ascending, null last) and
+    # The candidate side is a dimension: rank its distinct labels (ascending, null last) and
     # materialize it once, so every level reads the same small table.
-    rank = F.dense_rank().over(Window.orderBy(F.col("_label").asc_nulls_last())).cast("long")
+    ranks = cands.select(F.col("_label").alias("_ranked")).distinct()
+    ranks = ranks.withColumn("_rank", F.row_number().over(Window.orderBy(F.col("_ranked").asc_nulls_last())).cast("long"))
+    cands = cands.join(ranks, F.col("_label").eqNullSafe(F.col("_ranked")))
     cp, lp = F.radians("_clat"), F.radians("_clon")
     cands = materialize(cands.select(
         *[u.alias(a) for u, a in zip(_unit(F.col("_clat"), F.col("_clon")), ("_x", "_y", "_z"))],
-        "_label", rank.alias("_rank"), F.cos(cp).alias("_ccos"), F.sin(cp).alias("_csin"),
+        "_label", "_rank", F.cos(cp).alias("_ccos"), F.sin(cp).alias("_csin"),
         lp.alias("_crad")), "candidates")
     n = cands.count()
     if n == 0:
@@ -171,22 +226,22 @@ def nearest_join(points: DataFrame, candidates: DataFrame, *, lat: str = "latitu
                             F.when(settled, F.col("_lvl")).otherwise(F.col("_best")).alias("_best"),
                             (F.col("_done") | settled).alias("_done"))
 
-    for c in _grid_sizes(n, per_block, growth):
+    sizes = _grid_sizes(n, per_block, growth)
+    for c in sizes:
         key, bound = _block_of_point(c)
         bound_km = F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), bound / F.lit(2.0)))
         df = settle(df, key, small(_blocks_of_candidates(cands, c)), bound_km)
-    # Last level: every candidate, for the few points no block could settle.
-    everything = cands.select("_rank", "_ccos", "_csin", "_crad")
-    if use_broadcast:
-        df = settle(df, F.lit(0).cast("long"), F.broadcast(everything.withColumn("_bkey", F.lit(0).cast("long"))),
-                    None)
+    if sizes:
+        # A settled point is told by its score: a filter on _done would be pushed into the
+        # levels of one branch only, and both would then be computed from the start.
+        best = df.where("_best IS NOT NULL").select(*cols, "_mult", "_best").union(
+            _search(df.where("_best IS NULL").drop("_best", "_done"), cols, cands, _search_sizes(cands, sizes), small))
     else:
-        salts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        copies = everything.withColumn("_bkey", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                                     F.lit(salts - 1).cast("long"))))
-        df = settle(df, F.pmod(F.xxhash64(*[F.col(x) for x in cols]), F.lit(salts)), copies, None)
+        # So few candidates that the grid has no level: every point meets them all.
+        everything = cands.select(F.lit(0).cast("long").alias("_bkey"), "_rank", "_ccos", "_csin", "_crad")
+        best = settle(df, F.lit(0).cast("long"), F.broadcast(everything), None)
 
-    result = df.where(F.col("_best").isNotNull()).select(
+    result = best.where(F.col("_best").isNotNull()).select(
         *cols, "_best", F.explode(F.array_repeat(F.lit(0), F.col("_mult").cast("int"))).alias("_r"))
     result = result.join(F.broadcast(labels) if use_broadcast else labels,
                          F.pmod(F.col("_best"), F.lit(_RANK_SPAN)) == F.col("_rank"))

@@ -89,6 +89,15 @@ def test_shuffle_mode_matches_broadcast(spark):
     assert run(spark, points, airports, broadcast_limit=10) == run(spark, points, airports)
 
 
+def test_far_points_and_clustered_airports(spark):
+    rnd = random.Random(8)
+    points = [(i, rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for i in range(60)] + [(99, 90.0, 0.0), (100, -90.0, 0.0)]
+    # Two dense clusters, and a ring at one distance from the poles.
+    airports = [(f"A{i:03d}", 40 + rnd.gauss(0, 0.2), 100 * (i % 2) + rnd.gauss(0, 0.2)) for i in range(800)]
+    airports += [(f"R{i:02d}", 1.0, 4.0 * i) for i in range(90)]
+    assert run(spark, points, airports) == run(spark, points, airports, broadcast_limit=10) == brute(spark, points, airports)
+
+
 def test_pairs_within_radius_matches_every_pair(spark):
     rnd = random.Random(5)
     points = [(i, rnd.uniform(-2, 2), rnd.uniform(179, 181) - 360 * (i % 2)) for i in range(200)]
