@@ -22,6 +22,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ from contrail.session import scratch_path
 SPREAD = 2
 MAX_TABLES = 40
 # Pieces of text whose ids a task remembers.
-CACHE_PIECES = 1_200_000
+CACHE_PIECES = 1_600_000
 _LEVEL_SEED = np.uint64(0xA0761D6478BD642F)
 
 
@@ -143,9 +144,9 @@ class Encoder:
                 self.known.update(zip(part, self._ids([" " + x for x in part])))
 
     def _remember(self, pieces: set[str]) -> None:
-        """Learn the ids of pieces that aren't known yet."""
+        """Learn the ids of pieces that aren't known yet. If they get too many, those learned first stay: frequent ones come early."""
         if len(self.known) > CACHE_PIECES:
-            self.known, self.marks = {}, {}
+            self.known = dict(islice(self.known.items(), CACHE_PIECES // 2))
         new = pieces.difference(self.known)
         marked = {x: m.groups() for x in new if (m := self._MARKED.fullmatch(x))}
         marks = list({tail for _, tail in marked.values()}.difference(self.marks))
