@@ -152,16 +152,16 @@ def quality_trend(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.quality_trend(Tables(spark, folder).history())
 
 
-def recent_batches(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.recent_batches(Tables(spark, folder).history())
+def recent_batches(spark: SparkSession, folder: str, min_cov: float = 90.0) -> DataFrame:
+    return metrics.recent_batches(Tables(spark, folder).history(), min_cov)
 
 
 def batch_age(spark: SparkSession, folder: str, now: int = DEFAULT_NOW) -> DataFrame:
     return metrics.batch_age(Tables(spark, folder).history(), now)
 
 
-def quality_gate(spark: SparkSession, folder: str, now: int = DEFAULT_NOW) -> DataFrame:
-    return metrics.quality_gate(Tables(spark, folder).history(), now)
+def quality_gate(spark: SparkSession, folder: str, now: int = DEFAULT_NOW, min_cov: float = 90.0, max_age_min: int = 15) -> DataFrame:
+    return metrics.quality_gate(Tables(spark, folder).history(), now, min_cov, max_age_min)
 
 
 def hourly_activity(spark: SparkSession, folder: str) -> DataFrame:

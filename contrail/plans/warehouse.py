@@ -26,6 +26,7 @@ import json
 import time
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +61,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.attached_history = list(attached_history or [])
+        # Folders made through this object, with the time: the only ones that ``clean_up`` removes.
+        self._made: dict[str, float] = {}
 
     # -- schemas ---------------------------------------------------------------
     def path(self, table: str) -> str:
@@ -118,9 +121,8 @@ class Warehouse:
             if days is not None:
                 d = d.where(F.col("batch_time").between(days[0] * DAY, (days[1] + 1) * DAY - 1))
             parts.append(d)
-        if storage.exists(self.spark, self.path("state_vectors")):
-            own = self.spark.read.schema(StructType(schema.fields + [StructField("batch_day", LongType())])) \
-                .parquet(self.path("state_vectors"))
+        own = self._own()
+        if own is not None:
             if days is not None:
                 own = own.where(F.col("batch_day").between(days[0], days[1]))
             parts.append(own.select(*names))
@@ -131,6 +133,20 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
+    def _parts(self) -> list[dict]:
+        """Folders of the rows stored here; days ``merged`` into a later folder no longer count in an earlier one."""
+        return storage.read_json(self.spark, self._schema_file("_history_parts")) or [{"folder": "state_vectors", "merged": []}]
+
+    def _own(self) -> DataFrame | None:
+        """Rows stored here with their ``batch_day``, None before the table exists."""
+        if not storage.exists(self.spark, self.path("state_vectors")):
+            return None
+        schema, rows = StructType(self.schema("state_vectors").fields + [StructField("batch_day", LongType())]), []
+        for part in self._parts():
+            stored = self.spark.read.schema(schema).parquet(self.path(part["folder"]))
+            rows.append(stored.where(~F.col("batch_day").isin(part["merged"])) if part["merged"] else stored)
+        return reduce(DataFrame.unionByName, rows)
+
     def newest_rows(self) -> DataFrame:
         """Rows of the newest stored snapshot, reading one day of the rows stored here.
 
@@ -140,9 +156,8 @@ class Warehouse:
         newest = []
         for p in self.attached_history:
             newest.append(self.spark.read.schema(schema).parquet(p).agg(F.max("batch_time")).first()[0])
-        if storage.exists(self.spark, self.path("state_vectors")):
-            own = self.spark.read.schema(StructType(schema.fields + [StructField("batch_day", LongType())])) \
-                .parquet(self.path("state_vectors"))
+        own = self._own()
+        if own is not None:
             day = own.select(F.max("batch_day")).first()[0]
             if day is not None:
                 newest.append(own.where(F.col("batch_day") == day).agg(F.max("batch_time")).first()[0])
@@ -158,6 +173,7 @@ class Warehouse:
         stamp = f"{int(time.time() * 1000):015d}"
         target = f"{self.path(table)}/version-{stamp}-{uuid.uuid4().hex[:8]}"
         df.select(*self.schema(table).fieldNames()).write.mode("errorifexists").parquet(target)
+        self._made[target] = time.time()
         return target
 
     def create_missing(self) -> list[str]:
@@ -229,7 +245,7 @@ class Warehouse:
             day = F.floor(F.col("batch_time") / F.lit(DAY)).cast("long")
             new = new.select(*self.schema("state_vectors").fieldNames(), day.alias("batch_day"))
             (new.hint("rebalance", "batch_day").sortWithinPartitions("batch_day", "batch_time")
-             .write.mode("append").partitionBy("batch_day").parquet(self.path("state_vectors")))
+             .write.mode("append").partitionBy("batch_day").parquet(self.path(self._parts()[-1]["folder"])))
 
     def _new_rows(self, offered: DataFrame, path: str) -> DataFrame:
         """Rows that history takes from ``offered``, each with its file, written to ``path`` before history changes."""
@@ -274,6 +290,7 @@ class Warehouse:
             self._store(self._absent(self.spark.read.schema(taken).parquet(part)))
         parts.append(f"{self.root}/_loads/{uuid.uuid4().hex}")
         new = self._new_rows(offered, parts[-1])
+        self._made[parts[-1]] = time.time()
         storage.write_text(self.spark, plan, json.dumps(parts))
         self._store(new)
         if then:
@@ -285,6 +302,44 @@ class Warehouse:
         self.append_log("loaded_files", materialize(noted.select(*schemas.LOADED_FILES.fieldNames()), "loaded-files"))
         storage.write_text(self.spark, plan, "[]")
 
+    # -- clean-up ----------------------------------------------------------------
+    def _files_by_day(self) -> DataFrame:
+        rows = self._own().select("batch_day", F.input_file_name().alias("file"))
+        return rows.groupBy("batch_day").agg(F.count("*").alias("rows"), F.count_distinct("file").alias("files"))
+
+    def merge_small_files(self) -> DataFrame:
+        """Rewrite each day that has several files into as few as its size needs; returns files before and after.
+
+        The merged days go to a new folder. One small file says which folder counts for which
+        day, and it is replaced whole, so a reader sees the old files of a day or the new
+        ones. The old ones stay for readers that have begun; nothing new refers to them.
+        """
+        before = materialize(self._files_by_day(), "files-before")
+        days = [r.batch_day for r in before.where("files > 1").select("batch_day").collect()]
+        if days:
+            folder, parts = f"state_vectors-{uuid.uuid4().hex[:12]}", self._parts()
+            rows = self._own().where(F.col("batch_day").isin(days))
+            (rows.hint("rebalance", "batch_day").sortWithinPartitions("batch_day", "batch_time")
+             .write.partitionBy("batch_day").parquet(self.path(folder)))
+            parts = [p | {"merged": sorted({*p["merged"], *days})} for p in parts] + [{"folder": folder, "merged": []}]
+            storage.write_text(self.spark, self._schema_file("_history_parts"), json.dumps(parts))
+        after = self._files_by_day().withColumnRenamed("files", "files_after")
+        day = F.date_add(F.lit("1970-01-01").cast("date"), F.col("batch_day").cast("int"))
+        return after.join(before.select("batch_day", F.col("files").alias("files_before")), "batch_day").select(
+            day.alias("day"), "rows", "files_before", "files_after")
+
+    def remove_leftovers(self, grace_s: int = 3600) -> list[str]:
+        """Remove replaced versions of tables and the row lists of finished loads, if they were made through this object.
+
+        What is younger than ``grace_s`` seconds stays, because readers may still use it."""
+        unfinished = storage.read_json(self.spark, f"{self.root}/_loads/unfinished.json") or []
+        current = {self._current_version(path.rsplit("/", 2)[1]) for path in self._made if "/version-" in path}
+        gone = [path for path, made in self._made.items() if path not in current and path not in unfinished and time.time() - made >= grace_s]
+        for path in gone:
+            storage.remove(self.spark, path)
+            del self._made[path]
+        return gone
+
     def refresh_current(self) -> DataFrame:
         """Rebuild the current-flights mart from stored history and dimensions."""
         current = marts.build_current(self.newest_rows(), self.read("airports"), self.read("airlines"))

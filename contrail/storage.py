@@ -33,6 +33,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Callers pass only what they made themselves in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file whole: to a temporary name first, then renamed into place."""
     fs, p = _fs(spark, path)
