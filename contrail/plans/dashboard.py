@@ -135,9 +135,10 @@ def ops_overview(current: DataFrame, history: DataFrame) -> DataFrame:
 
     Columns: panel, rank (order within the panel, null where order is not
     meaningful), item, value and detail. Panels: kpi, alerts, top_airlines,
-    busiest_hubs, top_countries, anomalies, map (points per layer), flights
-    (aircraft listed) and activity_trend (airborne per snapshot). ``current`` is
-    the stored mart, read once per panel.
+    busiest_hubs, top_countries, anomalies, map (each point of each layer), flights
+    (each row of the listing) and activity_trend (airborne per snapshot). Points and
+    listed flights are JSON objects in detail. ``current`` is the stored mart, read once
+    per panel.
     """
     from contrail.plans.metrics import activity_trend, latest_kpis
 
@@ -162,9 +163,10 @@ def ops_overview(current: DataFrame, history: DataFrame) -> DataFrame:
         parts.append(rows(ranked, panel, F.col(key), F.col("aircraft"), rank=F.col("_rank")))
     counts = anomaly_counts(current)
     parts.append(rows(counts, "anomalies", F.col("rule"), F.col("aircraft")))
-    layers = map_points(current).groupBy("layer").count()
-    parts.append(rows(layers, "map", F.col("layer"), F.col("count")))
-    parts.append(rows(current.agg(F.count(F.lit(1)).alias("n")), "flights", F.lit("listed"), F.col("n")))
+    whole = lambda df: F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+    points, listing = map_points(current).drop("icao24"), flight_listing(current)
+    parts.append(rows(points, "map", F.col("layer"), F.lit(None), whole(points.drop("layer"))))
+    parts.append(rows(listing, "flights", F.col(listing.columns[0]), F.lit(None), whole(listing)))
     trend = activity_trend(history)
     parts.append(rows(trend, "activity_trend", F.date_format("snapshot_ts", "yyyy-MM-dd HH:mm:ss"),
                       F.col("airborne"), F.col("avg_altitude_ft")))

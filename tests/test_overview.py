@@ -1,5 +1,7 @@
 """The overview panels agree with the jobs that compute each figure on its own."""
 
+import json
+
 from contrail import jobs
 
 
@@ -19,9 +21,10 @@ def test_overview_panels_match_their_jobs(spark, data_root):
         assert got == want
     assert {r.item: r.value for r in panel["anomalies"]} == {
         r.rule: float(r.aircraft) for r in jobs.anomaly_counts(spark, folder).collect()}
-    layers = {}
-    for r in jobs.map_points(spark, folder).collect():
-        layers[r.layer] = layers.get(r.layer, 0) + 1
-    assert {r.item: r.value for r in panel["map"]} == {k: float(v) for k, v in layers.items()}
+    as_text = lambda r: repr(sorted((k, v) for k, v in r.items()))
+    points = [r.asDict() for r in jobs.map_points(spark, folder).drop("icao24").collect()]
+    assert sorted(map(as_text, points)) == sorted(as_text(json.loads(r.detail) | {"layer": r.item}) for r in panel["map"])
+    listed = [r.asDict() for r in jobs.flight_listing(spark, folder).collect()]
+    assert sorted(map(as_text, listed)) == sorted(as_text(json.loads(r.detail)) for r in panel["flights"])
     assert len(panel.get("alerts", [])) == jobs.active_alerts(spark, folder).count()
     assert len(panel["activity_trend"]) == jobs.activity_trend(spark, folder).count()
