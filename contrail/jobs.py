@@ -15,6 +15,7 @@ from contrail.schemas import DAILY_REPORT, ELT_REPORT, HISTORY_NAMES, POSITION_N
 from contrail.session import scratch_path
 from contrail.plans import approx, dashboard, dimensions, flights, history, marts, metrics, models
 from contrail.sources import landing, snapshots
+from contrail.streaming import contact
 from contrail.streaming import jobs as streams
 
 # Moments used when a job is run without an explicit clock: the replay moment of
@@ -454,3 +455,10 @@ def stream_quality_alerts(spark: SparkSession, folder: str) -> DataFrame:
     t, wh = open_warehouse(spark, folder)
     _run(streams.start_quality_watch(spark, t.path("state_vectors"), wh, scratch_path(spark, "stream-ckpt")))
     return streams.low_coverage(wh)
+
+
+def lost_contact_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Aircraft lost in the air: silent for more than 15 minutes of feed time, with their last known position."""
+    t, wh = open_warehouse(spark, folder)
+    _run(contact.start_contact_watch(spark, t.path("state_vectors"), wh, scratch_path(spark, "stream-ckpt")))
+    return contact.standing_alerts(wh)

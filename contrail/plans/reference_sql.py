@@ -418,6 +418,17 @@ SELECT icao24, squawk,
 FROM state_vectors WHERE {_EMERGENCY} GROUP BY icao24, squawk
 """
 
+LOST_CONTACT_STREAM = """
+WITH times AS (SELECT DISTINCT batch_time FROM state_vectors),
+due AS (SELECT a.batch_time, min(b.batch_time) AS alert_batch_time
+        FROM times a JOIN times b ON b.batch_time > a.batch_time + 900 GROUP BY a.batch_time)
+SELECT DISTINCT icao24, batch_time AS last_batch_time, alert_batch_time, callsign, longitude, latitude
+FROM state_vectors s JOIN due USING (batch_time)
+WHERE on_ground = false AND NOT EXISTS (
+    SELECT 1 FROM state_vectors n
+    WHERE n.icao24 = s.icao24 AND n.batch_time > s.batch_time AND n.batch_time <= due.alert_batch_time)
+"""
+
 STREAM_QUALITY_ALERTS = f"""
 SELECT batch_time, rows, altitude_cov FROM ({QUALITY_REPORT}) WHERE altitude_cov < 90
 """

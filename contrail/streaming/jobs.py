@@ -39,8 +39,9 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool = True,
-           interval: str = "300 seconds", output_mode: str = "append") -> StreamingQuery:
+def start_batches(stream: DataFrame, fn, checkpoint: str, available_now: bool = True,
+                  interval: str = "300 seconds", output_mode: str = "append") -> StreamingQuery:
+    """Start a checkpointed stream that hands each trigger's rows to ``fn``."""
     writer = (stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
               .outputMode(output_mode))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -80,7 +81,7 @@ def start_ingest(spark: SparkSession, path: str, wh: Warehouse, checkpoint: str,
         load_next(wh, spark.read.schema(schemas.SNAPSHOT_DOCS).parquet(path), df.count(), update)
 
     stream = read_stream(spark, path, schemas.SNAPSHOT_DOCS, max_files_per_trigger)
-    return _start(stream, load, checkpoint, available_now)
+    return start_batches(stream, load, checkpoint, available_now)
 
 
 def start_folder_load(spark: SparkSession, folder: str, arrivals: str, wh: Warehouse, checkpoint: str, *,
@@ -93,7 +94,7 @@ def start_folder_load(spark: SparkSession, folder: str, arrivals: str, wh: Wareh
     reader = spark.readStream.format("binaryFile").schema(landing.FILES).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _start(reader.load(folder), load, checkpoint, available_now)
+    return start_batches(reader.load(folder), load, checkpoint, available_now)
 
 
 # -- watchers over the history table ----------------------------------------------
@@ -114,7 +115,7 @@ def merge_latest_state(wh: Warehouse, rows: DataFrame, table: str = "latest_stat
 def start_latest_state(spark: SparkSession, history_path: str, wh: Warehouse, checkpoint: str,
                        available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     stream = read_stream(spark, history_path, schemas.HISTORY, max_files_per_trigger)
-    return _start(stream, lambda df, _e: merge_latest_state(wh, df), checkpoint, available_now)
+    return start_batches(stream, lambda df, _e: merge_latest_state(wh, df), checkpoint, available_now)
 
 
 ALERTS = schemas.StructType([
@@ -146,7 +147,7 @@ def start_emergency_alerts(spark: SparkSession, history_path: str, wh: Warehouse
                            available_now: bool = True,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     stream = read_stream(spark, history_path, schemas.HISTORY, max_files_per_trigger)
-    return _start(stream, lambda df, _e: record_alerts(wh, df), checkpoint, available_now)
+    return start_batches(stream, lambda df, _e: record_alerts(wh, df), checkpoint, available_now)
 
 
 QUALITY_STATE = schemas.StructType([
@@ -174,8 +175,8 @@ def start_quality_watch(spark: SparkSession, history_path: str, wh: Warehouse, c
     totals = stream.groupBy("batch_time").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("baro_altitude").isNotNull()).alias("with_altitude"))
-    return _start(totals, lambda df, _e: update_quality(wh, df), checkpoint, available_now,
-                  output_mode="update")
+    return start_batches(totals, lambda df, _e: update_quality(wh, df), checkpoint, available_now,
+                         output_mode="update")
 
 
 def low_coverage(wh: Warehouse, min_cov: float = 90.0, table: str = "snapshot_quality") -> DataFrame:

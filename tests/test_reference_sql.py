@@ -69,6 +69,7 @@ CASES = {
     "latest_state_merge": (jobs.latest_state_merge, sql.LATEST_STATE_MERGE),
     "emergency_alert_stream": (jobs.emergency_alert_stream, sql.EMERGENCY_ALERT_STREAM),
     "stream_quality_alerts": (jobs.stream_quality_alerts, sql.STREAM_QUALITY_ALERTS),
+    "lost_contact_stream": (jobs.lost_contact_stream, sql.LOST_CONTACT_STREAM),
     "state_decode": (jobs.state_decode, sql.STATE_DECODE),
     "position_filter": (jobs.position_filter, sql.POSITION_FILTER),
     "first_per_key": (jobs.first_per_key, sql.FIRST_PER_KEY),

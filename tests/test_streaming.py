@@ -11,6 +11,7 @@ from contrail.catalog import Tables
 from contrail.plans import metrics
 from contrail.plans.warehouse import Warehouse
 from contrail.session import scratch_path
+from contrail.streaming import contact
 from contrail.streaming import jobs as streams
 
 
@@ -90,3 +91,35 @@ def test_history_watchers_do_not_depend_on_triggers(spark, folder, tmp_path):
     assert log.count() == log.select("icao24", "squawk").distinct().count() == len(alerts)
     low = sorted(tuple(r) for r in streams.low_coverage(wh).collect())
     assert low == sorted(tuple(r) for r in jobs.stream_quality_alerts(spark, folder).collect())
+
+
+def test_lost_contacts_do_not_depend_on_arrival(spark, folder, tmp_path):
+    hist = str(tmp_path / "history")
+    _split(pq.read_table(f"{folder}/state_vectors.parquet"), hist, 5, [("icao24", "descending"), ("batch_time", "descending")])
+    wh = Warehouse(spark, scratch_path(spark, "wh-contact"), [])
+    for ckpt in (scratch_path(spark, "ckpt"), scratch_path(spark, "ckpt")):
+        _run(contact.start_contact_watch(spark, hist, wh, ckpt, max_files_per_trigger=1))
+    got = sorted(map(str, contact.standing_alerts(wh).collect()))
+    assert got and got == sorted(map(str, jobs.lost_contact_stream(spark, folder).collect()))
+
+
+def test_late_reports_withdraw_and_raise_alerts(spark):
+    """Made-up reports: (aircraft, time, on the ground)."""
+    wh = Warehouse(spark, scratch_path(spark, "wh-late"), [])
+
+    def arrive(*rows):
+        table = spark.createDataFrame([(i, t, g, "c", 1.0, 2.0) for i, t, g in rows],
+                                      "icao24 string, batch_time bigint, on_ground boolean, callsign string, longitude double, latitude double")
+        contact.watch_contact(wh, table)
+        return sorted((x.icao24, x.last_batch_time, x.alert_batch_time) for x in contact.standing_alerts(wh).collect())
+
+    assert arrive(("a", 0, False), ("b", 0, True), ("c", 0, None), ("d", 0, False)) == []
+    assert arrive(("b", 900, True)) == []
+    # The feed was silent until 3000: whoever is there again was not lost.
+    assert arrive(("a", 3000, False)) == [("d", 0, 3000)]
+    # A late snapshot shows that others were sending meanwhile.
+    assert arrive(("b", 1000, True)) == [("a", 0, 1000), ("d", 0, 1000)]
+    # A late report of the aircraft itself closes the gap.
+    assert arrive(("a", 800, False), ("a", 800, False)) == [("d", 0, 1000)]
+    logged = wh.read_log("lost_contact_log", contact.LOST_CONTACTS).collect()
+    assert sorted((x.icao24, x.last_batch_time) for x in logged) == [("a", 0), ("d", 0)]
