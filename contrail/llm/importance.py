@@ -9,6 +9,10 @@ proportion to their weights.
 A few words that target text never has (insults, say) hardly change the weight of a long
 document, so the passage with the lowest weight is judged by itself: if target text has
 next to none as bad, its document isn't drawn.
+
+Neither judgement may depend on length alone. The weight of a long text is that of its
+average stretch of usual length. The lowest of many passages is lower than that of a few,
+so it is compared with what target texts of the same length are expected to have.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ MAX_EXAMPLES = 20_000
 # Occurrences added to both counts of an n-gram; more keep rare ones from deciding.
 PRIOR, PASSAGE_PRIOR = 30, 2
 PASSAGE_WORDS = 5
+# Texts of more words get the mean log weight of so many of their words.
+USUAL_WORDS = 200
 # Shares of the held-out examples that lie above the levels for whole documents and for passages.
 TARGET_SHARE, PASSAGE_SHARE = 0.995, 0.998
 # Log weights are compared in these steps, so that the k-th highest is found by counting.
@@ -80,7 +86,7 @@ def log_ratios(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _weights(text: Column, ratios: np.ndarray, passage_ratios: np.ndarray) -> Column:
-    """Log weight of the text and of its lowest passage; null for a text without words."""
+    """Log weight of the text and of its lowest passage, and log of its words; null for a text without words."""
     def weigh(texts: pa.Array) -> pa.Array:
         found = words.split(texts, words.NOT_BLANK)
         bucket, of = _features(found)
@@ -89,11 +95,13 @@ def _weights(text: Column, ratios: np.ndarray, passage_ratios: np.ndarray) -> Co
         ends = np.minimum(np.arange(n) + PASSAGE_WORDS, found.first[found.text + 1])
         lowest = np.full(len(texts), np.inf)
         np.minimum.at(lowest, found.text, upto[ends] - upto[:-1])
+        many = np.maximum(np.diff(found.first), 1)
+        total = np.bincount(of, ratios[bucket], minlength=len(texts))
+        columns = [total * np.minimum(1, USUAL_WORDS / many), lowest, np.log(many)]
         none = np.diff(found.first) == 0
-        columns = [np.bincount(of, ratios[bucket], minlength=len(texts)), lowest]
-        return pa.StructArray.from_arrays([pa.array(x, mask=none) for x in columns], ["log_weight", "lowest_passage"])
+        return pa.StructArray.from_arrays([pa.array(x, mask=none) for x in columns], ["log_weight", "lowest_passage", "log_words"])
 
-    @F.arrow_udf("struct<log_weight: double, lowest_passage: double>")
+    @F.arrow_udf("struct<log_weight: double, lowest_passage: double, log_words: double>")
     def weights(texts: pa.Array) -> pa.Array:
         return words.by_chunk(texts, weigh)
 
@@ -125,6 +133,13 @@ def kth_highest(values: DataFrame, column: str, k: int) -> int | None:
         inside, shift = inside.where(F.shiftright("v", shift) == r), shift - 16
 
 
+def held_out(examples: DataFrame) -> DataFrame:
+    """The examples that are used (``example``), and which of them set the levels instead of counting the model (``held_out``)."""
+    sample = examples.select(F.col("doc_id").alias("example")).where("example is not null").distinct()
+    sample = sample.orderBy(F.xxhash64("example"), "example").limit(MAX_EXAMPLES)
+    return sample.withColumn("held_out", F.pmod(F.xxhash64(F.lit(SEED), "example"), F.lit(2)) == 1)
+
+
 def weigh_documents(docs: DataFrame, examples: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs``: key, id, log weight, noisy score and whether it was drawn.
 
@@ -134,13 +149,11 @@ def weigh_documents(docs: DataFrame, examples: DataFrame, doc_id: str = "doc_id"
     of the rest as many are drawn as reach the other. Texts without words have no
     weight and are never drawn; rows with equal scores are drawn or left together, so
     copies of a row share their fate. Without examples every document with words is drawn.
-    Returns ``row`` (see ``row_key``), ``doc_id``, ``log_weight``, ``lowest_passage``, ``score``, ``selected``.
+    Returns ``row`` (see ``row_key``), ``doc_id``, ``log_weight``, ``lowest_passage`` (adjusted to length),
+    ``score``, ``selected``.
     """
-    sample = examples.select(F.col("doc_id").alias("example")).where("example is not null").distinct()
-    sample = sample.orderBy(F.xxhash64("example"), "example").limit(MAX_EXAMPLES)
-    sample = sample.withColumn("held_out", F.pmod(F.xxhash64(F.lit(SEED), "example"), F.lit(2)) == 1)
     plain = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    marked = plain.join(F.broadcast(sample), F.col("doc_id") == F.col("example"), "left")
+    marked = plain.join(F.broadcast(held_out(examples)), F.col("doc_id") == F.col("example"), "left")
     counts = count_ngrams(marked, F.col("text"), F.coalesce(~F.col("held_out"), F.lit(False)))
     ratios = log_ratios(counts)
 
@@ -148,6 +161,9 @@ def weigh_documents(docs: DataFrame, examples: DataFrame, doc_id: str = "doc_id"
     weighed = weighed.select("row", "doc_id", "held_out", "w.*")
     weighed = weighed.withColumn("score", F.col("log_weight") + _gumbel(F.col("row")))
     weighed = stored(weighed.withColumn("step", F.round(F.col("score") * STEPS).cast("bigint")), "weights")
+    # How much lower the lowest passage is for each unit of log length.
+    slope = weighed.where("held_out").agg(F.regr_slope("lowest_passage", "log_words")).first()[0]
+    weighed = weighed.withColumn("lowest_passage", F.col("lowest_passage") - min(slope or 0.0, 0.0) * F.col("log_words"))
     low = lambda column, share: F.coalesce(F.percentile_approx(column, 1 - share, 10_000), F.lit(float("-inf")))
     level, passage = weighed.where("held_out").agg(low("log_weight", TARGET_SHARE), low("lowest_passage", PASSAGE_SHARE)).first()
     sound = F.coalesce(F.col("lowest_passage") >= passage, F.lit(False))

@@ -4,9 +4,10 @@ Each source is cut into blocks of documents in a permuted order. Its target size
 how many blocks the mix takes, going round the source again where the target exceeds it.
 A binary tree then deals these quotas to the output shards: at each node, the left half
 gets a multivariate hypergeometric draw of what the node has, as if all blocks had been
-shuffled and cut in two. So every shard is a fair sample of the mix and all quotas hold
-exactly, while only counts are handled. Shards take consecutive blocks of the permuted
-order, which makes their draws disjoint, and shuffle their documents locally.
+shuffled and cut in two. So every shard is a fair sample of the mix and all quotas of
+blocks hold exactly, while only counts are handled. Shards take consecutive blocks of the permuted
+order, which makes their draws disjoint, and shuffle their documents locally. The few
+single documents that make up for what whole blocks can't meet get a shard by hash.
 """
 
 from __future__ import annotations
@@ -21,16 +22,15 @@ WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 SHARDS = 8
 BLOCK_WORDS = 50_000
+BLOCK_ROWS = 20_000
 # Blocks per source at least, so that small sources can be dealt out too.
 MIN_BLOCKS = 64
-# Documents per source that may fill the last gap.
-FILLERS = 500
 SEED = 29
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
 def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MAX_REPEATS) -> DataFrame:
-    """``sources`` (source, source_size) with ``target``, the size that each contributes.
+    """``sources`` (source, source_size, ...) with ``target``, the size that each contributes.
 
     Sources in ascending order, null last, weigh ``weights`` in turn and share the total
     size accordingly. None exceeds ``most`` times its own size; what it can't take goes to
@@ -50,7 +50,7 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, most:
     left = F.col("total") - F.sum(F.when(F.col("full"), most * F.col("source_size")).otherwise(0)).over(everything)
     shared = F.sum(F.when(~F.col("full"), F.col("weight")).otherwise(0.0)).over(everything)
     target = F.when(F.col("full"), most * F.col("source_size").cast("double")).otherwise(left * F.col("weight") / shared)
-    return ranked.select("source", "source_size", target.alias("target"))
+    return ranked.select(*sources.columns, target.alias("target"))
 
 
 def _uniform(*key: Column) -> Column:
@@ -117,22 +117,35 @@ def split_quotas(quotas: DataFrame, shards: int = SHARDS) -> DataFrame:
 
 
 def _filled(taken: DataFrame, shards: int) -> DataFrame:
-    """Add single copies until no document fits into what a source's target still lacks.
+    """Add single copies until no document of a source fits into what its target still lacks.
 
-    About ``FILLERS`` documents per source are tried, the longest first.
+    All documents are considered, the longest first. Only their sizes matter for that, so
+    it is decided on counts per size; ``id`` tells rows apart.
     """
-    lacks = taken.groupBy("source").agg((F.first("target") - F.sum(F.col("size") * F.size("turns"))).alias("lacks"), F.count("*").alias("n"))
-    tried = taken.join(stored(lacks, "lacking"), "source").where((F.col("size") > 0) & (F.col("size") <= F.col("lacks")))
-    tried = tried.where((F.size("turns") < MAX_REPEATS) & (_uniform(F.lit("filler"), F.col("row")) * F.col("n") < FILLERS))
-    document = F.struct("size", F.xxhash64("row").alias("tie"), "row")
-    tried = tried.groupBy("source").agg(F.first("lacks").alias("lacks"), F.sort_array(F.collect_set(document), asc=False).alias("documents"))
-    begin = F.struct(F.col("lacks").alias("lacks"), F.slice(F.col("documents.row"), 1, 0).alias("rows"))
-    chosen = F.aggregate("documents", begin, lambda s, x: F.when(x["size"] <= s.lacks, F.struct(
-        (s.lacks - x["size"]).alias("lacks"), F.concat(s.rows, F.array(x.row)).alias("rows"))).otherwise(s))
-    chosen = stored(tried.select("source", F.explode(chosen.rows).alias("row"), F.lit(True).alias("more")), "fillers")
+    open_rows = (F.col("size") > 0) & (F.size("turns") < MAX_REPEATS)
+    lacks = taken.groupBy("source").agg((F.first("target") - F.sum(F.col("size") * F.size("turns"))).alias("lacks"))
+    sizes = taken.where(open_rows).groupBy("source", "size").agg(F.count("*").alias("n"))
+    sizes = sizes.join(lacks, "source").where("size <= lacks").groupBy("source").agg(
+        F.first("lacks").alias("lacks"), F.sort_array(F.collect_list(F.struct("size", "n")), asc=False).alias("sizes"))
+    picked = F.struct(F.lit(0).cast("bigint").alias("size"), F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("many"))
+    begin = F.struct(F.col("lacks").alias("lacks"), F.slice(F.array(picked), 1, 0).alias("picked"))
+
+    def pick(s: Column, x: Column) -> Column:
+        many = F.least(x.n, F.floor(s.lacks / x["size"]))
+        return F.when(many > 0, F.struct(
+            (s.lacks - many * x["size"]).alias("lacks"),
+            F.concat(s.picked, F.array(F.struct(x["size"].alias("size"), x.n.alias("n"), many.alias("many")))).alias("picked"))).otherwise(s)
+
+    picks = sizes.select("source", F.explode(F.aggregate("sizes", begin, pick).picked).alias("p")).select("source", "p.*")
+    # Of many documents of one size, only about as many as needed are ranked.
+    chance = _uniform(F.lit("filler"), F.col("row")) * F.col("n")
+    near = taken.where(open_rows).join(stored(picks, "fillers"), ["source", "size"])
+    near = near.where(chance <= F.col("many") + 8 * F.sqrt("many") + 30)
+    rank = F.row_number().over(Window.partitionBy("source", "size").orderBy(F.xxhash64("row"), "row", "id"))
+    chosen = near.withColumn("rank", rank).where("rank <= many").select("id", F.lit(True).alias("more"))
     extra = F.struct(F.lit(-1).cast("bigint").alias("turn"), F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard"))
     turns = F.when(F.col("more"), F.concat("turns", F.array(extra))).otherwise(F.col("turns"))
-    return taken.join(chosen, ["source", "row"], "left").withColumn("turns", turns)
+    return taken.join(chosen, "id", "left").withColumn("turns", turns)
 
 
 def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
@@ -141,9 +154,9 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
 
     A document's size is its number of words (null: none). Sources get the sizes that
     ``source_targets`` states. Whole documents are taken, up to three times each; where a
-    target ends inside a block, documents of that block are taken while they fit, and a
-    few others then fill the rest, so a source stays below its target by less than a
-    short document.
+    target ends inside a block, documents of that block are taken while they fit, and
+    others of the source then fill the rest, so a source stays below its target by less
+    than its shortest document that could be taken once more.
     Documents without words take part in every round that the mix makes through their
     block. Rows that repeat id and text share a block and are taken alike unless the
     target ends between them.
@@ -154,9 +167,9 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     sized = docs.select(row_key(doc_id, text).alias("row"), F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
                         F.coalesce(F.regexp_count(F.col(text), F.lit(_WORD)), F.lit(0)).cast("bigint").alias("size"))
     sized = stored(sized, "sizes")
-    sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
-    sources = stored(sources.select(F.struct("source").alias("source"), "source_size", "target"), "source-targets")
-    cuts = F.greatest(F.lit(MIN_BLOCKS), F.ceil(F.col("source_size") / BLOCK_WORDS))
+    sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n")), weights)
+    sources = stored(sources.select(F.struct("source").alias("source"), "source_size", "n", "target"), "source-targets")
+    cuts = F.greatest(F.lit(MIN_BLOCKS), F.ceil(F.col("source_size") / BLOCK_WORDS), F.ceil(F.col("n") / BLOCK_ROWS))
     block = F.pmod(F.xxhash64(F.lit(SEED), "row"), cuts)
     placed = sized.withColumn("source", F.struct("source")).join(sources, "source")
     placed = placed.withColumn("block", block)
@@ -184,11 +197,14 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
 
     earlier = Window.partitionBy("source", "block").orderBy(F.xxhash64("row"), "row").rowsBetween(Window.unboundedPreceding, -1)
     taken = placed.join(plan, ["source", "block"])
-    taken = taken.withColumn("start", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+    # A document that alone exceeds the room doesn't keep the ones after it from being taken.
+    counted = F.when(F.col("size") <= F.col("room"), F.col("size")).otherwise(0)
+    taken = taken.withColumn("start", F.coalesce(F.sum(counted).over(earlier), F.lit(0)))
     fits = (F.col("room") >= F.col("words")) | (F.col("start") + F.col("size") <= F.col("room"))
     turns = F.coalesce("turns", F.array().cast("array<struct<turn: bigint, shard: int>>"))
     turns = F.when(fits | (F.size(turns) == 0), turns).otherwise(F.slice(turns, 1, F.greatest(F.size(turns) - 1, F.lit(0))))
-    taken = taken.select("row", "doc_id", "source", "size", "source_size", "target", turns.alias("turns"))
+    taken = taken.select("row", "doc_id", "source", "size", "source_size", "target", turns.alias("turns"),
+                         F.monotonically_increasing_id().alias("id"))
     taken = _filled(stored(taken, "taken"), shards)
     copies = F.transform("turns", lambda t: F.struct(t.shard.alias("shard"), F.xxhash64(F.lit(SEED), t.turn, "row").alias("position")))
     return taken.select("row", "doc_id", "size", "source_size", "target",

@@ -104,7 +104,8 @@ def _seated(rows: DataFrame, total: int, shards: int) -> DataFrame:
     return rows.withColumn("waiting", waiting).withColumns({"shard": shard.cast("int"), "slot": slot.cast("bigint")})
 
 
-def assign_shards(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shards: int = SHARDS) -> DataFrame:
+def assign_shards(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shards: int = SHARDS,
+                  number: Column | None = None) -> DataFrame:
     """Shard and slot of every row of ``docs``: shards differ by one row at most, equal texts stay together.
 
     Rows with the same text are linked; null and empty texts have no links. A group of
@@ -112,13 +113,15 @@ def assign_shards(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     hardly any row is without links. Slots number the rows of
     a shard from 0 without gaps. Repeated rows get slots of their own.
     Returns ``row`` (see ``row_key``), ``doc_id``, ``size`` (bytes of the text plus 1),
-    ``text_crc32`` (of the UTF-8 bytes; 0 for a null text), ``shard``, ``slot``.
+    ``text_crc32`` (of the UTF-8 bytes; 0 for a null text), ``shard``, ``slot``, and ``id``:
+    ``number`` if given, a different whole number for each row of ``docs``.
     """
     data = F.coalesce(F.col(text), F.lit("")).cast("binary")
     slim = docs.select(row_key(doc_id, text).alias("row"), F.col(doc_id).alias("doc_id"),
                        F.when(F.length(text) > 0, F.xxhash64(text, F.length(text))).alias("link"),
-                       (F.octet_length(data) + 1).cast("bigint").alias("size"), F.crc32(data).alias("text_crc32"))
-    slim = stored(slim.withColumns({"id": F.monotonically_increasing_id(), "hash": F.xxhash64("row")}), "documents")
+                       (F.octet_length(data) + 1).cast("bigint").alias("size"), F.crc32(data).alias("text_crc32"),
+                       *([] if number is None else [number.alias("id")]))
+    slim = stored(slim.withColumns({"id": F.monotonically_increasing_id() if number is None else F.col("id"), "hash": F.xxhash64("row")}), "documents")
     total = slim.count()
 
     groups = slim.where("link is not null").groupBy("link").agg(F.count("*").alias("n")).where("n > 1").select("link")
@@ -128,4 +131,15 @@ def assign_shards(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
 
     rows = slim.join(linked, "id", "left").withColumn("shard", F.coalesce("shard", F.lit(shards)))
     rows = stored(_ranked(rows, 1 + total // PART_ROWS), "ranked")
-    return _seated(rows, total, shards).select("row", "doc_id", "size", "text_crc32", "shard", "slot")
+    return _seated(rows, total, shards).select("row", "doc_id", "size", "text_crc32", "shard", "slot", "id")
+
+
+def sharded_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shards: int = SHARDS) -> DataFrame:
+    """All rows and columns of ``docs`` with their ``shard`` and ``slot``, which replace columns of these names.
+
+    Rows are numbered in a stored copy first, since repeated ones could not be told apart otherwise.
+    """
+    packed = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("id")), "numbered")
+    placed = assign_shards(packed, f"doc.{doc_id}", f"doc.{text}", shards, F.col("id")).select("id", "shard", "slot")
+    kept = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() not in ("shard", "slot")]
+    return packed.join(placed, "id").select(*kept, "shard", "slot")

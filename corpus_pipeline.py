@@ -38,8 +38,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Shard and slot of every document of the mix; copies of a document have a row each."""
-    return sharding.assign_shards(docs).drop("row")
+    """Every document of the mix with its shard and slot; copies of a document have a row each."""
+    return sharding.sharded_documents(docs)
 
 
 STAGES = [
@@ -52,7 +52,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``folder``; each result is stored before the next stage reads it."""
+    """Apply all stages to the table ``documents`` in ``folder``; each result is stored before the next stage reads it.
+
+    The result has the columns of ``documents``, ``shard`` and ``slot``. Texts that are null or have
+    no words are never selected; rows equal in id and text count as copies, of which one stays.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))

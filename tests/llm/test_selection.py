@@ -119,6 +119,42 @@ def test_selection_on_held_out_labels(spark, data_root):
     assert share(1) > 0.97 and share(0) < 0.3
 
 
+def test_selection_does_not_depend_on_length(spark, data_root):
+    """Good texts joined to long ones are drawn like single ones; the texts of the tables are made up."""
+    folder, draw = f"{data_root}/sf0.01", random.Random(6)
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    examples = jobs.target_examples(spark.read.parquet(f"{folder}/labels.parquet"))
+    good = [x.text for x in docs.join(examples, "doc_id").collect() if x.text]
+    many = {10**12 + i: n for i, n in enumerate([5] * 20 + [20] * 10 + [100] * 4)}
+    joined = spark.createDataFrame([(i, "\n".join(draw.choices(good, k=n))) for i, n in many.items()], "doc_id bigint, text string")
+    found = importance.weigh_documents(docs.unionByName(joined), examples).collect()
+    assert sum(x.selected for x in found if x.doc_id in many) >= len(many) - 1
+
+
+def test_weights_equal_plain_ones(spark, make_docs):
+    """Log weights against the same model counted in plain Python."""
+    draw = random.Random(9)
+    texts = {i: _text(draw, n) for i, n in enumerate([1, 2, 40, 150, 201, 900, 30, 30])}
+    chosen = spark.createDataFrame([(i,) for i in texts], "doc_id bigint")
+    found = {x.doc_id: x.log_weight for x in importance.weigh_documents(make_docs(list(texts.items())), chosen).collect()}
+    held = {x.example for x in importance.held_out(chosen).where("held_out").collect()}
+
+    def grams(text):
+        w = text.split()
+        return w + list(zip(w, w[1:]))
+
+    raw, target = Counter(), Counter()
+    for i, text in texts.items():
+        raw.update(grams(text))
+        target.update(grams(text) if i not in held else [])
+    scale = sum(target.values()) / sum(raw.values())
+    for i, text in texts.items():
+        weight = sum(np.log((target[g] + importance.PRIOR) / (raw[g] * scale + importance.PRIOR)) for g in grams(text))
+        expected = weight * min(1, importance.USUAL_WORDS / len(text.split()))
+        # Different n-grams share a bucket now and then.
+        assert found[i] == pytest.approx(expected, abs=0.1)
+
+
 def test_selection_of_odd_rows(spark, make_docs):
     draw = random.Random(4)
     rows = [(i, _text(draw, 80)) for i in range(20)] + [(20, None), (21, ""), (None, _text(draw, 80)), (0, _text(draw, 5)), (22, "y" * 5000)]
@@ -166,6 +202,21 @@ def test_mix_of_tables(spark, folder, rows):
     assert sorted(map(str, found)) == sorted(map(str, again))
 
 
+def test_mix_with_very_long_texts(make_docs):
+    """Texts that are longer than all that a target lacks keep no source from reaching it."""
+    draw, rows = random.Random(7), []
+    for source in "abc":
+        rows += [(len(rows) + i, "w " * draw.randint(20, 80), source) for i in range(1500)]
+        rows += [(len(rows) + i, "w " * 15_000, source) for i in range(4)]
+    taken, target = Counter(), {}
+    sources = {i: s for i, _, s in rows}
+    for x in mixing.mix_sources(make_docs(rows)).collect():
+        taken[sources[x.doc_id]] += x.taken
+        target[sources[x.doc_id]] = x.target
+        assert x.taken <= 3 * x.size
+    assert all(0 <= target[s] - taken[s] < 20 or taken[s] == target[s] for s in target)
+
+
 def test_mix_of_odd_rows(make_docs):
     docs = make_docs([(1, "a b c", None), (2, None, "x"), (2, None, "x"), (3, "", ""), (None, "d " * 90, "y"), (4, "z" * 4000, "y")])
     mix = mixing.mixed_documents(docs)
