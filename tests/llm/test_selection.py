@@ -267,7 +267,6 @@ def test_shards_of_odd_rows(make_docs):
     assert sharding.assign_shards(make_docs([])).count() == 0
 
 
-@pytest.mark.xfail(reason="a few copies of a group that exceeds one shard stay behind in further shards")
 def test_large_group_takes_few_shards(make_docs):
     copies = [(i, "a copy") for i in range(270)]
     pairs = [(i, f"pair {i // 2}") for i in range(400, 500)] + [(i, f"single {i}") for i in range(500, 930)]
