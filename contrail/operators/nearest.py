@@ -6,16 +6,14 @@ a null label last.
 
 Plan. Points and candidates are placed on a 3-D grid over their unit vectors. At
 one grid level a point looks up the block of 2 x 2 x 2 cells nearest to it, so
-each candidate is copied into the eight blocks that contain its cell. The join
-on the block key yields (point, candidate) rows whose distance is a plain,
-code-generated column expression; the best candidate per point is a ``min`` over
-one long that encodes (rounded km, label rank), aggregated partially before the
-shuffle, so one row per point crosses the network. A point is *resolved* when
+each candidate is copied into the eight blocks that contain its cell. A block is one
+row with the list of its candidates: a point meets one row and takes the smallest
+(rounded km, label rank), encoded as one long, from its list. Points are never grouped
+for this, so a task holds no more of them however many there are. A point is *settled* when
 that best distance is provably smaller than the distance of any candidate
 outside the block: each of those is at least the chord from the point to the
-block's boundary away. Unresolved points go on to a coarser level (cells four times
-as large). Levels feed each other through the same shuffled aggregates, which Spark
-reuses, so no level is computed twice.
+block's boundary away. Other points go on to a level with cells twice as large, and
+then to a third.
 
 The few points that no level settles, far from every candidate, are searched by bounds
 from the coarsest cells down. The box around a cell's candidates says how near the
@@ -24,9 +22,8 @@ a candidate as near as the nearest that another cell surely holds.
 
 The candidate side is counted first. Up to ``broadcast_limit`` candidates the
 block tables are broadcast and the point side is joined without a shuffle;
-above it the joins shuffle on the block key. Identical point rows are grouped
-together (and restored afterwards), so a point repeated by a third of the rows
-costs no more than any other.
+above it the joins shuffle on the block key, and adaptive execution splits blocks
+that very many points look up.
 """
 
 from __future__ import annotations
@@ -38,12 +35,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.geo import EARTH_RADIUS_KM
+from contrail.operators.sizing import broadcast_if_small
 from contrail.session import materialize
 
 # Candidates expected per 2x2x2 block at the finest level.
-_TARGET_PER_BLOCK = 16
-# Growth of the cell size from one level to the next.
-_GROWTH = 4.0
+_TARGET_PER_BLOCK = 4
+# Growth of the cell size from one level to the next, for points that look up blocks and in the search by bounds.
+_GROWTH, _SEARCH_GROWTH = 2.0, 4.0
+# Levels at which points look up blocks. Blocks of larger cells hold too many candidates; the search by bounds is cheaper.
+_LOOKUPS = 3
 # Cells that the search by bounds divides further: those with more candidates, down to this size (about 1 km).
 _CROWDED, _SMALLEST = 64, 2e-4
 # Slack, in km, for floating-point error when comparing a distance with a bound.
@@ -75,7 +75,7 @@ def _unit(lat: Column, lon: Column) -> list[Column]:
 
 
 def _blocks_of_candidates(cands: DataFrame, c: float) -> DataFrame:
-    """Each candidate copied into the eight blocks containing its cell."""
+    """One row per block with its candidates, each of which is in the eight blocks containing its cell."""
     shifts = F.array(F.lit(0), F.lit(-1))
     cells = [F.floor(F.col(a) / F.lit(c)) for a in ("_x", "_y", "_z")]
     expanded = (cands.select(cells[0].alias("_cx"), cells[1].alias("_cy"), cells[2].alias("_cz"),
@@ -84,7 +84,11 @@ def _blocks_of_candidates(cands: DataFrame, c: float) -> DataFrame:
                 .withColumn("_dz", F.explode(shifts)))
     key = _cell_key(F.col("_cx") + F.col("_dx"), F.col("_cy") + F.col("_dy"),
                     F.col("_cz") + F.col("_dz"), c)
-    return expanded.select(key.alias("_bkey"), "_rank", "_ccos", "_csin", "_crad")
+    return expanded.groupBy(key.alias("_bkey")).agg(_listed())
+
+
+def _listed() -> Column:
+    return F.collect_list(F.struct("_rank", "_ccos", "_csin", "_crad")).alias("_near")
 
 
 def _block_of_point(c: float) -> tuple[Column, Column]:
@@ -99,13 +103,18 @@ def _block_of_point(c: float) -> tuple[Column, Column]:
     return _cell_key(*coords, c), F.least(*bounds)
 
 
-def _score() -> Column:
-    """Rounded km of a (point, candidate) row, combined with the candidate's label rank."""
+def _score(cand: Callable[[str], Column] = F.col) -> Column:
+    """Rounded km between a point and a candidate, combined with the candidate's label rank."""
     km = F.lit(EARTH_RADIUS_KM) * F.acos(F.least(F.lit(1.0), F.greatest(
         F.lit(-1.0),
-        F.col("_pcos") * F.col("_ccos") * F.cos(F.col("_crad") - F.col("_prad"))
-        + F.col("_psin") * F.col("_csin"))))
-    return F.round(km, 0).cast("long") * F.lit(_RANK_SPAN) + F.col("_rank")
+        F.col("_pcos") * cand("_ccos") * F.cos(cand("_crad") - F.col("_prad"))
+        + F.col("_psin") * cand("_csin"))))
+    return F.floor(km + F.lit(0.5)) * F.lit(_RANK_SPAN) + cand("_rank")
+
+
+def _best_listed() -> Column:
+    """Smallest score among the candidates listed in a point's row."""
+    return F.array_min(F.transform("_near", lambda c: _score(c.getField)))
 
 
 def _located(df: DataFrame, lat: str, lon: str) -> DataFrame:
@@ -131,7 +140,7 @@ def _search_sizes(cands: DataFrame, sizes: list[float]) -> list[float]:
         fullest = cands.groupBy(*[F.floor(F.col(a) / F.lit(sizes[-1])) for a in ("_x", "_y", "_z")]).count().agg(F.max("count")).first()[0]
         if fullest <= _CROWDED:
             break
-        sizes.append(sizes[-1] / _GROWTH)
+        sizes.append(sizes[-1] / _SEARCH_GROWTH)
     return sizes
 
 
@@ -184,6 +193,8 @@ def nearest_join(points: DataFrame, candidates: DataFrame, *, lat: str = "latitu
     ranks = ranks.withColumn("_rank", F.row_number().over(Window.orderBy(F.col("_ranked").asc_nulls_last())).cast("long"))
     cands = cands.join(ranks, F.col("_label").eqNullSafe(F.col("_ranked")))
     cp, lp = F.radians("_clat"), F.radians("_clon")
+    # Of candidates at one place the first label counts.
+    cands = cands.groupBy("_clat", "_clon").agg(F.min("_rank").alias("_rank"), F.min_by("_label", "_rank").alias("_label"))
     cands = materialize(cands.select(
         *[u.alias(a) for u, a in zip(_unit(F.col("_clat"), F.col("_clon")), ("_x", "_y", "_z"))],
         "_label", "_rank", F.cos(cp).alias("_ccos"), F.sin(cp).alias("_csin"),
@@ -198,53 +209,36 @@ def nearest_join(points: DataFrame, candidates: DataFrame, *, lat: str = "latitu
     def small(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if use_broadcast else df
 
-    labels = cands.select("_rank", "_label").distinct()
-
-    # One row per distinct point with its multiplicity: identical rows (however many)
-    # collapse before the shuffle. Every level then joins and aggregates on the same
-    # point columns, so the grouping's partitioning carries through all levels.
-    grouped = points.groupBy(*cols).agg(F.count(F.lit(1)).alias("_mult"))
-    df = _located(grouped, lat, lon).withColumn("_best", F.lit(None).cast("long")).withColumn(
-        "_done", F.lit(False))
-    keys = cols + ["_mult", "_best", "_done"]
-    salt = F.lit(-1) - F.pmod(F.xxhash64(*[F.col(x) for x in cols]), F.lit(1 << 20))
-    idle = F.lit(None).cast("long") if use_broadcast else salt
-
-    def settle(df: DataFrame, key: Column, right: DataFrame, bound_km: Column | None) -> DataFrame:
-        """Best candidate among ``right`` rows matching ``key`` for points not yet settled."""
-        pairs = df.withColumn("_pkey", F.when(~F.col("_done"), key).otherwise(idle)).join(
-            right, F.col("_pkey") == F.col("_bkey"), "left")
-        level = pairs.groupBy(*keys).agg(F.min(_score()).alias("_lvl"))
-        level = _located(level, lat, lon)
-        if bound_km is None:
-            ok = F.col("_lvl").isNotNull()
-        else:
-            ok = F.col("_lvl").isNotNull() & (
-                F.floor(F.col("_lvl") / F.lit(_RANK_SPAN)) + F.lit(0.5 + _EPS_KM) <= bound_km)
-        settled = ~F.col("_done") & ok
-        return level.select(*cols, "_mult", "_pcos", "_psin", "_prad", "_px", "_py", "_pz",
-                            F.when(settled, F.col("_lvl")).otherwise(F.col("_best")).alias("_best"),
-                            (F.col("_done") | settled).alias("_done"))
+    labels = broadcast_if_small(cands.select("_rank", "_label").distinct(), broadcast_limit)
 
+    df = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).withColumn("_best", F.lit(None).cast("long"))
+    # Settled points look up nothing. Where the join shuffles, they are spread over keys that no block has.
+    idle = F.lit(None).cast("long") if use_broadcast else F.lit(-1) - F.pmod(
+        F.xxhash64(*[F.col(x) for x in cols]), F.lit(1 << 20))
     sizes = _grid_sizes(n, per_block, growth)
-    for c in sizes:
+    for c in sizes[:_LOOKUPS]:
         key, bound = _block_of_point(c)
         bound_km = F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), bound / F.lit(2.0)))
-        df = settle(df, key, small(_blocks_of_candidates(cands, c)), bound_km)
+        keyed = _located(df, lat, lon).select(*cols, "_best", F.when(F.col("_best").isNull(), key).otherwise(idle).alias("_pkey"))
+        met = keyed.join(small(_blocks_of_candidates(cands, c)), F.col("_pkey") == F.col("_bkey"), "left")
+        met = _located(met, lat, lon).select(*cols, "_best", bound_km.alias("_bound"), _best_listed().alias("_level"))
+        sure = F.floor(F.col("_level") / F.lit(_RANK_SPAN)) + F.lit(0.5 + _EPS_KM) <= F.col("_bound")
+        df = met.select(*cols, F.coalesce("_best", F.when(sure, F.col("_level"))).alias("_best"))
     if sizes:
-        # A settled point is told by its score: a filter on _done would be pushed into the
-        # levels of one branch only, and both would then be computed from the start.
-        best = df.where("_best IS NOT NULL").select(*cols, "_mult", "_best").union(
-            _search(df.where("_best IS NULL").drop("_best", "_done"), cols, cands, _search_sizes(cands, sizes), small))
+        # Stored once, because settled points and the others go different ways.
+        df = materialize(df, "settled")
+        best, far = df.where("_best IS NOT NULL"), df.where("_best IS NULL").drop("_best")
+        if not far.isEmpty():
+            far = _located(far.groupBy(*cols).agg(F.count(F.lit(1)).alias("_mult")), lat, lon)
+            found = _search(far, cols, cands, _search_sizes(cands, _grid_sizes(n, per_block, _SEARCH_GROWTH)), small)
+            copies = F.explode(F.array_repeat(F.lit(0), F.col("_mult").cast("int")))
+            best = best.union(found.select(*cols, "_best", copies.alias("_copy")).drop("_copy"))
     else:
         # So few candidates that the grid has no level: every point meets them all.
-        everything = cands.select(F.lit(0).cast("long").alias("_bkey"), "_rank", "_ccos", "_csin", "_crad")
-        best = settle(df, F.lit(0).cast("long"), F.broadcast(everything), None)
+        best = _located(df.drop("_best").crossJoin(F.broadcast(cands.agg(_listed()))), lat, lon).select(
+            *cols, _best_listed().alias("_best"))
 
-    result = best.where(F.col("_best").isNotNull()).select(
-        *cols, "_best", F.explode(F.array_repeat(F.lit(0), F.col("_mult").cast("int"))).alias("_r"))
-    result = result.join(F.broadcast(labels) if use_broadcast else labels,
-                         F.pmod(F.col("_best"), F.lit(_RANK_SPAN)) == F.col("_rank"))
+    result = best.join(labels, F.pmod(F.col("_best"), F.lit(_RANK_SPAN)) == F.col("_rank"))
     out = result.select(*cols, F.col("_label").alias(label_out),
                         F.floor(F.col("_best") / F.lit(_RANK_SPAN)).cast("long").alias(km_out))
     if how != "inner":

@@ -1,12 +1,14 @@
 """The grid nearest-airport join against comparing every pair."""
 
 import random
+import re
 
 import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from contrail.functions.geo import great_circle_km
+from contrail.operators import nearest
 from contrail.operators.nearest import nearest_join, pairs_within
 
 POINTS = "pid long, latitude double, longitude double"
@@ -89,6 +91,16 @@ def test_shuffle_mode_matches_broadcast(spark):
     assert run(spark, points, airports, broadcast_limit=10) == run(spark, points, airports)
 
 
+def test_points_near_airports_are_never_grouped(spark, monkeypatch):
+    """A table of points held to group them would grow with each task's share of the input."""
+    monkeypatch.setattr(nearest, "materialize", lambda df, name: df)
+    airports = [(f"A{i:03d}", 10.0 + i // 20, 10.0 + i % 20) for i in range(400)]
+    points = [(i, 12.0 + i % 9, 12.0 + i % 11) for i in range(50)]
+    found = nearest_join(spark.createDataFrame(points, POINTS), spark.createDataFrame(airports, AIRPORTS))
+    assert found.where("nearest_airport_km = 0").count() == 50
+    assert not re.search(r"Aggregate \[[^\]]*pid", found._jdf.queryExecution().optimizedPlan().toString())
+
+
 def test_far_points_and_clustered_airports(spark):
     rnd = random.Random(8)
     points = [(i, rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for i in range(60)] + [(99, 90.0, 0.0), (100, -90.0, 0.0)]
