@@ -175,7 +175,7 @@ def nearest_join(points: DataFrame, candidates: DataFrame, *, lat: str = "latitu
                  lon: str = "longitude", cand_lat: str = "latitude", cand_lon: str = "longitude",
                  cand_label: str = "iata", label_out: str = "nearest_airport",
                  km_out: str = "nearest_airport_km", how: str = "inner",
-                 broadcast_limit: int = 200_000, per_block: float = _TARGET_PER_BLOCK,
+                 broadcast_limit: int = 50_000, per_block: float = _TARGET_PER_BLOCK,
                  growth: float = _GROWTH) -> DataFrame:
     """Add ``label_out`` and ``km_out`` (bigint) to every point row.
 
@@ -220,7 +220,9 @@ def nearest_join(points: DataFrame, candidates: DataFrame, *, lat: str = "latitu
         key, bound = _block_of_point(c)
         bound_km = F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), bound / F.lit(2.0)))
         keyed = _located(df, lat, lon).select(*cols, "_best", F.when(F.col("_best").isNull(), key).otherwise(idle).alias("_pkey"))
-        met = keyed.join(small(_blocks_of_candidates(cands, c)), F.col("_pkey") == F.col("_bkey"), "left")
+        # Blocks take many times the space of the candidates' file, by which Spark would choose to broadcast them.
+        blocks = small(_blocks_of_candidates(cands, c))
+        met = keyed.join(blocks if use_broadcast else blocks.hint("merge"), F.col("_pkey") == F.col("_bkey"), "left")
         met = _located(met, lat, lon).select(*cols, "_best", bound_km.alias("_bound"), _best_listed().alias("_level"))
         sure = F.floor(F.col("_level") / F.lit(_RANK_SPAN)) + F.lit(0.5 + _EPS_KM) <= F.col("_bound")
         df = met.select(*cols, F.coalesce("_best", F.when(sure, F.col("_level"))).alias("_best"))

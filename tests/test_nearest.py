@@ -101,6 +101,14 @@ def test_points_near_airports_are_never_grouped(spark, monkeypatch):
     assert not re.search(r"Aggregate \[[^\]]*pid", found._jdf.queryExecution().optimizedPlan().toString())
 
 
+def test_many_airports_are_not_broadcast_for_a_small_file(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "materialize", lambda df, name: df)
+    points = spark.createDataFrame([(i, 12.0 + i % 9, 12.0) for i in range(20)], POINTS)
+    airports = spark.range(400).selectExpr("cast(id as string) iata", "10D + floor(id / 20) latitude", "10D + id % 20 longitude")
+    plan = nearest_join(points, airports, broadcast_limit=10)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [_pkey" in plan and "BroadcastHashJoin [_pkey" not in plan
+
+
 def test_far_points_and_clustered_airports(spark):
     rnd = random.Random(8)
     points = [(i, rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for i in range(60)] + [(99, 90.0, 0.0), (100, -90.0, 0.0)]
